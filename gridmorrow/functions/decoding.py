@@ -47,9 +47,9 @@ def parse_json(text: Column, schema: str) -> Column:
     Names are case-sensitive, and a part of the wrong type is null without spoiling the others.
     The parser stops after the first value, so a marker is appended to detect trailing text.
     """
-    marked = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END_OF_DOCUMENT}":true}}')))
-    complete = F.try_variant_get(marked, f"$['{_END_OF_DOCUMENT}']", "boolean")
-    return F.when(complete, F.try_variant_get(marked, "$.value", schema))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_OF_DOCUMENT}"]')))
+    complete = F.try_variant_get(marked, "$[1]", "string") == _END_OF_DOCUMENT
+    return F.when(complete, F.try_variant_get(marked, "$[0]", schema))
 
 
 def json_number(value: Column) -> Column:

@@ -1,6 +1,8 @@
 """Merging landed responses into the raw stores: everything, an archive, or just what a day lacks."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,85 +16,91 @@ from gridmorrow.operators.completeness import load_coverage
 from gridmorrow.operators.days import DAY_KEYS, on_days, within_days
 from gridmorrow.operators.hourly import hourly_means
 from gridmorrow.periods import ALL_TIME, Period
-from gridmorrow.session import checkpointed
+from gridmorrow.session import checkpointed, side_by_side
 from gridmorrow.settings import LOOKBACK_DAYS
 from gridmorrow.sources.store import Store
 
+RowFilter = Callable[[DataFrame], DataFrame]
 
-def load_arrivals(store: Store, feed: DataFrame) -> DataFrame:
-    """Set aside the unreadable lines, and return the newest reading per series and instant."""
+
+def merge_load(store: Store, feed: DataFrame, wanted: RowFilter) -> DataFrame:
+    """Upsert the ``wanted`` ones of the newest readings and return them; set unreadable lines aside."""
     lines = load_feed.decode(feed)
-    store.rejected_load_lines.upsert(load_feed.unreadable_lines(lines))
-    return load_feed.newest_readings(lines)
+    written, _ = side_by_side(
+        store.spark,
+        lambda: store.raw_load.upsert(wanted(load_feed.newest_readings(lines))),
+        lambda: store.rejected_load_lines.upsert(load_feed.unreadable_lines(lines)),
+    )
+    return written
 
 
-def weather_arrivals(store: Store, responses: DataFrame) -> DataFrame:
-    """Set aside the unusable responses, and return the newest forecast per series and instant."""
+def merge_weather(store: Store, responses: DataFrame, wanted: RowFilter) -> DataFrame:
+    """Upsert the ``wanted`` ones of the newest forecasts and return them; set bad responses aside."""
     judged = weather_feed.judge(responses)
-    store.rejected_weather_responses.upsert(weather_feed.rejected_responses(judged))
-    return weather_feed.newest_forecasts(judged)
+    written, _ = side_by_side(
+        store.spark,
+        lambda: store.raw_weather.upsert(wanted(weather_feed.newest_forecasts(judged))),
+        lambda: store.rejected_weather_responses.upsert(weather_feed.rejected_responses(judged)),
+    )
+    return written
 
 
 def ingest_load(store: Store, period: Period = ALL_TIME) -> DataFrame:
     """Upsert the landed readings of a period. A revision replaces the stored row, even with null."""
-    arrivals = load_arrivals(store, asked_for(store.load_feed, period))
-    return store.raw_load.upsert(arrivals.where(period.contains("observed_at")))
+    return merge_load(store, asked_for(store.load_feed, period), _during(period))
 
 
 def ingest_weather(store: Store, period: Period = ALL_TIME) -> DataFrame:
     """Upsert the landed weather forecasts of a period."""
-    arrivals = weather_arrivals(store, asked_for(store.weather_responses, period))
-    return store.raw_weather.upsert(arrivals.where(period.contains("observed_at")))
+    return merge_weather(store, asked_for(store.weather_responses, period), _during(period))
+
+
+def _during(period: Period) -> RowFilter:
+    return lambda rows: rows.where(period.contains("observed_at"))
 
 
 def asked_for(landed: DataFrame, period: Period) -> DataFrame:
     """The landed rows whose requested window meets the period. No others need to be decoded."""
-    return landed.where(Period(end=period.end).contains("window_start") & Period(period.start).contains("window_end"))
+    return landed.where(period.meets("window_start", "window_end"))
 
 
 def backfill(store: Store, archive: Archive) -> DataFrame:
     """Merge what has landed for each series' archive. One summary row per series and raw store."""
-    series = archive.members(store.series)
-    store.report("load_requests", archive.load_requests(series))
-    load_days, weather_days = archive.load_days(series), archive.feature_days(series)
-    load = load_arrivals(store, asked_for(store.load_feed, archive.period))
-    weather = weather_arrivals(store, asked_for(store.weather_responses, archive.period))
-
-    summaries = []
-    for name, table, arrivals, days, value in (
-        ("load", store.raw_load, load, load_days, "actual_load_mw"),
-        ("weather", store.raw_weather, weather, weather_days, "apparent_temperature"),
-    ):
-        before = table.read(archive.period)
-        merged = table.upsert(within_days(arrivals, days))
-        summary = _merge_summary(days, before, merged, table.read(archive.period), value)
-        summaries.append(summary.select("series_key", F.lit(name).alias("store"), *summary.columns[1:]))
-    return summaries[0].unionByName(summaries[1])
-
-
-def _merge_summary(days: DataFrame, before: DataFrame, merged: DataFrame, after: DataFrame, value: str) -> DataFrame:
-    """An upsert removes nothing, so the rows it inserted are the rows after less the rows before."""
+    series, period = store.series, archive.period
+    load_before, weather_before = store.raw_load.read(period), store.raw_weather.read(period)
+    feed, responses = asked_for(store.load_feed, period), asked_for(store.weather_responses, period)
+    load_merged, weather_merged, _ = side_by_side(
+        store.spark,
+        lambda: merge_load(store, feed, lambda arrivals: archive.load_inside(arrivals, series)),
+        lambda: merge_weather(store, responses, lambda arrivals: archive.weather_inside(arrivals, series)),
+        lambda: store.report("load_requests", archive.load_requests(series)),
+    )
+    load = _daily_changes(load_before, load_merged, store.raw_load.read(period), "actual_load_mw")
+    weather = _daily_changes(weather_before, weather_merged, store.raw_weather.read(period), "apparent_temperature")
+    return _summed("load", archive.load_days(series), load).union(
+        _summed("weather", archive.feature_days(series), weather)
+    )
 
-    def tallied(rows: DataFrame, state: str) -> DataFrame:
-        return rows.select(
-            "series_key", clock.local_date("observed_at").alias("local_date"), F.lit(state).alias("state"), value
-        )
 
-    def rows_in(state: str):
-        return F.count_if(F.col("state") == state)
-
-    totals = {
-        "upserted_rows": rows_in("merged"),
-        "inserted_rows": rows_in("after") - rows_in("before"),
-        "stored_rows": rows_in("after"),
-        "value_sum": F.sum(F.when(F.col("state") == "after", finite(value))),
-    }
-    states = tallied(before, "before").union(tallied(merged, "merged")).union(tallied(after, "after"))
-    daily = states.groupBy(DAY_KEYS).agg(*(total.alias(name) for name, total in totals.items()))
-    summary = (
-        days.join(daily, DAY_KEYS, "left").groupBy("series_key").agg(*(F.sum(name).alias(name) for name in totals))
+def _daily_changes(before: DataFrame, merged: DataFrame, after: DataFrame, value: str) -> DataFrame:
+    """An upsert removes nothing, so the rows it inserted are the rows after less the rows before."""
+    day = clock.local_date("observed_at").alias("local_date")
+    states = (
+        rows.select("series_key", day, F.lit(state).alias("state"), finite(value).alias("value"))
+        for state, rows in {"before": before, "merged": merged, "after": after}.items()
     )
-    return summary.fillna(0, ["upserted_rows", "inserted_rows", "stored_rows"])
+    return reduce(DataFrame.union, states).groupBy(DAY_KEYS).agg(
+        F.expr("count_if(state = 'merged') AS upserted_rows"),
+        F.expr("count_if(state = 'after') - count_if(state = 'before') AS inserted_rows"),
+        F.expr("count_if(state = 'after') AS stored_rows"),
+        F.expr("sum(IF(state = 'after', value, NULL)) AS value_sum"),
+    )
+
+
+def _summed(store_name: str, days: DataFrame, changes: DataFrame) -> DataFrame:
+    counts = ["upserted_rows", "inserted_rows", "stored_rows"]
+    per_series = days.join(changes, DAY_KEYS, "left").groupBy("series_key", F.lit(store_name).alias("store"))
+    return per_series.agg(*(F.sum(name).alias(name) for name in (*counts, "value_sum"))).fillna(0, counts)
 
 
 def catch_up(store: Store, days: list[date]) -> DataFrame:
@@ -148,5 +156,10 @@ def ensure_actuals(store: Store, day: date, strict: bool = False) -> DataFrame:
     if strict:
         fail_on_any(gate.where("status = 'blocked'").select("series_key"), f"The load of {day} is still incomplete")
     return gate.join(means, "series_key", "left").selectExpr(
-        "series_key", "status", "hours_before", "hours_after", "fetched_rows", "IF(status = 'blocked', NULL, mean_load_mw) AS mean_load_mw"
+        "series_key",
+        "status",
+        "hours_before",
+        "hours_after",
+        "fetched_rows",
+        "IF(status = 'blocked', NULL, mean_load_mw) AS mean_load_mw",
     )

@@ -1,29 +1,30 @@
 """Writing the derived tables: hourly load, hourly weather and versioned features."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmorrow import settings
 from gridmorrow.functions import clock
 from gridmorrow.guards import Screened
 from gridmorrow.operators import features, hourly
 from gridmorrow.operators.archive import Archive
-from gridmorrow.operators.days import DAY_KEYS, within_days
-from gridmorrow.periods import ALL_TIME, Period
-from gridmorrow.session import checkpointed
-from gridmorrow.settings import FEATURE_KEYS, FEATURE_VERSION, LABEL, LOAD_FEATURES, PROCESSING_VERSION
+from gridmorrow.operators.days import DAY_KEYS, day_meets, within_days
+from gridmorrow.periods import ALL_TIME, Bound, Period
+from gridmorrow.session import checkpointed, side_by_side
+from gridmorrow.settings import FEATURE_KEYS, FEATURE_VERSION, LABEL, LOAD_FEATURES, LOOKBACK_DAYS, PROCESSING_VERSION
 from gridmorrow.sources.store import Store
 
 # A day's load is its own label, and enters the features of the days this much later.
-AFFECTED_DAYS = (0, 1, 2, settings.LOOKBACK_DAYS)
+AFFECTED_DAYS = (0, 1, 2, LOOKBACK_DAYS)
 # Differences up to this many MW come from the order of summation, not from a revision.
 SAME_WITHIN_MW = 0.000001
 
 
-def derive_features(store: Store, with_weather: bool = True) -> Screened:
+def derive_features(store: Store, *periods: Period, with_weather: bool = True) -> Screened:
     """Labeled features straight from the raw stores, and the series too short to have any."""
     weather = store.raw_weather.read() if with_weather else None
-    return features.labeled_features(store.raw_load.read(), store.holidays, weather)
+    return features.labeled_features(store.raw_load.read(), store.holidays, weather, periods)
 
 
 def store_hourly_load(store: Store, hours: DataFrame) -> DataFrame:
@@ -55,16 +56,27 @@ def ensure_features(store: Store) -> None:
         store_features(store, derive_features(store).accepted)
 
 
-def materialize(store: Store, archive: Archive) -> DataFrame:
-    """Derive all three tables for every series' archive. One row per series on what was written."""
-    archive.period.require_whole_hours()
-    series, weather = archive.members(store.series), store.raw_weather.read(archive.period)
-    days = archive.feature_days(series)
-    daily_load = checkpointed(hourly.load_by_day(store.raw_load.read(archive.period)))
+def materialize(store: Store, archive: Archive, since: Bound | None = None) -> DataFrame:
+    """Derive all three tables for every series' archive, or for its part from ``since`` on.
 
-    load_rows = store_hourly_load(store, hourly.load_of_days(archive.load_days(series), daily_load))
-    weather_rows = store_hourly_weather(store, within_days(weather, days))
-    feature_rows = store_features(store, features.day_features(days, daily_load, store.holidays, weather))
+    Returns one row per series on what was written. The raw stores are only read.
+    """
+    period = Period(since, archive.end)
+    period.require_whole_hours()
+    # One day more than the lookback, because a local week can be an hour longer than 168 hours.
+    with_history = Period(period.start and period.start - timedelta(days=LOOKBACK_DAYS + 1), archive.end)
+    series, weather = store.series, store.raw_weather.read(period)
+    daily_load = checkpointed(hourly.load_by_day(store.raw_load.read(with_history), with_counts=True))
+    hours = hourly.load_of_days(archive.load_days(series).where(day_meets(period)), daily_load)
+    labeled = features.day_features(
+        archive.feature_days(series).where(day_meets(period)), daily_load, store.holidays, weather
+    )
+    load_rows, weather_rows, feature_rows = side_by_side(
+        store.spark,
+        lambda: store_hourly_load(store, hours.where(period.contains("observed_at"))),
+        lambda: store_hourly_weather(store, archive.weather_inside(weather, series)),
+        lambda: store_features(store, labeled.where(period.contains("valid_at"))),
+    )
 
     means = dict(zip(("mean_lag_1d", "mean_lag_7d", "mean_24_slots", "mean_label"), (*LOAD_FEATURES, LABEL)))
     feature_totals = feature_rows.groupBy("series_key").agg(

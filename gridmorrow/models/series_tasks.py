@@ -18,16 +18,20 @@ import pyarrow as pa
 from gridmorrow.models.boosting import Tree, best_constant, boost, stop_early, watched_loss
 from gridmorrow.settings import CATEGORICAL_FEATURES, LABEL, LAG_1D, LOAD_FEATURES, QUANTILES
 
-_NUMBERS = pa.list_(pa.float64())
+# The last three columns hold the fields of all trees, round after round.
 MODEL_COLUMNS = pa.schema(
     {
         "series_key": pa.string(),
         "model": pa.string(),
         "fit_rows": pa.int64(),
+        "first_at": pa.timestamp("us", "UTC"),
+        "last_at": pa.timestamp("us", "UTC"),
         "rounds": pa.int32(),
         "constant": pa.float64(),
         "category_scores": pa.string(),
-        "trees": pa.list_(pa.struct({"features": pa.list_(pa.int32()), "thresholds": _NUMBERS, "leaves": _NUMBERS})),
+        "features": pa.list_(pa.int32()),
+        "thresholds": pa.list_(pa.float64()),
+        "leaves": pa.list_(pa.float64()),
     }
 )
 SELECTION_SCHEMA = """
@@ -35,13 +39,13 @@ SELECTION_SCHEMA = """
     best_round int, rounds_run int, val_loss double, lag_loss double"""
 
 
-def fit_series(rows: pa.Table, features: Sequence[str], models: Sequence[str]) -> pa.Table:
-    """One fitted model per name, each boosted for the count in the ``<model>_rounds`` column."""
+def fit_series(rows: pa.Table, features: Sequence[str]) -> pa.Table:
+    """Fit the models that the ``models`` column names, each for the count in ``<model>_rounds``."""
     frame = rows.sort_by("valid_at").to_pandas()
     scores = _category_scores(frame)
     matrix, residual = _matrix(frame, features, scores), _residual(frame)
     fitted = []
-    for model in models:
+    for model in frame["models"].iat[0].split():
         level, rounds = QUANTILES.get(model), int(frame[f"{model}_rounds"].iat[0])
         constant = best_constant(residual, level)
         trees = islice(boost(matrix, residual - constant, level), rounds)
@@ -50,10 +54,12 @@ def fit_series(rows: pa.Table, features: Sequence[str], models: Sequence[str]) -
                 "series_key": frame["series_key"].iat[0],
                 "model": model,
                 "fit_rows": len(frame),
+                "first_at": frame["valid_at"].iat[0],
+                "last_at": frame["valid_at"].iat[-1],
                 "rounds": rounds,
                 "constant": constant,
                 "category_scores": json.dumps(scores),
-                "trees": [tree._asdict() for tree in trees],
+                **dict(zip(Tree._fields, map(np.concatenate, zip(*trees)))),
             }
         )
     return pa.Table.from_pylist(fitted, MODEL_COLUMNS)
@@ -79,12 +85,12 @@ def predict_series(rows: pa.Table, fitted: pa.Table, features: Sequence[str], mo
     names = [f"{model}_forecast_mw" for model in models]
     if not (rows.num_rows and fitted.num_rows):
         return pa.schema([*rows.schema, *(pa.field(name, pa.float64()) for name in names)]).empty_table()
-    frame = rows.select(features).to_pandas()
-    saved = {row["model"]: row for row in fitted.to_pylist()}
-    for model, name in zip(models, names):
-        matrix = _matrix(frame, features, json.loads(saved[model]["category_scores"]))
-        correction = sum(Tree(**tree).predict(matrix) for tree in saved[model]["trees"])
-        rows = rows.append_column(name, pa.array(_recent_load(frame) + saved[model]["constant"] + correction))
+    frame, saved = rows.select(features).to_pandas(), {row.model: row for row in fitted.to_pandas().itertuples()}
+    matrix, start = _matrix(frame, features, json.loads(saved[models[0]].category_scores)), _recent_load(frame)
+    for name, model in zip(names, map(saved.get, models)):
+        parts = (values.reshape(model.rounds, -1) for values in (model.features, model.thresholds, model.leaves))
+        correction = sum(tree.predict(matrix) for tree in map(Tree, *parts))
+        rows = rows.append_column(name, pa.array(start + model.constant + correction))
     return rows
 
 
@@ -110,10 +116,11 @@ def _matrix(frame: pd.DataFrame, features: Sequence[str], scores: dict[str, list
     """The features as numbers. A category that fitting never saw gets the neutral score 0."""
     columns = []
     for name in features:
-        values = frame[name]
         if name in scores:
-            values = values.map(dict(scores[name])).fillna(0.0).where(values.notna())
-        columns.append(values.to_numpy(float))
+            known, (codes, categories) = dict(scores[name]), pd.factorize(frame[name].to_numpy())
+            columns.append(np.array([*(known.get(category, 0.0) for category in categories), np.nan])[codes])
+        else:
+            columns.append(frame[name].to_numpy(float))
     return _require_finite(np.stack(columns))
 
 

@@ -35,6 +35,12 @@ def on_days(series: DataFrame, days: Sequence[date]) -> DataFrame:
     return series.withColumn("local_date", F.explode(listed))
 
 
+def day_meets(period: Period) -> Column:
+    """Whether an hour of ``local_date`` starts in the period."""
+    last_hour = clock.add_hours(clock.next_local_midnight("local_date"), -1)
+    return period.meets(clock.local_midnight("local_date"), last_hour)
+
+
 def each_hour(days: DataFrame, name: str) -> DataFrame:
     """Each day row once per real hour: its start as ``name``, and its index as ``elapsed``."""
     elapsed = F.explode(F.sequence(F.lit(0), clock.day_length("local_date") - 1))
@@ -49,12 +55,9 @@ def place_in_day(rows: DataFrame, time_column: str) -> DataFrame:
 
 
 def per_elapsed_hour(aggregate: str, column: str) -> Column:
-    """An array with one ``aggregate`` of ``column`` for each ``elapsed`` hour of a day.
-
-    ``aggregate`` is SQL in which ``{0}`` stands for the hour's values, such as ``min({0})``.
-    """
-    hours = (f"IF(elapsed = {hour}, {column}, NULL)" for hour in range(clock.LONGEST_DAY_HOURS))
-    return F.expr(f"array({', '.join(map(aggregate.format, hours))})")
+    """An array with the SQL ``aggregate`` of ``column`` for each ``elapsed`` hour of a day."""
+    hours = (f"{aggregate}({column}) FILTER (WHERE elapsed = {hour})" for hour in range(clock.LONGEST_DAY_HOURS))
+    return F.expr(f"array({', '.join(hours)})")
 
 
 def filled_hours(values: Column | str) -> Column:

@@ -5,6 +5,10 @@ not by elapsed time. Every load feature of a day comes from earlier days' rows,
 own load cannot leak into its features.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +17,8 @@ from gridmorrow.functions import clock
 from gridmorrow.functions.decoding import finite
 from gridmorrow.guards import Screened, require_columns
 from gridmorrow.operators import hourly
-from gridmorrow.operators.days import DAY_KEYS, each_day, each_hour, per_elapsed_hour, place_in_day
+from gridmorrow.operators.days import DAY_KEYS, day_meets, each_day, each_hour, per_elapsed_hour, place_in_day
+from gridmorrow.periods import Period
 from gridmorrow.settings import FEATURE_KEYS, LABEL, LOOKBACK_DAYS, WEATHER_FEATURES
 
 SLOTS_PER_DAY = 24
@@ -70,7 +75,7 @@ def finite_weather(weather: DataFrame) -> DataFrame:
 def weather_by_day(weather: DataFrame) -> DataFrame:
     """One row per series and local day, with an array of each value at the exact hour starts."""
     on_the_hour = finite_weather(weather).where(clock.is_whole_hour("observed_at"))
-    arrays = (per_elapsed_hour("max({0})", name).alias(name) for name in WEATHER_FEATURES)
+    arrays = (per_elapsed_hour("max", name).alias(name) for name in WEATHER_FEATURES)
     return place_in_day(on_the_hour, "observed_at").groupBy(DAY_KEYS).agg(*arrays)
 
 
@@ -108,24 +113,23 @@ def load_features(days: DataFrame, daily_load: DataFrame) -> DataFrame:
     def days_ago(count: int) -> Column:
         return F.coalesce(F.first("slots").over(in_time.rangeBetween(-count, -count)), unknown)
 
-    def mean_until(hour: Column) -> Column:
-        """A plain sum is null as soon as one slot is, which is the rule for this mean."""
-        slots = F.slice("last_two_days", hour + 2, SLOTS_PER_DAY)
-        return F.aggregate(slots, F.lit(0.0), lambda total, slot: total + slot) / SLOTS_PER_DAY
-
     with_history = (
         days.withColumn("wanted", F.lit(True))
         .join(history, DAY_KEYS, "full")
         .withColumn("day_number", F.unix_date("local_date"))
         .withColumns({"last_two_days": F.concat(days_ago(2), days_ago(1)), "last_week": days_ago(LOOKBACK_DAYS)})
         .where("wanted")
-        .withColumn("means", F.transform(_clock_hours(), mean_until))
+        .withColumn("sums_of_2", _added_to_shifted("last_two_days", 1))
+        .withColumn("sums_of_4", _added_to_shifted("sums_of_2", 2))
+        .withColumn("sums_of_8", _added_to_shifted("sums_of_4", 4))
     )
+    # A plain sum is null as soon as one of its slots is, which is the rule for this mean.
+    sum_of_24 = F.expr("get(sums_of_8, hour + 1) + get(sums_of_8, hour + 9) + get(sums_of_8, hour + 17)")
     return horizon_hours(with_history).withColumns(
         {
             settings.LAG_1D: F.get("last_two_days", F.col("hour") + SLOTS_PER_DAY),
             settings.LAG_7D: F.get("last_week", "hour"),
-            settings.MEAN_24: F.get("means", "hour"),
+            settings.MEAN_24: sum_of_24 / SLOTS_PER_DAY,
             LABEL: F.get("loads", "elapsed"),
         }
     )
@@ -158,9 +162,19 @@ def labeled_days(spans: DataFrame) -> Screened:
     return Screened(each_day(spans, first, last).select(DAY_KEYS), too_short)
 
 
-def labeled_features(readings: DataFrame, holidays: DataFrame, weather: DataFrame | None = None) -> Screened:
-    """Features and label for every eligible day of every series, and the series with none."""
-    days, too_short = labeled_days(hourly.hour_spans(readings))
+def labeled_features(
+    readings: DataFrame, holidays: DataFrame, weather: DataFrame | None = None, periods: Sequence[Period] = ()
+) -> Screened:
+    """Features and label for every eligible day of every series, and the series with none.
+
+    Given ``periods``, only their days are built, and only for series whose readings reach all of them.
+    """
+    spans = hourly.hour_spans(readings)
+    for period in periods:
+        spans = spans.where(period.meets("first_hour", "last_hour"))
+    days, too_short = labeled_days(spans)
+    if periods:
+        days = days.where(reduce(or_, map(day_meets, periods)))
     return Screened(day_features(days, hourly.load_by_day(readings), holidays, weather), too_short)
 
 
@@ -177,5 +191,10 @@ def without_nulls(rows: DataFrame) -> Screened:
     return Screened(rows.where(complete), rows.where(~complete).select(*FEATURE_KEYS, lacking.alias("reason")))
 
 
+def _added_to_shifted(values: str, shift: int) -> Column:
+    """Each element plus the one ``shift`` places later, so that neighbouring sums share their work."""
+    return F.expr(f"transform({values}, (value, place) -> value + get({values}, place + {shift}))")
+
+
 def _clock_hours() -> Column:
     return F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))

@@ -113,7 +113,14 @@ def time_key_report(frames: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return counts.join(steps, FRAME_KEYS).select(
-        *FRAME_KEYS, "row_count", "null_times", "repeated_times", "backward_steps", "off_hour_rows", "long_steps", verdict.alias("verdict")
+        *FRAME_KEYS,
+        "row_count",
+        "null_times",
+        "repeated_times",
+        "backward_steps",
+        "off_hour_rows",
+        "long_steps",
+        verdict.alias("verdict"),
     )
 
 

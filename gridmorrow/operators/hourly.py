@@ -15,18 +15,14 @@ from gridmorrow.session import spread
 READING_COLUMNS = ("series_key", "observed_at", "actual_load_mw")
 
 
-def load_by_day(readings: DataFrame) -> DataFrame:
-    """One row per series and local day with the arrays ``loads`` and ``reading_counts``."""
+def load_by_day(readings: DataFrame, with_counts: bool = False) -> DataFrame:
+    """One row per series and local day with the array ``loads`` and, if asked, ``reading_counts``."""
     require_columns(readings, READING_COLUMNS, "Load readings")
     valid = readings.select("series_key", "observed_at", finite("actual_load_mw").alias("reading"))
-    return (
-        place_in_day(valid, "observed_at")
-        .groupBy(DAY_KEYS)
-        .agg(
-            per_elapsed_hour("try_divide(sum({0}), count({0}))", "reading").alias("loads"),
-            per_elapsed_hour("count({0})", "reading").alias("reading_counts"),
-        )
-    )
+    arrays = [per_elapsed_hour("avg", "reading").alias("loads")]
+    if with_counts:
+        arrays.append(per_elapsed_hour("count", "reading").alias("reading_counts"))
+    return place_in_day(valid, "observed_at").groupBy(DAY_KEYS).agg(*arrays)
 
 
 def hour_spans(rows: DataFrame, time_column: str = "observed_at") -> DataFrame:
@@ -69,7 +65,7 @@ def hourly_load(readings: DataFrame, period: Period = ALL_TIME) -> DataFrame:
         spans = spans.withColumns(
             {"first_hour": F.lit(period.start), "last_hour": clock.add_hours(F.lit(period.end), -1)}
         )
-    hours = load_of_days(spanned_days(spans), load_by_day(readings))
+    hours = load_of_days(spanned_days(spans), load_by_day(readings, with_counts=True))
     return hours.where(in_span("observed_at")).select(*READING_COLUMNS, "valid_readings")
 
 

@@ -24,6 +24,8 @@ PRODUCTION_SPLITS: Splits = {
     "train": Period("2019-01-01", "2026-07-01"),
     "calibration": Period("2026-07-01", ARCHIVE_END),
 }
+# The production splits without a first day, for bundles that are fitted on whatever is usable.
+SERVING_SPLITS: Splits = {**PRODUCTION_SPLITS, "train": Period(end=PRODUCTION_SPLITS["train"].end)}
 PROFILES = {"historical": HISTORICAL_SPLITS, "production": PRODUCTION_SPLITS}
 
 
@@ -48,9 +50,10 @@ def assign(rows: DataFrame, splits: Splits) -> DataFrame:
     return rows.withColumn("split_name", name).where("split_name IS NOT NULL")
 
 
-def summarize(features: DataFrame, profiles: Mapping[str, Splits]) -> DataFrame:
+def summarize(features: DataFrame, profiles: Mapping[str, Splits], tolerated_share: float = 0.0) -> DataFrame:
     """One row per series, profile and split, empty ones included, with its ``fault`` if it has one.
 
+    Rows with a null are a fault as soon as they exceed the ``tolerated_share`` of their split.
     Every split is a set of conditional aggregates, so all profiles take one pass over the rows.
     """
     for splits in profiles.values():
@@ -61,7 +64,7 @@ def summarize(features: DataFrame, profiles: Mapping[str, Splits]) -> DataFrame:
     per_series = features.withColumn("incomplete", ~has_no_null(features)).groupBy("series_key")
     fault = (
         F.when(F.col("row_count") == 0, "no_rows")
-        .when(F.col("incomplete_rows") > 0, "null_values")
+        .when(F.col("incomplete_rows") > F.col("row_count") * tolerated_share, "null_values")
         .when(clock.hours_between("first_at", "last_at") + 1 != F.col("row_count"), "missing_hours")
     )
     unfolded = per_series.agg(F.array(*summaries).alias("splits")).select("series_key", F.inline("splits"))

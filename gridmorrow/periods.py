@@ -55,11 +55,16 @@ class Period:
 
     def contains(self, column: str) -> Column:
         """A filter on the bare column, which Parquet scans can push down."""
+        return self.meets(column, column)
+
+    def meets(self, first: Column | str, last: Column | str) -> Column:
+        """Whether any instant from ``first`` through ``last`` lies in the period."""
+        first, last = (F.col(edge) if isinstance(edge, str) else edge for edge in (first, last))
         condition = F.lit(True)
         if self.start:
-            condition &= F.col(column) >= F.lit(self.start)
+            condition &= last >= F.lit(self.start)
         if self.end:
-            condition &= F.col(column) < F.lit(self.end)
+            condition &= first < F.lit(self.end)
         return condition
 
     def require_whole_hours(self) -> None:

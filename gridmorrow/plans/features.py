@@ -62,10 +62,14 @@ def forecast_day_features(
 
 
 def materialize_features(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, archive_end: Bound = ARCHIVE_END
+    spark: SparkSession,
+    inputs_dir: str,
+    store_dir: str | None = None,
+    since: Bound | None = None,
+    archive_end: Bound = ARCHIVE_END,
 ) -> DataFrame:
-    """Store hourly load, hourly weather and versioned features for the whole training archive."""
-    return materialize.materialize(Store(spark, inputs_dir, store_dir), Archive(archive_end))
+    """Store hourly load, hourly weather and versioned features for the training archive."""
+    return materialize.materialize(Store(spark, inputs_dir, store_dir), Archive(archive_end), since)
 
 
 def refresh_features_after_revisions(spark: SparkSession, inputs_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridmorrow.guards import fail_on_any
 from gridmorrow.operators import frames
-from gridmorrow.session import checkpointed
+from gridmorrow.session import checkpointed, side_by_side
 from gridmorrow.settings import FEATURE_VERSION
 from gridmorrow.sources.store import Store
 
@@ -48,8 +48,11 @@ def training_set_gate(
         checkpointed(frames.judge_training_sets(rows, store.holidays)), strict, "Data sets unfit for training"
     )
     admitted = frames.admitted_training_sets(rows, verdicts)
-    store.report("admitted_training_features", admitted.features)
-    store.report("admitted_training_labels", admitted.labels)
+    side_by_side(
+        spark,
+        lambda: store.report("admitted_training_features", admitted.features),
+        lambda: store.report("admitted_training_labels", admitted.labels),
+    )
     return verdicts
 
 

@@ -6,7 +6,8 @@ _USABLE = """usable AS (
     SELECT *, greatest(q10_forecast_mw - actual_load_mw, actual_load_mw - q90_forecast_mw, 0) AS score
     FROM scored WHERE q10_forecast_mw IS NOT NULL AND q90_forecast_mw IS NOT NULL)"""
 
-_ADJUSTMENT = """count(*) AS calibration_rows, least(ceil((count(*) + 1) * 0.8::DOUBLE), count(*))::BIGINT AS score_rank,
+_ADJUSTMENT = """count(*) AS calibration_rows,
+        least(ceil((count(*) + 1) * 0.8::DOUBLE), count(*))::BIGINT AS score_rank,
         list_sort(list(score))[score_rank] AS adjustment_mw"""
 
 _FITTED = f"""{SCORED_AS_ISSUED}, {_USABLE}, calibration AS (

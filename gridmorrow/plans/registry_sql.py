@@ -9,7 +9,8 @@ _PARSED = """versions AS (
 
 
 def _rounds_at(path: str) -> str:
-    return f"CASE WHEN json_type(rounds, '{path}') IN ('BIGINT', 'UBIGINT') THEN try_cast(rounds ->> '{path}' AS INT) END"
+    integer = f"json_type(rounds, '{path}') IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {integer} THEN try_cast(rounds ->> '{path}' AS INT) END"
 
 
 def _number(value: str) -> str:

@@ -15,7 +15,8 @@ from gridmorrow.plans.shared_sql import (
     local_day,
 )
 
-STREAM_LOAD_UPSERT = f"WITH {LINES} SELECT series_key, observed_at, actual_load_mw, fetched_at, line_id FROM load_winners"
+STREAM_LOAD_UPSERT = f"""WITH {LINES}
+SELECT series_key, observed_at, actual_load_mw, fetched_at, line_id FROM load_winners"""
 
 STREAM_WEATHER_UPSERT = f"""WITH {WEATHER}
 SELECT series_key, observed_at, apparent_temperature, dew_point_2m, fetched_at, response_id FROM weather_winners"""

@@ -2,12 +2,29 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-LEAST_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
 
+READING_DEFAULTS = {
+    # Readings compress to a few bytes each, so Spark's least split of 4 MB holds millions of rows and
+    # a modest input would be read by one core. Large inputs are split as they would be otherwise.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A JSON object that repeats a name is still valid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+# Without a watermark, streaming state grows with the history and does not belong on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +32,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default encoding, this one carries the statistics by which time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A streaming job repeats more plans in every batch than the default of 100 would keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -27,14 +46,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
-def allow_small_splits(spark: SparkSession) -> None:
-    """Let Spark cut small files into several tasks, unless the session has chosen otherwise.
+def default_to(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings that the session has not chosen itself."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
-    Readings compress to a few bytes each, so Spark's least split of 4 MB holds millions of rows
-    and a modest input would be read by one core. Large inputs are split as before.
-    """
-    if spark.conf.get(LEAST_SPLIT_SETTING, None) is None:
-        spark.conf.set(LEAST_SPLIT_SETTING, "256k")
+
+def on_cluster(spark: SparkSession) -> bool:
+    return not spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if on_cluster(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="gridmorrow-")
     if not context.getCheckpointDir():
@@ -74,3 +94,13 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent Spark actions together, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others finish before the error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

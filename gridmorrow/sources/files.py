@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same in every working directory."""
     file_system, location = _locate(spark, path)

@@ -9,15 +9,29 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmorrow.guards import Screened, fail_on_any
-from gridmorrow.session import scratch_folder
+from gridmorrow.session import scratch_folder, spread
 from gridmorrow.sources import schemas
 from gridmorrow.sources.files import Versions
+from gridmorrow.sources.holidays import dutch_holidays
 from gridmorrow.sources.inputs import Inputs
 from gridmorrow.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
 READING_KEYS = ("series_key", "observed_at")
+COMPACTABLE_TABLES = (
+    "raw_load",
+    "raw_weather",
+    "rejected_load_lines",
+    "rejected_weather_responses",
+    "hourly_load",
+    "hourly_weather",
+    "features",
+    "model_versions",
+    "forecast_runs",
+    "forecast_values",
+    "daily_metrics",
+)
 
 
 class Store:
@@ -48,15 +62,17 @@ class Store:
 
     @cached_property
     def holidays(self) -> DataFrame:
-        return self.inputs.read("holiday_calendar")
+        """The given holiday calendar or, without one, that of the Netherlands."""
+        given = self.inputs.has("holiday_calendar")
+        return self.inputs.read("holiday_calendar") if given else dutch_holidays(self.spark)
 
     @cached_property
     def load_feed(self) -> DataFrame:
-        return self.inputs.read("load_feed")
+        return self._landed("load_feed")
 
     @cached_property
     def weather_responses(self) -> DataFrame:
-        return self.inputs.read("weather_responses")
+        return self._landed("weather_responses")
 
     @cached_property
     def raw_load(self) -> KeyedTable:
@@ -137,5 +153,10 @@ class Store:
         outcome = self.last_report(name)
         return self.report(name, stage()) if outcome is None else outcome
 
+    def _landed(self, table: str) -> DataFrame:
+        """Decoding costs more than a shuffle, so responses that landed in few files are dealt out first."""
+        rows = self.inputs.read(table)
+        return spread(rows) if len(rows.inputFiles()) < self.spark.sparkContext.defaultParallelism else rows
+
     def _editions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/reports/{name}")
