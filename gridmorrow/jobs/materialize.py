@@ -1,15 +1,15 @@
 """Writing the derived tables: hourly load, hourly weather and versioned features."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmorrow.functions import clock
 from gridmorrow.guards import Screened
 from gridmorrow.operators import features, hourly
 from gridmorrow.operators.archive import Archive
-from gridmorrow.operators.days import DAY_KEYS, day_meets, within_days
+from gridmorrow.operators.days import DAY_KEYS, DaySelection, day_meets, days_of
 from gridmorrow.periods import ALL_TIME, Bound, Period
 from gridmorrow.session import checkpointed, side_by_side
 from gridmorrow.settings import FEATURE_KEYS, FEATURE_VERSION, LABEL, LOAD_FEATURES, LOOKBACK_DAYS, PROCESSING_VERSION
@@ -100,18 +100,18 @@ def refresh_features(store: Store, revised: DataFrame) -> DataFrame:
     Only days that a ``revised`` reading can reach, and days that have become eligible, are computed
     again. Returns the rows that changed, with their ``change_kind``.
     """
-    reached = F.date_add(clock.local_date("observed_at"), F.col("offset")).alias("local_date")
-    affected = (
-        revised.withColumn("offset", F.explode(F.lit(list(AFFECTED_DAYS)))).select("series_key", reached).distinct()
-    )
-    readings, stored = store.raw_load.read(), stored_features(store)
-    stored_days = stored.select("series_key", clock.local_date("valid_at").alias("local_date")).distinct()
-    eligible = features.labeled_days(hourly.hour_spans(readings)).accepted
-    stale = eligible.join(stored_days.join(affected, DAY_KEYS, "left_anti"), DAY_KEYS, "left_anti")
-    fresh = features.day_features(stale, hourly.load_by_day(readings), store.holidays, store.raw_weather.read())
+    affected = _shifted(days_of(revised), AFFECTED_DAYS)
+    up_to_date = days_of(stored_features(store), "valid_at").join(affected, DAY_KEYS, "left_anti")
+    eligible = features.labeled_days(hourly.hour_spans(store.raw_load.read())).accepted
+    stale = checkpointed(eligible.join(up_to_date, DAY_KEYS, "left_anti"))
+
+    needed = DaySelection(_shifted(stale, [-offset for offset in AFFECTED_DAYS]))
+    readings, weather = (needed.narrow(table.read(needed.period)) for table in (store.raw_load, store.raw_weather))
+    fresh = features.day_features(stale, hourly.load_by_day(readings), store.holidays, weather)
 
     compared = (*LOAD_FEATURES, LABEL)
-    old = within_days(stored, affected, "valid_at").select(*FEATURE_KEYS, F.struct(*compared).alias("old"))
+    stored = needed.narrow(stored_features(store, needed.period), "valid_at")
+    old = stored.select(*FEATURE_KEYS, F.struct(*compared).alias("old"))
     differs = " OR ".join(
         f"isnull({name}) != isnull(old.{name}) OR abs({name} - old.{name}) > {SAME_WITHIN_MW}" for name in compared
     )
@@ -120,3 +120,9 @@ def refresh_features(store: Store, revised: DataFrame) -> DataFrame:
     changes = checkpointed(changes.where("change_kind IS NOT NULL"))
     store_features(store, changes)
     return changes.select(*FEATURE_KEYS, "change_kind", *compared)
+
+
+def _shifted(days: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    """The days that lie any of the ``offsets`` after one of the given days."""
+    copies = days.withColumn("offset", F.explode(F.lit(list(offsets))))
+    return copies.selectExpr("series_key", "date_add(local_date, offset) AS local_date").distinct()

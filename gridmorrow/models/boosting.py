@@ -13,6 +13,7 @@ import numpy as np
 LEARNING_RATE = 0.05
 PATIENCE = 50
 DEPTH = 4
+LEAVES = 2**DEPTH
 BINS = 24
 LEAST_LEAF_ROWS = 10
 
@@ -41,16 +42,24 @@ def best_constant(residual: np.ndarray, level: float | None) -> float:
 
 
 def boost(matrix: np.ndarray, residual: np.ndarray, level: float | None) -> Iterator[Tree]:
-    """One tree per round, without end, each fitted to what the earlier ones left of ``residual``."""
+    """One tree per round, without end, each fitted to what the earlier ones left of ``residual``.
+
+    A tree takes over all but the oldest question of the one before and chooses the last anew. That
+    needs one histogram a round, and on held-out load it does as well as choosing all of them.
+    """
     cuts = np.stack([_cut_points(values) for values in matrix])
     bins = np.stack([np.searchsorted(points, values) for points, values in zip(cuts, matrix)])
     cells = bins + BINS * np.arange(len(matrix))[:, None]
+    asked, leaf = [], np.zeros(len(residual), np.intp)
     while True:
         gradient = residual / (np.abs(residual).max() or 1.0) if level is None else level - (residual <= 0)
-        asked, leaf = _choose_questions(cells, gradient)
+        while len(asked) < DEPTH:
+            asked.append(_best_question(cells, gradient, leaf))
+            leaf = leaf + leaf + (cells[asked[-1] // BINS] > asked[-1])
         leaves = LEARNING_RATE * _leaf_constants(leaf, residual, level)
         residual = residual - leaves[leaf]
         yield Tree([cell // BINS for cell in asked], cuts.take(asked), leaves)
+        asked, leaf = asked[1:], leaf & (LEAVES // 2 - 1)
 
 
 def stop_early(
@@ -74,33 +83,27 @@ def _cut_points(values: np.ndarray) -> np.ndarray:
     return np.quantile(values, np.arange(1, BINS + 1) / BINS, method="lower")
 
 
-def _choose_questions(cells: np.ndarray, gradient: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """Level by level, the (feature, bin) cell whose cut explains most gradient; and each row's leaf.
+def _best_question(cells: np.ndarray, gradient: np.ndarray, node: np.ndarray) -> int:
+    """The (feature, bin) cell after which cutting all nodes explains most of the gradient.
 
     Gradients lie in [-1, 1], so after adding a large ``unit`` to each, one histogram holds both the
     row counts (the multiples of the unit) and the gradient sums (the rest).
     """
     width, rows = cells.shape
     unit, size = 4.0 * rows, width * BINS
-    weights, leaf, asked = np.tile(gradient + unit, width), np.zeros(rows, np.intp), []
-    for depth in range(DEPTH):
-        histogram = np.bincount((cells + leaf * size).ravel(), weights, size << depth)
-        below = histogram.reshape(-1, BINS).cumsum(axis=1).reshape(-1, size)
-        left_rows = np.rint(below / unit)
-        left_sum = below - left_rows * unit
-        right_rows, right_sum = left_rows[:, -1:] - left_rows, left_sum[:, -1:] - left_sum
-        gain = left_sum**2 / (left_rows + 1) * (left_rows >= LEAST_LEAF_ROWS)
-        gain += right_sum**2 / (right_rows + 1) * (right_rows >= LEAST_LEAF_ROWS)
-        asked.append(int(gain.sum(axis=0).argmax()))
-        leaf = leaf + leaf + (cells[asked[-1] // BINS] > asked[-1])
-    return asked, leaf
+    histogram = np.bincount((cells + node * size).ravel(), np.tile(gradient + unit, width), size * LEAVES // 2)
+    below = histogram.reshape(-1, BINS).cumsum(axis=1).reshape(-1, size)
+    sides = np.concatenate([below, below[:, -1:] - below])
+    side_rows = np.rint(sides / unit)
+    gain = (sides - side_rows * unit) ** 2 / (side_rows + 1) * (side_rows >= LEAST_LEAF_ROWS)
+    return int(gain.sum(axis=0).argmax())
 
 
 def _leaf_constants(leaf: np.ndarray, residual: np.ndarray, level: float | None) -> np.ndarray:
     """Each leaf's mean residual, or its quantile at ``level``; 0 for a leaf with too few rows."""
-    rows = np.bincount(leaf, minlength=1 << DEPTH)
+    rows = np.bincount(leaf, minlength=LEAVES)
     if level is None:
-        constants = np.bincount(leaf, residual, 1 << DEPTH) / np.maximum(rows, 1)
+        constants = np.bincount(leaf, residual, LEAVES) / np.maximum(rows, 1)
     else:
         by_size = residual.argsort()
         by_leaf = by_size[leaf[by_size].astype(np.uint8).argsort(kind="stable")]

@@ -54,10 +54,25 @@ def place_in_day(rows: DataFrame, time_column: str) -> DataFrame:
     return dated.withColumn("elapsed", clock.hours_between(clock.local_midnight("local_date"), time_column))
 
 
-def per_elapsed_hour(aggregate: str, column: str) -> Column:
-    """An array with the SQL ``aggregate`` of ``column`` for each ``elapsed`` hour of a day."""
-    hours = (f"{aggregate}({column}) FILTER (WHERE elapsed = {hour})" for hour in range(clock.LONGEST_DAY_HOURS))
-    return F.expr(f"array({', '.join(hours)})")
+def pack_days(rows: DataFrame, **aggregates: str) -> DataFrame:
+    """One row per series and local day of ``observed_at``, with an array for each SQL aggregate.
+
+    Element ``n`` aggregates the rows of the hour that starts ``n`` hours after local midnight. To
+    spare every row the lookup of its midnight, hours are first placed by their number since the
+    epoch, which cannot collide within a day, and each finished array is then rotated.
+    """
+    places = clock.LONGEST_DAY_HOURS
+
+    def place_of(instant: Column | str) -> Column:
+        return (F.pmod(F.unix_seconds(instant), places * clock.HOUR_SECONDS) / clock.HOUR_SECONDS).cast("int")
+
+    def by_place(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(f'{aggregate} FILTER (WHERE place = {place})' for place in range(places))})")
+
+    placed = rows.withColumns({"local_date": clock.local_date("observed_at"), "place": place_of("observed_at")})
+    packed = placed.groupBy(DAY_KEYS).agg(*(by_place(aggregate).alias(name) for name, aggregate in aggregates.items()))
+    first = place_of(clock.local_midnight("local_date")) + 1
+    return packed.withColumns({name: F.slice(F.concat(name, name), first, places) for name in aggregates})
 
 
 def filled_hours(values: Column | str) -> Column:
@@ -65,6 +80,11 @@ def filled_hours(values: Column | str) -> Column:
     return F.coalesce(F.array_size(F.array_compact(values)), F.lit(0))
 
 
+def days_of(rows: DataFrame, time_column: str = "observed_at") -> DataFrame:
+    """The distinct days on which each series has a row."""
+    return rows.select("series_key", clock.local_date(time_column).alias("local_date")).distinct()
+
+
 def within_days(rows: DataFrame, days: DataFrame, time_column: str = "observed_at") -> DataFrame:
     """The rows that fall on one of the given days of their series."""
     dated = rows.withColumn("local_date", clock.local_date(time_column))
@@ -82,11 +102,11 @@ class DaySelection:
         self.period = Period() if self.is_empty else Period.of_days(first, last)
         self._fits_broadcast = (size or 0) <= BROADCAST_BYTES
 
-    def narrow(self, readings: DataFrame) -> DataFrame:
+    def narrow(self, readings: DataFrame, time_column: str = "observed_at") -> DataFrame:
         """At least the readings of these days.
 
         A small selection is broadcast and drops all other readings during the scan. A large one
         drops nothing: shuffling raw readings to filter them would cost more than aggregating them
         first and joining the days afterwards, which every caller does anyway.
         """
-        return within_days(readings, F.broadcast(self.days)) if self._fits_broadcast else readings
+        return within_days(readings, F.broadcast(self.days), time_column) if self._fits_broadcast else readings

@@ -17,7 +17,7 @@ from gridmorrow.functions import clock
 from gridmorrow.functions.decoding import finite
 from gridmorrow.guards import Screened, require_columns
 from gridmorrow.operators import hourly
-from gridmorrow.operators.days import DAY_KEYS, day_meets, each_day, each_hour, per_elapsed_hour, place_in_day
+from gridmorrow.operators.days import DAY_KEYS, day_meets, each_day, each_hour, pack_days
 from gridmorrow.periods import Period
 from gridmorrow.settings import FEATURE_KEYS, LABEL, LOOKBACK_DAYS, WEATHER_FEATURES
 
@@ -75,8 +75,7 @@ def finite_weather(weather: DataFrame) -> DataFrame:
 def weather_by_day(weather: DataFrame) -> DataFrame:
     """One row per series and local day, with an array of each value at the exact hour starts."""
     on_the_hour = finite_weather(weather).where(clock.is_whole_hour("observed_at"))
-    arrays = (per_elapsed_hour("max", name).alias(name) for name in WEATHER_FEATURES)
-    return place_in_day(on_the_hour, "observed_at").groupBy(DAY_KEYS).agg(*arrays)
+    return pack_days(on_the_hour, **{name: f"max({name})" for name in WEATHER_FEATURES})
 
 
 def with_calendar(days: DataFrame, holidays: DataFrame) -> DataFrame:

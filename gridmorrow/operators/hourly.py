@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmorrow.functions import clock
 from gridmorrow.functions.decoding import finite
 from gridmorrow.guards import require_columns
-from gridmorrow.operators.days import DAY_KEYS, each_day, each_hour, per_elapsed_hour, place_in_day
+from gridmorrow.operators.days import DAY_KEYS, each_day, each_hour, pack_days, place_in_day
 from gridmorrow.periods import ALL_TIME, Period
 from gridmorrow.session import spread
 
@@ -19,10 +19,8 @@ def load_by_day(readings: DataFrame, with_counts: bool = False) -> DataFrame:
     """One row per series and local day with the array ``loads`` and, if asked, ``reading_counts``."""
     require_columns(readings, READING_COLUMNS, "Load readings")
     valid = readings.select("series_key", "observed_at", finite("actual_load_mw").alias("reading"))
-    arrays = [per_elapsed_hour("avg", "reading").alias("loads")]
-    if with_counts:
-        arrays.append(per_elapsed_hour("count", "reading").alias("reading_counts"))
-    return place_in_day(valid, "observed_at").groupBy(DAY_KEYS).agg(*arrays)
+    counts = {"reading_counts": "count(reading)"} if with_counts else {}
+    return pack_days(valid, loads="avg(reading)", **counts)
 
 
 def hour_spans(rows: DataFrame, time_column: str = "observed_at") -> DataFrame:

@@ -52,8 +52,7 @@ def line_status(lines: DataFrame) -> DataFrame:
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """Each line without a readable time once, with the reason."""
-    reason = F.when(F.col("time_text").isNull(), "missing_time").otherwise("unreadable_time")
-    return lines.where("observed_at IS NULL").select(*FEED_COLUMNS, reason.alias("reason")).distinct()
+    return _rejected(lines.where("observed_at IS NULL"))
 
 
 def newest_readings(lines: DataFrame) -> DataFrame:
@@ -99,9 +98,10 @@ def clean_readings(lines: DataFrame, instants: DataFrame) -> Screened:
     accepted = timed.where("distinct_texts = 1").selectExpr(
         *INSTANT_KEYS, "line_count AS copies", "max_mw AS actual_load_mw"
     )
-    conflicting = lines.join(timed.where("distinct_texts > 1"), INSTANT_KEYS, "left_semi")
-    rejected = conflicting.select(*FEED_COLUMNS, F.lit("conflicting_duplicate").alias("reason")).distinct()
-    return Screened(accepted, rejected.unionByName(unreadable_lines(lines)))
+    conflicting = timed.where("distinct_texts > 1").selectExpr(*INSTANT_KEYS, "true AS conflict")
+    return Screened(
+        accepted, _rejected(lines.join(conflicting, INSTANT_KEYS, "left").where("observed_at IS NULL OR conflict"))
+    )
 
 
 def hourly_responses(instants: DataFrame) -> Screened:
@@ -148,3 +148,12 @@ def revisions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
             F.max(F.when(new != old, F.abs(new - old))).alias("max_revision_mw"),
         )
     )
+
+
+def _rejected(lines: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.col("time_text").isNull(), "missing_time")
+        .when(F.col("observed_at").isNull(), "unreadable_time")
+        .otherwise("conflicting_duplicate")
+    )
+    return lines.select(*FEED_COLUMNS, reason.alias("reason")).distinct()

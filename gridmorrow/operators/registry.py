@@ -61,14 +61,14 @@ def accuracy_drift(versions: DataFrame, scored: DataFrame) -> DataFrame:
     parsed = with_decoded(versions, saved=parse_json(F.col("training_metrics"), f"struct<{splits}>"))
     registered = F.coalesce(*(json_number(F.col(f"saved.{split}.point.mape_percent")) for split in ACCURACY_SPLITS))
     live = (
-        scored.join(versions.select(*VERSION_KEYS, "trained_at"), VERSION_KEYS)
+        scored.join(versions.select("model_version", "trained_at"), "model_version")
         .where(f"valid_at >= trained_at AND {LABEL} != 0")
-        .groupBy(VERSION_KEYS)
+        .groupBy("model_version")
         .agg(F.count("*").alias("live_rows"), accuracy.mape_of_nonzero("point_forecast_mw").alias("live_mape_percent"))
     )
     return (
         parsed.select(*VERSION_KEYS, registered.alias("registered_mape_percent"))
-        .join(live, VERSION_KEYS, "left")
+        .join(live, "model_version", "left")
         .fillna(0, ["live_rows"])
         .withColumn("drift_points", F.expr("live_mape_percent - registered_mape_percent"))
     )
