@@ -28,15 +28,15 @@ def parse_number(text: Column) -> Column:
     return finite(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
 
 
-def parse_instant(text: Column) -> Column:
-    """The instant that a time text names. A text without an offset is UTC, never local time."""
+def parse_instant(text: Column, *, source_zone: str = "UTC") -> Column:
+    """The instant that a time text names. Without an offset it is in the source's zone, not the local one."""
     rest = F.substr(text, F.lit(_UP_TO_MINUTE + 1))
     zoned = rest.endswith("Z") | rest.contains("+") | rest.contains("-")
     spelled_out = F.concat(
         F.substring(text, 1, _UP_TO_MINUTE),
         F.when(rest.startswith(":"), "").otherwise(":00"),
         rest,
-        F.when(zoned, "").otherwise("Z"),
+        F.when(zoned, "").otherwise(source_zone),
     )
     return F.when(text.rlike(TIME_PATTERN), spelled_out.try_cast("timestamp"))
 

@@ -74,3 +74,9 @@ def weather_by_lead(
     """The newest weather forecast at every lead, for choosing how old the forecasts in use should be."""
     judged = weather_feed.judge(Store(spark, inputs_dir, store_dir).weather_responses, leads)
     return weather_feed.newest_forecasts(judged).select("series_key", "lead_days", "observed_at", *WEATHER_FEATURES)
+
+
+def weather_lead_drift(spark: SparkSession, inputs_dir: str, store_dir: str | None = None) -> DataFrame:
+    """By how many degrees, on average, the model's weather inputs would change at each older lead."""
+    judged = weather_feed.judge(Store(spark, inputs_dir, store_dir).weather_responses, ALLOWED_WEATHER_LEADS)
+    return weather_feed.lead_drift(weather_feed.newest_forecasts(judged))

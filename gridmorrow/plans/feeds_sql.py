@@ -58,3 +58,11 @@ FROM positions WHERE lead_days = 2 GROUP BY response_id, observed_at, series_key
 
 WEATHER_BY_LEAD = f"""WITH {WEATHER}
 SELECT series_key, lead_days, observed_at, apparent_temperature, dew_point_2m FROM lead_winners"""
+
+WEATHER_LEAD_DRIFT = f"""WITH {WEATHER}
+SELECT series_key, o.lead_days, count(*) AS hours_compared,
+    avg(abs(o.apparent_temperature - w.apparent_temperature)) AS apparent_temperature_drift,
+    avg(abs(o.dew_point_2m - w.dew_point_2m)) AS dew_point_2m_drift
+FROM lead_winners o JOIN weather_winners w USING (series_key, observed_at)
+WHERE o.lead_days > 2 AND o.apparent_temperature + w.apparent_temperature + o.dew_point_2m + w.dew_point_2m IS NOT NULL
+GROUP BY ALL"""

@@ -77,6 +77,11 @@ def load_outages(spark: SparkSession, inputs_dir: str, store_dir: str | None = N
     return hourly.outages(Store(spark, inputs_dir, store_dir).raw_load.read())
 
 
+def actuals_settling_time(spark: SparkSession, inputs_dir: str, store_dir: str | None = None) -> DataFrame:
+    """How long each series' days take to become complete, which tells when reconciling them can succeed."""
+    return completeness.settling_times(Store(spark, inputs_dir, store_dir).raw_load.read())
+
+
 def weather_gaps_by_day(
     spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from gridmorrow.plans.shared_sql import (
     hours_of,
     local,
     local_day,
+    midnight,
 )
 
 EXPORT_LOAD_WINDOW = f"""
@@ -61,3 +62,19 @@ WEATHER_GAPS_BY_DAY = f"""WITH hours AS (
     FROM raw_weather WHERE observed_at <> date_trunc('hour', observed_at) GROUP BY ALL)
 SELECT days.*, coalesce(found, 0) AS off_hour_rows
 FROM days LEFT JOIN off_hour USING (series_key, local_date) WHERE absent_hours > 0 OR invalid_hours > 0"""
+
+DAY_AVAILABILITY = f"""WITH hours AS (
+    SELECT series_key, {local_day("observed_at")} AS local_date, date_trunc('hour', observed_at) AS hour,
+        min(source_fetched_at) FILTER (isfinite(actual_load_mw)) AS known_since
+    FROM raw_load GROUP BY ALL)
+SELECT series_key, local_date, len({hours_of("local_date")})::INT AS expected_hours,
+    count(known_since)::INT AS present_hours, present_hours = expected_hours AS complete,
+    CASE WHEN complete THEN max(known_since) END AS available_at
+FROM hours GROUP BY series_key, local_date"""
+
+ACTUALS_SETTLING_TIME = f"""WITH delays AS (
+    SELECT *, (floor(epoch(available_at)) - epoch({midnight("local_date + 1")})) / 3600 AS delay
+    FROM ({DAY_AVAILABILITY}))
+SELECT series_key, count(*) AS reported_days, count(delay) AS complete_days, median(delay) AS median_delay_hours,
+    quantile_cont(delay, 0.95) AS p95_delay_hours, max(delay) AS max_delay_hours
+FROM delays GROUP BY ALL"""

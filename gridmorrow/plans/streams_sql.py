@@ -1,5 +1,6 @@
 """DuckDB statements for what each stream must have written once it has seen all its input."""
 
+from gridmorrow.plans.readings_sql import DAY_AVAILABILITY
 from gridmorrow.plans.reconciliation_sql import BACKLOG_METRICS
 from gridmorrow.plans.shared_sql import (
     FEATURES,
@@ -24,14 +25,7 @@ SELECT series_key, observed_at, apparent_temperature, dew_point_2m, fetched_at,
 STREAM_HOURLY_LOAD = f"""WITH {HOURLY}
 SELECT series_key, valid_at AS observed_at, readings, valid_readings, actual_load_mw FROM hourly"""
 
-STREAM_DAY_COMPLETENESS = f"""WITH hours AS (
-    SELECT series_key, {local_day("observed_at")} AS local_date, date_trunc('hour', observed_at) AS hour,
-        min(source_fetched_at) FILTER (isfinite(actual_load_mw)) AS known_since
-    FROM raw_load GROUP BY ALL)
-SELECT series_key, local_date, len({hours_of("local_date")})::INT AS expected_hours,
-    count(known_since)::INT AS present_hours, present_hours = expected_hours AS complete,
-    CASE WHEN complete THEN max(known_since) END AS available_at
-FROM hours GROUP BY series_key, local_date"""
+STREAM_DAY_COMPLETENESS = DAY_AVAILABILITY
 
 STREAM_LATEST_RUNS = f"""WITH {NEWEST_RUNS}
 SELECT series_key, forecast_date, run_id, model_version, issued_at, run_count, first_issued_at FROM newest"""

@@ -61,13 +61,13 @@ class Versions:
         self.spark = spark
         self.folder = folder
 
-    def complete(self) -> list[str]:
-        """The paths of the fully written versions, oldest first."""
-        paths = map(self._path, self._numbers())
-        return [path for path in paths if exists(self.spark, f"{path}/{SUCCESS_MARKER}")]
+    def newest_first(self) -> Iterator[str]:
+        """The paths of the fully written versions."""
+        paths = map(self._path, reversed(self._numbers()))
+        return (path for path in paths if exists(self.spark, f"{path}/{SUCCESS_MARKER}"))
 
     def newest(self) -> str | None:
-        return next(reversed(self.complete()), None)
+        return next(self.newest_first(), None)
 
     @contextmanager
     def new(self) -> Iterator[str]:

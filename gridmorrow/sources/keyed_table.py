@@ -92,10 +92,11 @@ class KeyedTable:
 
     def _live_versions(self) -> tuple[list[str], bool]:
         """The versions from the newest snapshot on, and whether there is a snapshot."""
-        versions = self._versions.complete()
-        for index in reversed(range(len(versions))):
-            if files.exists(self.spark, f"{versions[index]}/{_SNAPSHOT_MARKER}"):
-                return versions[index:], True
+        versions = []
+        for path in self._versions.newest_first():
+            versions.insert(0, path)
+            if files.exists(self.spark, f"{path}/{_SNAPSHOT_MARKER}"):
+                return versions, True
         return versions, False
 
     def _write(self, rows: DataFrame, withdraw: Column | None = None) -> str:

@@ -73,6 +73,11 @@ def test_time_texts(spark):
     assert decoded(spark, parse_instant, expected) == expected
 
 
+def test_a_source_may_have_a_zone_of_its_own(spark):
+    expected = dict.fromkeys(["2026-07-01 21:00", "2026-07-01T12:00Z"], datetime(2026, 7, 1, 12, tzinfo=UTC))
+    assert decoded(spark, lambda text: parse_instant(text, source_zone="Asia/Tokyo"), expected) == expected
+
+
 def test_the_two_autumn_hours_show_different_offsets(spark):
     expected = {"2026-10-25T00:30:15.9": "2026-10-25T02:30:15+02:00", "2026-10-25T01:30": "2026-10-25T02:30:00+01:00"}
     assert decoded(spark, lambda text: clock.local_time_text(parse_instant(text)), expected) == expected
