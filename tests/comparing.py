@@ -27,6 +27,14 @@ def assert_matches_sql(result: DataFrame, statement: str, inputs_dir: str | Path
         assert_same_table(result.toArrow(), connection.sql(statement).to_arrow_table())
 
 
+def assert_includes_sql(result: DataFrame, statement: str, inputs_dir: str | Path) -> pd.DataFrame:
+    """Compare only the columns that the statement has, and return the whole result for further checks."""
+    with duckdb_over(inputs_dir) as connection:
+        actual, expected = result.toArrow(), connection.sql(statement).to_arrow_table()
+    assert_same_table(actual.select(expected.column_names), expected)
+    return actual.to_pandas()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
