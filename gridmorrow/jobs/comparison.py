@@ -40,7 +40,5 @@ def compare_saved_model(store: Store, labeled: DataFrame, period: Period, model_
         .when(F.col("model").isNull(), "no_model")
         .otherwise("no_common_hours")
     )
-    left_out = series.join(scores, "series_key", "left_anti").join(
-        model.table.select("series_key", "model"), "series_key", "left"
-    )
+    left_out = series.join(scores, "series_key", "left_anti").join(model.table, "series_key", "left")
     return store.admit("series_not_compared", Screened(scores, left_out.select("series_key", reason.alias("reason"))))

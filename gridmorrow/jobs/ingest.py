@@ -77,9 +77,8 @@ def backfill(store: Store, archive: Archive) -> DataFrame:
     )
     load = _daily_changes(load_before, load_merged, store.raw_load.read(period), "actual_load_mw")
     weather = _daily_changes(weather_before, weather_merged, store.raw_weather.read(period), "apparent_temperature")
-    return _summed("load", archive.load_days(series), load).union(
-        _summed("weather", archive.feature_days(series), weather)
-    )
+    load_days, weather_days = archive.load_days(series), archive.feature_days(series)
+    return _summed("load", load_days, load).union(_summed("weather", weather_days, weather))
 
 
 def _daily_changes(before: DataFrame, merged: DataFrame, after: DataFrame, value: str) -> DataFrame:

@@ -18,14 +18,15 @@ import pyarrow as pa
 from gridmorrow.models.boosting import Tree, best_constant, boost, stop_early, watched_loss
 from gridmorrow.settings import CATEGORICAL_FEATURES, LABEL, LAG_1D, LOAD_FEATURES, QUANTILES
 
+INSTANT = pa.timestamp("us", "UTC")
 # The last three columns hold the fields of all trees, round after round.
 MODEL_COLUMNS = pa.schema(
     {
         "series_key": pa.string(),
         "model": pa.string(),
         "fit_rows": pa.int64(),
-        "first_at": pa.timestamp("us", "UTC"),
-        "last_at": pa.timestamp("us", "UTC"),
+        "first_at": INSTANT,
+        "last_at": INSTANT,
         "rounds": pa.int32(),
         "constant": pa.float64(),
         "category_scores": pa.string(),
@@ -83,6 +84,8 @@ def select_series_rounds(frame: pd.DataFrame, features: Sequence[str]) -> pd.Dat
 def predict_series(rows: pa.Table, fitted: pa.Table, features: Sequence[str], models: Sequence[str]) -> pa.Table:
     """The rows with a ``<model>_forecast_mw`` column per model; no rows for a series without models."""
     names = [f"{model}_forecast_mw" for model in models]
+    # Spark labels the instants that it sends with the session's zone, but takes back only UTC.
+    rows = rows.set_column(rows.column_names.index("valid_at"), "valid_at", rows["valid_at"].cast(INSTANT))
     if not (rows.num_rows and fitted.num_rows):
         return pa.schema([*rows.schema, *(pa.field(name, pa.float64()) for name in names)]).empty_table()
     frame, saved = rows.select(features).to_pandas(), {row.model: row for row in fitted.to_pandas().itertuples()}

@@ -174,8 +174,11 @@ def judge_prediction_frames(frames: DataFrame, holidays: DataFrame) -> DataFrame
         .otherwise("ok")
     )
     return _frame_facts(frames.where(F.col("frame_name") == PREDICTION_FRAME), holidays).select(
-        "dataset_id", "row_count", day.alias("forecast_date"), clock.day_length(day)
-        .alias("expected_hours"), verdict.alias("verdict")
+        "dataset_id",
+        "row_count",
+        day.alias("forecast_date"),
+        clock.day_length(day).alias("expected_hours"),
+        verdict.alias("verdict"),
     )
 
 

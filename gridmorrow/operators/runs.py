@@ -83,9 +83,10 @@ def audit(runs: DataFrame, values: DataFrame) -> DataFrame:
     starts_right = F.col("horizon_start") == clock.local_midnight("forecast_date")
     ends_right = F.col("horizon_end") == clock.next_local_midnight("forecast_date")
     headers = runs.select(
-        "run_id", *DATE_KEYS, clock.day_length("forecast_date")
-        .alias("expected_hours"), (starts_right & ends_right)
-        .alias("horizon_ok")
+        "run_id",
+        *DATE_KEYS,
+        clock.day_length("forecast_date").alias("expected_hours"),
+        (starts_right & ends_right).alias("horizon_ok"),
     )
     own_hours = F.sum(F.when(F.col("hour_of") == F.col("forecast_date"), F.col("rows")).otherwise(0))
     return (

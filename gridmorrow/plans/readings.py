@@ -31,9 +31,10 @@ def export_load_window(
     """The stored readings of a window at source resolution, numbered and with their local times."""
     readings = Store(spark, inputs_dir, store_dir).raw_load.read(Period(start, end))
     return number_in_time_order(readings, "observed_at", "reading_no").select(
-        *READING_KEYS, "reading_no", clock.local_time_text("observed_at")
-        .alias("local_time"), finite(LABEL)
-        .alias(LABEL)
+        *READING_KEYS,
+        "reading_no",
+        clock.local_time_text("observed_at").alias("local_time"),
+        finite(LABEL).alias(LABEL),
     )
 
 

@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 READING_DEFAULTS = {
     # Readings compress to a few bytes each, so Spark's least split of 4 MB holds millions of rows and
@@ -46,11 +48,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
-def default_to(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Apply those of the settings that the session has not chosen itself."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def default_to(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those of the settings that the session has not chosen itself, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Like :func:`default_to`, but only until the end of the block."""
+    applied = default_to(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def on_cluster(spark: SparkSession) -> bool:
@@ -90,10 +104,13 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     Adaptive execution sizes tasks by bytes, so it would hand a few tasks all the rows that are
     about to be multiplied or fitted. A fixed partition count keeps it from merging them.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession, tasks_per_core), *keys)
+
+
+def task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
+    """Partitions for a step that is not resized at run time. Spark's default does not suit one machine."""
+    configured = spark.conf.get(PARTITIONS_SETTING) if on_cluster(spark) else spark.conf.get(PARTITIONS_SETTING, None)
+    return max(int(configured or 0), tasks_per_core * spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

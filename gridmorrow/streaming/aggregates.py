@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from gridmorrow.operators import completeness, hourly, runs
 from gridmorrow.operators.days import DAY_KEYS
-from gridmorrow.session import STATE_ON_DISK, default_to, on_cluster
 from gridmorrow.sources.store import READING_KEYS, Store
 from gridmorrow.streaming.runner import run
 
@@ -28,8 +27,6 @@ def track_latest_runs(store: Store, issued: DataFrame, every: str | None = None)
 
 def _keep_current(store: Store, name: str, aggregate: DataFrame, keys: Sequence[str], every: str | None) -> DataFrame:
     """Upsert the groups that each batch changes. Their running totals are Spark's streaming state."""
-    if on_cluster(store.spark):
-        default_to(store.spark, STATE_ON_DISK)
     table = store.table(name, ", ".join(f"{column} {kind}" for column, kind in aggregate.dtypes), keys)
     run(store, name, aggregate, lambda changed, _: table.upsert(changed), every)
     return table.read()

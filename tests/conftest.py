@@ -24,6 +24,15 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def elsewhere(spark) -> SparkSession:
+    """A session in a zone with other clock changes and a half-hour offset, and without ANSI mode."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def tiny_inputs() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -25,8 +25,5 @@ def test_query_matches_its_statement(spark, small_inputs, name):
 
 
 @pytest.mark.parametrize("name", ["decode_load_feed", "export_load_window", "labeled_features", "weather_request_plan"])
-def test_session_zone_and_ansi_mode_do_not_matter(spark, tiny_inputs, name):
-    elsewhere = spark.newSession()
-    elsewhere.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    elsewhere.conf.set("spark.sql.ansi.enabled", "false")
+def test_session_zone_and_ansi_mode_do_not_matter(elsewhere, tiny_inputs, name):
     assert_matches_sql(QUERIES[name](elsewhere, tiny_inputs), STATEMENTS[name], tiny_inputs)

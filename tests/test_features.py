@@ -78,9 +78,8 @@ def test_the_skipped_hour_needs_both_its_neighbours(labeled, after, slot):
 def test_an_ordinary_gap_stays_and_spoils_exactly_24_means(labeled):
     rows = labeled(readings(date(2026, 1, 1), date(2026, 1, 11), by_clock({"2026-01-08 05:00": None})))
     assert [at for at, row in rows.items() if row[LAG_1D] is None] == [to_instant("2026-01-09 05:00")]
-    assert [
-        at for at, row in rows.items() if row[MEAN_24] is None
-    ] == instants(date(2026, 1, 9), date(2026, 1, 10))[5:29]
+    found = [at for at, row in rows.items() if row[MEAN_24] is None]
+    assert found == instants(date(2026, 1, 9), date(2026, 1, 10))[5:29]
 
 
 def test_a_partial_first_day_is_no_history_and_a_partial_last_day_comes_whole(labeled):
@@ -132,9 +131,8 @@ def test_materializing_again_changes_nothing_and_keeps_other_versions(spark, inp
         load_series=[area("A", date(2026, 9, 13))], raw_load=readings(first, last), raw_weather=weather(first, last)
     )
     summary = queries.materialize_features(spark, folder, store_dir)
-    assert lookup(
-        summary, "series_key", "hourly_load_rows", "hourly_weather_rows", "complete_rows"
-    ) == {"A": (240, 72, 72)}
+    found = lookup(summary, "series_key", "hourly_load_rows", "hourly_weather_rows", "complete_rows")
+    assert found == {"A": (240, 72, 72)}
 
     store = Store(spark, folder, store_dir)
     store.features.upsert(store.features.read().replace("calendar_load_v1", "older"))

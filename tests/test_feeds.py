@@ -31,9 +31,8 @@ def test_identical_lines_collapse_and_conflicting_ones_are_all_rejected(spark, i
     assert lookup(cleaned, "fetch_id", "copies", "actual_load_mw") == {1: (2, 5.0), 2: (1, None)}
     reasons = column_of(Store(spark, folder, store_dir).last_report("unusable_load_lines"), "reason", "reason")
     assert reasons == ["conflicting_duplicate"] * 4 + ["missing_time", "unreadable_time"]
-    assert lookup(
-        feeds.conflicting_readings(spark, folder), "observed_at", "distinct_texts", "distinct_numbers"
-    ) == {HOURS[1]: (2, 1), HOURS[2]: (2, 1)}
+    found = lookup(feeds.conflicting_readings(spark, folder), "observed_at", "distinct_texts", "distinct_numbers")
+    assert found == {HOURS[1]: (2, 1), HOURS[2]: (2, 1)}
     with pytest.raises(DataQualityError, match="conflicting_duplicate"):
         feeds.clean_load_readings(spark, folder, strict=True)
 
@@ -97,9 +96,8 @@ def test_weather_positions_are_compared_after_decoding(spark, inputs, store_dir)
         (2, True, None, None),
         (1, False, None, 5.0),
     ]
-    assert column_of(
-        Store(spark, folder, store_dir).last_report("unusable_weather"), "reason"
-    ) == ["unreadable_time", "bad_json"]
+    found = column_of(Store(spark, folder, store_dir).last_report("unusable_weather"), "reason")
+    assert found == ["unreadable_time", "bad_json"]
     with pytest.raises(DataQualityError, match="Conflicting"):
         feeds.clean_weather_responses(spark, folder, strict=True)
 

@@ -39,9 +39,8 @@ def test_steps_are_counted_across_blocks_of_row_numbers(frame):
     edge = frames.BLOCK_ROWS
     times = {-1: AT[3], 0: AT[1], edge - 1: AT[2], edge: AT[9], edge + 1: None, 5 * edge: AT[0], 2**31 - 1: AT[4]}
     rows = [feature_frame(1, "train", [time], row_no=number)[0] for number, time in times.items()]
-    assert lookup(
-        frames.time_key_report(frame("feature_frames", rows)), "dataset_id", "backward_steps", "long_steps"
-    ) == {1: (1, 2)}
+    found = lookup(frames.time_key_report(frame("feature_frames", rows)), "dataset_id", "backward_steps", "long_steps")
+    assert found == {1: (1, 2)}
 
 
 def test_bad_values_are_named_and_become_null_on_reading(spark, inputs):
@@ -97,9 +96,8 @@ def test_only_whole_unlabeled_days_are_admitted_to_prediction(spark, inputs, sto
         for row in feature_frame(number, "predict", times, **changes)
     ]
     folder = inputs(feature_frames=rows)
-    assert lookup(
-        queries.prediction_frame_gate(spark, folder, store_dir), "dataset_id", "verdict"
-    ) == dict(enumerate(cases))
+    found = lookup(queries.prediction_frame_gate(spark, folder, store_dir), "dataset_id", "verdict")
+    assert found == dict(enumerate(cases))
     admitted = Store(spark, folder, store_dir).last_report("admitted_prediction_features")
     assert admitted.columns == [*frames.ROW_KEYS, *FEATURES] and admitted.count() == 25
 

@@ -50,9 +50,8 @@ def test_a_rejected_weather_response_erases_nothing(spark, inputs, store_dir):
         response(payload(AT[:3], unit="°F"), minutes_later=9),
     ]
     folder = inputs(weather_responses=sent, raw_weather=weather(AUTUMN)[:3])
-    assert column_of(
-        ingestion.ingest_weather_window(spark, folder, store_dir), "apparent_temperature"
-    ) == [None, 2.0, 10.0]
+    found = column_of(ingestion.ingest_weather_window(spark, folder, store_dir), "apparent_temperature")
+    assert found == [None, 2.0, 10.0]
     assert column_of(Store(spark, folder, store_dir).rejected_weather_responses.read(), "reason") == ["bad_unit"]
 
 
@@ -109,6 +108,5 @@ def test_catching_up_a_day_can_also_empty_one_of_its_hours(spark, inputs):
         load_series=[area()], raw_load=readings(AUTUMN)[1:], load_feed=[line(AT[0], "1"), line(AT[3], None)]
     )
     gate = ingestion.ensure_actual_day(spark, folder)
-    assert lookup(
-        gate, "status", "hours_before", "hours_after", "fetched_rows", "mean_load_mw"
-    ) == {"blocked": (24, 24, 2, None)}
+    found = lookup(gate, "status", "hours_before", "hours_after", "fetched_rows", "mean_load_mw")
+    assert found == {"blocked": (24, 24, 2, None)}

@@ -44,16 +44,14 @@ def test_one_pass_until_blocked_equals_repeating_the_oldest_run(spark, backlog,
 
     progress = ("open_before", "reconciled_days", "final_status", "blocked_date", "mean_daily_mae_mw")
     for expected in ((4, 2, "incomplete", DAYS[3], 10.0), (2, 0, "incomplete", DAYS[3], None)):
-        assert lookup(
-            reconciliation.reconcile_until_blocked(spark, backlog, at_once), "series_key", *progress
-        ) == {"A": expected}
+        found = lookup(reconciliation.reconcile_until_blocked(spark, backlog, at_once), "series_key", *progress)
+        assert found == {"A": expected}
     assert state(Store(spark, backlog, at_once)) == state(Store(spark, backlog, stepwise))
 
 
 def test_the_model_version_is_applied_before_picking(spark, backlog):
-    assert column_of(
-        reconciliation.reconcile_oldest_run(spark, backlog, model_version="m0"), "run_id"
-    ) == ["older-model"]
+    found = column_of(reconciliation.reconcile_oldest_run(spark, backlog, model_version="m0"), "run_id")
+    assert found == ["older-model"]
 
 
 def test_a_given_date_is_rescored_without_adding_rows(spark, backlog, store_dir):
@@ -71,9 +69,8 @@ def test_the_backlog_skips_failed_days_and_the_dashboard_sees_the_rest(spark, ba
     assert column_of(reconciliation.reconcile_backlog(spark, backlog, store_dir), "run_id") == ["r2"]
     left_open = Store(spark, backlog, store_dir).last_report("runs_left_open")
     assert lookup(left_open, "run_id", "reason") == dict.fromkeys(("r1", "r3", "r4"), "incomplete")
-    assert lookup(
-        reconciliation.unreconciled_runs(spark, backlog, store_dir), "queue_position", "run_id"
-    ) == {1: "r1", 2: "r3", 3: "r4"}
+    found = lookup(reconciliation.unreconciled_runs(spark, backlog, store_dir), "queue_position", "run_id")
+    assert found == {1: "r1", 2: "r3", 3: "r4"}
     assert column_of(dashboard.dashboard_daily_metrics(spark, backlog, store_dir), "valid_date") == [DAYS[0], DAYS[2]]
 
 
@@ -89,9 +86,8 @@ def test_a_day_that_fails_gets_no_metrics(spark, inputs, store_dir):
     )
     outcome = reconciliation.reconcile_given_date(spark, folder, store_dir, day)
     assert lookup(outcome, "series_key", "status") == {name: name for name in (*names, "no_run")}
-    assert lookup(
-        Store(spark, folder, store_dir).daily_metrics.read(), "run_id", "evaluated_rows"
-    ) == {"reconciled": 23}
+    found = lookup(Store(spark, folder, store_dir).daily_metrics.read(), "run_id", "evaluated_rows")
+    assert found == {"reconciled": 23}
 
 
 def test_a_rerun_inherits_only_the_hours_that_it_lacks(spark, inputs, store_dir):

@@ -80,6 +80,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     assert Store(spark, tmp_path).folder.startswith(named)
 
 
+def test_defaults_never_override_the_session_and_are_taken_back(spark):
+    chosen, unset = session.PARTITIONS_SETTING, "spark.sql.files.maxRecordsPerFile"
+    with session.defaulting_to(spark, {chosen: "99", unset: "99"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("4", "99")
+    assert spark.conf.get(unset, None) is None
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
