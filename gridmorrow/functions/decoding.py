@@ -46,6 +46,9 @@ def parse_json(text: Column, schema: str) -> Column:
 
     Names are case-sensitive, and a part of the wrong type is null without spoiling the others.
     The parser stops after the first value, so a marker is appended to detect trailing text.
+
+    Spark decodes a variant's texts with the JVM's default charset, which on many clusters is ASCII.
+    Names and texts that may hold other characters must be read with ``from_json`` instead.
     """
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_OF_DOCUMENT}"]')))
     complete = F.try_variant_get(marked, "$[1]", "string") == _END_OF_DOCUMENT

@@ -9,6 +9,7 @@ from gridmorrow.operators.ranking import greatest_per_key
 from gridmorrow.settings import LABEL, MODELS, QUANTILES
 
 VERSION_KEYS = ["model_version", "series_key"]
+ANY_OBJECT = "map<string, variant>"
 # The splits whose point MAPE stands for a version's accuracy, best evidence first.
 ACCURACY_SPLITS = ("test", "production_calibration")
 
@@ -39,10 +40,17 @@ def saved_rounds(versions: DataFrame) -> DataFrame:
 
 def flat_metrics(versions: DataFrame) -> DataFrame:
     """The numbers directly inside each split's metrics, as ``<split>_<entry>`` scalars."""
-    splits = parse_json(F.col("training_metrics"), "map<string, map<string, variant>>")
+    text = F.col("training_metrics")
+    document = F.when(parse_json(text, ANY_OBJECT).isNotNull(), text)
+    # The variants tell an object from a text that looks like one; the texts keep the names intact.
+    objects = F.map_filter(F.from_json(document, ANY_OBJECT), lambda _, value: value.try_cast(ANY_OBJECT).isNotNull())
+    splits = with_decoded(
+        versions, split_names=F.map_keys(objects), split_texts=F.from_json(text, "map<string, string>")
+    )
+    entries = F.from_json(F.col("split_texts")[F.col("split_name")], ANY_OBJECT)
     return (
-        versions.select(*VERSION_KEYS, F.explode(splits).alias("split_name", "entries"))
-        .select("*", F.explode("entries").alias("entry_name", "entry"))
+        splits.withColumn("split_name", F.explode("split_names"))
+        .select("*", F.explode(entries).alias("entry_name", "entry"))
         .select(
             "model_version",
             "split_name",

@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which intermediate results outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -76,15 +78,19 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if on_cluster(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="gridmorrow-")
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and on_cluster(spark):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(named or _temporary_folder())
+    return (named or context.getCheckpointDir()).rstrip("/")
+
+
+def _temporary_folder() -> str:
+    """A new local folder that goes away with this process."""
+    made_here = tempfile.mkdtemp(prefix="gridmorrow-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

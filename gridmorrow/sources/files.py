@@ -27,6 +27,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same in every working directory."""
     file_system, location = _locate(spark, path)

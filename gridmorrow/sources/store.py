@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmorrow.guards import Screened, fail_on_any
 from gridmorrow.session import scratch_folder, spread
 from gridmorrow.sources import schemas
-from gridmorrow.sources.files import Versions
+from gridmorrow.sources.files import Versions, file_count
 from gridmorrow.sources.holidays import dutch_holidays
 from gridmorrow.sources.inputs import Inputs
 from gridmorrow.sources.keyed_table import KeyedTable
@@ -155,8 +155,8 @@ class Store:
 
     def _landed(self, table: str) -> DataFrame:
         """Decoding costs more than a shuffle, so responses that landed in few files are dealt out first."""
-        rows = self.inputs.read(table)
-        return spread(rows) if len(rows.inputFiles()) < self.spark.sparkContext.defaultParallelism else rows
+        rows, (path, _) = self.inputs.read(table), self.inputs.locate(table)
+        return spread(rows) if file_count(self.spark, path) < self.spark.sparkContext.defaultParallelism else rows
 
     def _editions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/reports/{name}")

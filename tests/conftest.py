@@ -5,18 +5,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmorrow.session import CHECKPOINT_SETTING, STATE_ON_DISK, build_session
+from gridmorrow.session import STATE_ON_DISK, build_session
 from tests.samples import as_arrow, land
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark() -> SparkSession:
     settings = {
-        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # The charset of a JVM that starts without a locale, as it does on many clusters.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings | STATE_ON_DISK)

@@ -122,9 +122,9 @@ def test_one_bad_round_count_does_not_spoil_the_others(frame):
 
 def test_only_numbers_directly_inside_a_split_are_flattened(frame):
     entries = '{"a.b": 1, "A.B": -2.5e1, "text": "3", "flag": true, "deep": {"x": 4}}'
-    text = '{"n": 5, "list": [{"x": 6}], "Test": ' + entries + "}"
+    text = '{"n": 5, "list": [{"x": 6}], "note": "{\\"x\\": 7}", "été": {"é": 8}, "Test": ' + entries + "}"
     flat = registry.flat_metrics(frame("model_versions", [version("m", training_metrics=text), version("none")]))
-    assert lookup(flat, "metric_name", "metric_value") == {"Test_a.b": 1.0, "Test_A.B": -25.0}
+    assert lookup(flat, "metric_name", "metric_value") == {"Test_a.b": 1.0, "Test_A.B": -25.0, "été_é": 8.0}
 
 
 def test_no_older_version_stands_in_for_an_unservable_one(frame):

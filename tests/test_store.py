@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,11 +73,13 @@ def test_a_finished_stage_is_not_run_again(spark, tmp_path, store_dir):
     assert Store(spark, tmp_path, store_dir).once("stage", lambda: pytest.fail("ran twice")).count() == 2
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    named = spark.conf.get(session.CHECKPOINT_SETTING)
-    before = set(Path(named).glob("*/rdd-*"))
+def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
+    named = session.shared_folder(spark)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert checkpoints.is_relative_to(urlparse(named).path)
+    before = set(checkpoints.glob("rdd-*"))
     kept = session.checkpointed(spark.range(3))
-    assert set(Path(named).glob("*/rdd-*")) - before and kept.count() == 3
+    assert set(checkpoints.glob("rdd-*")) - before and kept.count() == 3
     assert Store(spark, tmp_path).folder.startswith(named)
 
 
@@ -87,7 +90,9 @@ def test_defaults_never_override_the_session_and_are_taken_back(spark):
     assert spark.conf.get(unset, None) is None
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_the_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    named = SimpleNamespace(sparkContext=context, conf={session.CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert session.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
