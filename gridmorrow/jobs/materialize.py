@@ -1,7 +1,6 @@
 """Writing the derived tables: hourly load, hourly weather and versioned features."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ SAME_WITHIN_MW = 0.000001
 
 def derive_features(store: Store, *periods: Period, with_weather: bool = True) -> Screened:
     """Labeled features straight from the raw stores, and the series too short to have any."""
-    weather = store.raw_weather.read() if with_weather else None
+    weather = store.raw_weather.read(*periods) if with_weather else None
     return features.labeled_features(store.raw_load.read(), store.holidays, weather, periods)
 
 
@@ -63,10 +62,8 @@ def materialize(store: Store, archive: Archive, since: Bound | None = None) -> D
     """
     period = Period(since, archive.end)
     period.require_whole_hours()
-    # One day more than the lookback, because a local week can be an hour longer than 168 hours.
-    with_history = Period(period.start and period.start - timedelta(days=LOOKBACK_DAYS + 1), archive.end)
     series, weather = store.series, store.raw_weather.read(period)
-    daily_load = checkpointed(hourly.load_by_day(store.raw_load.read(with_history), with_counts=True))
+    daily_load = checkpointed(hourly.load_by_day(store.raw_load.read(period.with_history()), with_counts=True))
     hours = hourly.load_of_days(archive.load_days(series).where(day_meets(period)), daily_load)
     labeled = features.day_features(
         archive.feature_days(series).where(day_meets(period)), daily_load, store.holidays, weather

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
-from gridmorrow.periods import Period
+from gridmorrow.periods import ALL_TIME, Period
 from gridmorrow.session import spread
 
 DAY_KEYS = ["series_key", "local_date"]
@@ -99,7 +99,7 @@ class DaySelection:
         weight = F.sum(F.octet_length("series_key") + BYTES_PER_DAY)
         first, last, size = self.days.agg(F.min("local_date"), F.max("local_date"), weight).first()
         self.is_empty = size is None
-        self.period = Period() if self.is_empty else Period.of_days(first, last)
+        self.period = ALL_TIME if self.is_empty else Period.of_days(first, last)
         self._fits_broadcast = (size or 0) <= BROADCAST_BYTES
 
     def narrow(self, readings: DataFrame, time_column: str = "observed_at") -> DataFrame:

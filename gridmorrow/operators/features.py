@@ -18,7 +18,7 @@ from gridmorrow.functions.decoding import finite
 from gridmorrow.guards import Screened, require_columns
 from gridmorrow.operators import hourly
 from gridmorrow.operators.days import DAY_KEYS, day_meets, each_day, each_hour, pack_days
-from gridmorrow.periods import Period
+from gridmorrow.periods import Period, in_any
 from gridmorrow.settings import FEATURE_KEYS, LABEL, LOOKBACK_DAYS, WEATHER_FEATURES
 
 SLOTS_PER_DAY = 24
@@ -166,15 +166,18 @@ def labeled_features(
 ) -> Screened:
     """Features and label for every eligible day of every series, and the series with none.
 
-    Given ``periods``, only their days are built, and only for series whose readings reach all of them.
+    Given ``periods``, only their hours are built, and only for series whose readings reach all of them.
     """
     spans = hourly.hour_spans(readings)
     for period in periods:
         spans = spans.where(period.meets("first_hour", "last_hour"))
     days, too_short = labeled_days(spans)
-    if periods:
-        days = days.where(reduce(or_, map(day_meets, periods)))
-    return Screened(day_features(days, hourly.load_by_day(readings), holidays, weather), too_short)
+    if not periods:
+        return Screened(day_features(days, hourly.load_by_day(readings), holidays, weather), too_short)
+    days = days.where(reduce(or_, map(day_meets, periods)))
+    readings = readings.where(in_any([period.with_history() for period in periods], "observed_at"))
+    rows = day_features(days, hourly.load_by_day(readings), holidays, weather)
+    return Screened(rows.where(in_any(periods, "valid_at")), too_short)
 
 
 def has_no_null(rows: DataFrame, ignoring: tuple[str, ...] = ()) -> Column:

@@ -64,13 +64,15 @@ def flat_metrics(versions: DataFrame) -> DataFrame:
 
 
 def accuracy_drift(versions: DataFrame, scored: DataFrame) -> DataFrame:
-    """Each version's MAPE on the hours after its training, against the MAPE it was registered with."""
+    """Each version's MAPE on the hours after its training, against the MAPE it was registered with.
+
+    The ``scored`` hours carry their version's ``trained_at``, which is cheaper to join to their runs.
+    """
     splits = ", ".join(f"{split}: struct<point: struct<mape_percent: variant>>" for split in ACCURACY_SPLITS)
     parsed = with_decoded(versions, saved=parse_json(F.col("training_metrics"), f"struct<{splits}>"))
     registered = F.coalesce(*(json_number(F.col(f"saved.{split}.point.mape_percent")) for split in ACCURACY_SPLITS))
     live = (
-        scored.join(versions.select("model_version", "trained_at"), "model_version")
-        .where(f"valid_at >= trained_at AND {LABEL} != 0")
+        scored.where(f"valid_at >= trained_at AND {LABEL} != 0")
         .groupBy("model_version")
         .agg(F.count("*").alias("live_rows"), accuracy.mape_of_nonzero("point_forecast_mw").alias("live_mape_percent"))
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -53,6 +56,10 @@ class Period:
         """The local days whose load the features of ``day`` are made from."""
         return cls(day - timedelta(days=LOOKBACK_DAYS), day)
 
+    def with_history(self) -> Period:
+        """The period with enough days before it for the features of its first day."""
+        return Period(self.start and self.start - timedelta(days=LOOKBACK_DAYS + 2), self.end)
+
     def contains(self, column: str) -> Column:
         """A filter on the bare column, which Parquet scans can push down."""
         return self.meets(column, column)
@@ -77,3 +84,7 @@ class Period:
 
 
 ALL_TIME = Period()
+
+
+def in_any(periods: Sequence[Period], column: str) -> Column:
+    return reduce(or_, (period.contains(column) for period in periods))

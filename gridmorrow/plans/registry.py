@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmorrow.operators import registry
-from gridmorrow.plans.accuracy import scored_by_model
+from gridmorrow.operators import registry, runs
+from gridmorrow.plans.accuracy import scored
 from gridmorrow.sources.store import Store
 
 
@@ -25,4 +25,7 @@ def registry_metrics_flat(spark: SparkSession, inputs_dir: str, store_dir: str |
 def registered_vs_live_accuracy(spark: SparkSession, inputs_dir: str, store_dir: str | None = None) -> DataFrame:
     """How each registered model has done since its training, against what it was registered with."""
     store = Store(spark, inputs_dir, store_dir)
-    return registry.accuracy_drift(store.model_versions.read(), scored_by_model(store))
+    versions = store.model_versions.read()
+    newest = runs.newest_per_model_and_date(store.forecast_runs.read())
+    dated = newest.join(versions.select("model_version", "trained_at"), "model_version")
+    return registry.accuracy_drift(versions, scored(store, dated))

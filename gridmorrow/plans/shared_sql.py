@@ -39,8 +39,8 @@ def number_in(text: str) -> str:
 
 def instant_in(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?(Z|[+-]\d\d:[0-5]\d)?"
-    offset = rf"coalesce(try_cast(regexp_extract({text}, '\+?(-?\d\d:\d\d)$', 1) AS INTERVAL), INTERVAL 0 HOUR)"
-    offset = rf"CASE WHEN regexp_matches({text}, '[+-]\d\d:\d\d$') THEN {offset} ELSE INTERVAL 0 HOUR END"
+    given = rf"try_cast(regexp_extract({text}, '-?\d\d:\d\d$') AS INTERVAL)"
+    offset = rf"CASE WHEN regexp_matches({text}, '[+-]\d\d:\d\d$') THEN {given} ELSE INTERVAL 0 HOUR END"
     clock = rf"try_cast(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)"
     return f"""CASE WHEN regexp_full_match({text}, '{pattern}') AND abs(epoch({offset})) <= 18 * 3600
         THEN timezone('UTC', {clock} - {offset}) END"""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from gridmorrow.functions.clock import utc_date
 from gridmorrow.guards import require_columns
 from gridmorrow.operators.ranking import greatest_per_key, overlay
-from gridmorrow.periods import ALL_TIME, Period
+from gridmorrow.periods import ALL_TIME, Period, in_any
 from gridmorrow.sources import files
 
 _SNAPSHOT_MARKER = "_SNAPSHOT"
@@ -116,8 +116,7 @@ class KeyedTable:
         return self._during(rows, periods).drop("utc_month")
 
     def _during(self, rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
-        conditions = [period.contains(self.time_column) for period in periods]
-        return rows.where(reduce(or_, conditions)) if conditions else rows
+        return rows.where(in_any(periods, self.time_column)) if periods else rows
 
     def _kept(self, changes: DataFrame) -> DataFrame:
         return changes.where("NOT withdrawn").selectExpr(*self.columns)

@@ -1,8 +1,9 @@
 """Declared schemas of the input tables and of the tables that the jobs write."""
 
-_FEATURES_AND_LABEL = """
+_LOAD_FEATURES = """
     load_lag_1d_same_clock_hour double, load_lag_7d_same_clock_hour double,
-    load_mean_24_clock_hours_ending_1d_ago double,
+    load_mean_24_clock_hours_ending_1d_ago double"""
+_FEATURES_AND_LABEL = f"""{_LOAD_FEATURES},
     hour int, day_of_week int, month int, weekend int, is_holiday int, holiday_name string,
     apparent_temperature double, dew_point_2m double, actual_load_mw double"""
 
@@ -63,3 +64,5 @@ DAILY_METRICS = """
     point_mae_mw double, point_mape_percent double,
     q10_pinball_loss double, q50_pinball_loss double, q90_pinball_loss double,
     interval_coverage double, computed_at timestamp"""
+READY_LOAD_FEATURES = f"series_key string, valid_at timestamp, {_LOAD_FEATURES}"
+FORECAST_READINESS = "series_key string, forecast_date date, run_id string, model_version string, reason string"

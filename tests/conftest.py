@@ -10,14 +10,16 @@ from tests.samples import as_arrow, land
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The charset of a JVM that starts without a locale, as it does on many clusters.
+JVM_OPTIONS = "-Dfile.encoding=US-ASCII"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
-        # The charset of a JVM that starts without a locale, as it does on many clusters.
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings | STATE_ON_DISK)
