@@ -45,7 +45,7 @@ def boost(matrix: np.ndarray, residual: np.ndarray, level: float | None) -> Iter
     """One tree per round, without end, each fitted to what the earlier ones left of ``residual``.
 
     A tree takes over all but the oldest question of the one before and chooses the last anew. That
-    needs one histogram a round, and on held-out load it does as well as choosing all of them.
+    needs one histogram a round, and on held-out load it does about as well as choosing all of them.
     """
     cuts = np.stack([_cut_points(values) for values in matrix])
     bins = np.stack([np.searchsorted(points, values) for points, values in zip(cuts, matrix)])

@@ -96,3 +96,13 @@ def test_a_cluster_must_name_the_shared_folder():
     assert session.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_single_machine_gets_one_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: "".join(chosen), setCheckpointDir=chosen.append
+    )
+    unnamed = SimpleNamespace(sparkContext=context, conf={})
+    assert [session.shared_folder(unnamed)] == [session.shared_folder(unnamed)] == chosen
+    assert Path(chosen[0]).is_dir()
