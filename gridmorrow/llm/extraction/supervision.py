@@ -66,7 +66,7 @@ class Layout:
 
     def __init__(self, random: Random):
         self._random = random
-        self._style = random.choices(["elements", "names", "bare"], [4, 5, 1])[0]
+        self._style = random.choices(["elements", "names", "bare"], [4, 5, 2])[0]
         self._content: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -76,7 +76,8 @@ class Layout:
         middle = self._article() if self._chance(0.94) else ""
         below = self._some(comments=0.5, advert=0.3, form=0.3, sidebar=0.4) if is_dressed else ""
         middle = self._declared("article", middle + below) if middle and self._chance(0.3) else middle + below
-        body = above + middle + (self._some(footer=0.85, notice=0.2) if is_dressed else "")
+        body = f"<table><tr><td>{above}<td>{middle}</table>" if self._chance(0.1) else above + middle
+        body += self._some(footer=0.85, notice=0.2) if is_dressed else ""
         if self._chance(0.3):
             body = f'<div class="{self._random.choice(WRAPPER_NAMES)}">{body}</div>'
         return f"<html><body>{body}</body></html>", " ".join(self._content)

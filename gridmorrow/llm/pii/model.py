@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmorrow.guards import require_positive
-from gridmorrow.llm.expressions import let, or_empty
+from gridmorrow.llm.expressions import or_empty
 from gridmorrow.llm.pii.candidates import KINDS, propose
 from gridmorrow.session import checkpointed
 
+PLACE = ("kind", "start", "end")
 # One text in so many is kept from the trees, to calibrate the thresholds on.
 CALIBRATION_FOLDS = 4
 THRESHOLD_STEPS = 100
@@ -36,9 +37,11 @@ class PiiModel:
     trees: tuple[Split | float, ...]
     thresholds: dict[str, float]
 
-    def score(self, features: Column) -> Column:
-        odds = let(features, lambda values: sum((_compiled(tree, values) for tree in self.trees), F.lit(0.0)))
-        return 1 / (1 + F.exp(-odds))
+    def scored(self, candidates: str) -> Column:
+        """The named array of candidates, each with a ``score`` in place of its ``features``."""
+        odds = " + ".join(["0D", *(_compiled(tree, "span.features") for tree in self.trees)])
+        fields = f"span.kind, span.start, span.`end`, span.proven, 1 / (1 + exp(-({odds}))) AS score"
+        return F.expr(f"transform({candidates}, span -> struct({fields}))")
 
     def threshold(self, kind: Column) -> Column:
         known = (F.when(kind == name, threshold) for name, threshold in self.thresholds.items())
@@ -55,19 +58,18 @@ def fit_pii_model(
     candidates that are not proven anyway reach ``precision``. Without examples the model adds nothing.
     """
     require_positive(max_candidates, "max_candidates")
-    candidates = annotated.select(
-        "spans", F.xxhash64("text").alias("lot"), F.inline_outer(propose(or_empty("text")))
-    ).where(F.col("kind").isin(*KINDS))
-    is_right = F.exists("spans", lambda span: _place(span.getField) == _place(F.col))
+    candidates = annotated.select("spans", F.xxhash64("text").alias("lot"), F.inline(propose(or_empty("text"))))
+    is_right = F.exists("spans", lambda span: F.struct(*(span[name].alias(name) for name in PLACE)) == F.struct(*PLACE))
     labelled = candidates.withColumn("label", F.coalesce(is_right, F.lit(False)).cast("double")).drop("spans")
-    sample = checkpointed(labelled.orderBy("lot", "start", "end", "kind", "proven").limit(max_candidates))
+    sample = checkpointed(labelled.orderBy("lot", *PLACE, "proven").limit(max_candidates))
     held_back = F.pmod("lot", F.lit(CALIBRATION_FOLDS)) == 0
     training = sample.where(~held_back).select("label", array_to_vector("features").alias("features"))
     if training.isEmpty():
         return PiiModel((), {})
     boosted = GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.3, minInstancesPerNode=5, seed=0).fit(training)
     uncalibrated = PiiModel(trees_of(boosted), {})
-    scored = sample.where(held_back & ~F.col("proven")).withColumn("score", uncalibrated.score(F.col("features")))
+    judged = F.inline(uncalibrated.scored("array(struct(kind, start, `end`, proven, features))"))
+    scored = sample.where(held_back & ~F.col("proven")).select("label", judged)
     return PiiModel(uncalibrated.trees, calibrate(scored, precision))
 
 
@@ -103,12 +105,8 @@ def _parsed(lines: Iterator[str], scale: float) -> Split | float:
     return Split(int(question[1]), float(question[2]), at_most, _parsed(lines, scale))
 
 
-def _compiled(tree: Split | float, features: Column) -> Column | float:
+def _compiled(tree: Split | float, features: str) -> str:
     if not isinstance(tree, Split):
-        return tree
-    goes_left = features[tree.feature] <= tree.threshold
-    return F.when(goes_left, _compiled(tree.at_most, features)).otherwise(_compiled(tree.above, features))
-
-
-def _place(field) -> Column:
-    return F.concat_ws(":", field("kind"), field("start"), field("end"))
+        return f"{tree!r}D"
+    branches = ", ".join(_compiled(branch, features) for branch in (tree.at_most, tree.above))
+    return f"IF({features}[{tree.feature}] <= {tree.threshold!r}D, {branches})"

@@ -17,15 +17,12 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     inside a chosen one. Spans are ordered by start, kind and end, and overlapping ones share a tag.
     A null text counts as empty: it has no spans and is redacted to the empty text.
     """
-    rows = set_aside(docs, text=readable("text")).withColumn("spans", _chosen(propose(F.col("text")), model))
+    rows = set_aside(docs, text=readable("text")).withColumn("candidates", propose(F.col("text")))
+    rows = rows.withColumn("spans", _chosen(model.scored("candidates"), model))
     return restore(rows, docs, spans=F.col("spans"), redacted=_redacted(F.col("text"), F.col("spans")))
 
 
 def _chosen(candidates: Column, model: PiiModel) -> Column:
-    def scored(span: Column) -> Column:
-        fields = (span[name].alias(name) for name in ("kind", "start", "end", "proven"))
-        return F.struct(*fields, model.score(span["features"]).alias("score"))
-
     def passes(span: Column) -> Column:
         return span["proven"] | (span["score"] >= model.threshold(span["kind"]))
 
@@ -35,7 +32,7 @@ def _chosen(candidates: Column, model: PiiModel) -> Column:
 
         return let(_reach_before(spans), reaching_further)
 
-    passing = F.filter(F.transform(candidates, scored), passes)
+    passing = F.filter(candidates, passes)
     widest_first = _sorted(passing, lambda span: [span["start"], -span["end"], ~span["proven"], -span["score"]])
     listed = F.lit(list(KINDS))
     return _sorted(let(widest_first, outermost), lambda span: [span["start"], F.array_position(listed, span["kind"])])

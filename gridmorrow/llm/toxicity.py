@@ -28,12 +28,14 @@ STEM_LENGTHS = (4, 5, 6, 7)
 RESULT_COLUMNS = "score double, predicted int, sentences array<struct<start: int, end: int, score: double>>"
 BAG_COLUMNS = "sentence array<int>, cue array<int>"
 
-SENTENCE_BIAS = -3.0
+SENTENCE_BIAS = -1.0
 # A cue must occur in so many toxic documents, and so many times as often in them as in the others.
 LEAST_SUPPORT = 2
 LEAST_LIFT = 4.0
-# The cost of a unit of weight, in nats. It keeps chance cues at zero.
-SPARSITY = 1.0
+# The cost of a weight and of half its square, in nats. The first keeps chance cues at zero, and the second
+# shares the weight among cues that occur together, any of which may come alone in a new text.
+SPARSITY = 0.3
+RIDGE = 0.1
 LEAST_LEAK = 1e-4
 
 
@@ -198,7 +200,8 @@ def _fit_noisy_or(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
         hazard = leak + np.bincount(document, _hazard(evidence), len(is_toxic))
         by_hazard = np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_evidence = by_hazard[document] / (1 + np.exp(-SENTENCE_BIAS - evidence))
-        return np.append(np.bincount(cue, by_evidence[sentence], cue_count) + SPARSITY, leak * by_hazard.sum())
+        by_weight = np.bincount(cue, by_evidence[sentence], cue_count) + SPARSITY + RIDGE * parameters[:-1]
+        return np.append(by_weight, leak * by_hazard.sum())
 
-    fitted = descend(gradient, np.zeros(cue_count + 1), steps=400, rate=0.2, floor=0.0)
+    fitted = descend(gradient, np.zeros(cue_count + 1), steps=800, rate=0.4, floor=0.0)
     return fitted[:-1], float(LEAST_LEAK * np.exp(fitted[-1]))
