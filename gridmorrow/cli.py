@@ -6,19 +6,17 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
-from zoneinfo import ZoneInfo
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from gridmorrow import plans
 from gridmorrow.models.series_models import Rounds
 from gridmorrow.periods import Bound
-from gridmorrow.plans.defaults import TODAY
 from gridmorrow.session import build_session
-from gridmorrow.settings import TIME_ZONE
 from gridmorrow.sources.store import COMPACTABLE_TABLES, Store
+from gridmorrow.streaming.runner import Pace
 
 COMMON_PARAMETERS = ["spark", "inputs_dir", "store_dir"]
 
@@ -26,11 +24,12 @@ COMMON_PARAMETERS = ["spark", "inputs_dir", "store_dir"]
 OPTION_KINDS = {
     bool: {"action": "store_true"},
     float: {"type": float},
-    date: {"type": date.fromisoformat},
-    Rounds: {"type": json.loads},
+    Pace: {"type": lambda fields: Pace(**json.loads(fields))},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
     Sequence[Bound]: {"nargs": "+"},
+    **{kind: {"type": json.loads} for kind in (Rounds, Mapping[str, str])},
+    **{kind: {"type": date.fromisoformat} for kind in (date, date | None)},
     **{kind: {"type": int} for kind in (int, int | None)},
     **{kind: {} for kind in (str, str | None, Bound, Bound | None)},
 }
@@ -60,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(query).parameters.values())[len(COMMON_PARAMETERS) :]:
             if parameter.annotation in OPTION_KINDS:
                 _add_option(command, parameter)
-    compact = commands.add_parser("compact", help="Rewrite tables of a store so that they are quick to read again.")
+    compact = commands.add_parser("compact", help="Merge the versions of each month of some tables of a store.")
     _add_folders(compact, store_required=True)
     compact.add_argument("tables", nargs="+", choices=COMPACTABLE_TABLES)
     return parser
@@ -74,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command == "compact":
         store = Store(spark, options["inputs_dir"], options["store_dir"])
         for table in options["tables"]:
-            getattr(store, table).compact()
+            store.named(table).compact()
         return
     output = options.pop("output")
     result = named_queries()[command](spark, **options)
@@ -90,7 +89,6 @@ def _add_folders(command: argparse.ArgumentParser, store_required: bool) -> None
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A scheduled command means the real today, not the fixed one of the Python defaults."""
-    default = datetime.now(ZoneInfo(TIME_ZONE)).date() if parameter.default is TODAY else parameter.default
     flag = f"--{parameter.name.replace('_', '-')}"
-    command.add_argument(flag, default=default, help="default: %(default)s", **OPTION_KINDS[parameter.annotation])
+    kind = OPTION_KINDS[parameter.annotation]
+    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)

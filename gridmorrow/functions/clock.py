@@ -2,7 +2,7 @@
 
 Instants are moved with epoch arithmetic and explicit zone conversions, so no result depends on
 the session's time zone. Only midnights are converted from local time to an instant: unlike 02:00
-they are never skipped or repeated.
+they are never skipped or repeated in the zones that :func:`gridmorrow.periods.require_zone` admits.
 """
 
 from pyspark.sql import Column
@@ -43,39 +43,39 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
 
 
-def local_date(instant: Column | str) -> Column:
-    return utc_date(F.from_utc_timestamp(instant, TIME_ZONE))
+def local_date(instant: Column | str, zone: str = TIME_ZONE) -> Column:
+    return utc_date(F.from_utc_timestamp(instant, zone))
 
 
-def local_midnight(day: Column | str) -> Column:
+def local_midnight(day: Column | str, zone: str = TIME_ZONE) -> Column:
     """The instant at which the local day starts."""
-    return F.to_utc_timestamp(utc_midnight(day), TIME_ZONE)
+    return F.to_utc_timestamp(utc_midnight(day), zone)
 
 
-def next_local_midnight(day: Column | str) -> Column:
+def next_local_midnight(day: Column | str, zone: str = TIME_ZONE) -> Column:
     """The instant at which the local day ends."""
-    return local_midnight(F.date_add(day, 1))
+    return local_midnight(F.date_add(day, 1), zone)
 
 
-def day_length(day: Column | str) -> Column:
+def day_length(day: Column | str, zone: str = TIME_ZONE) -> Column:
     """The hours of the local day: 23, 24 or 25."""
-    return hours_between(local_midnight(day), next_local_midnight(day))
+    return hours_between(local_midnight(day, zone), next_local_midnight(day, zone))
 
 
-def clock_hour(instant: Column | str) -> Column:
+def clock_hour(instant: Column | str, zone: str = TIME_ZONE) -> Column:
     """The hour, 0 to 23, that a local clock shows."""
-    return (F.pmod(_clock_seconds(instant), DAY_SECONDS) / HOUR_SECONDS).cast("int")
+    return (F.pmod(_clock_seconds(instant, zone), DAY_SECONDS) / HOUR_SECONDS).cast("int")
 
 
-def utc_offset_minutes(instant: Column | str) -> Column:
-    return ((_clock_seconds(instant) - F.unix_seconds(instant)) / 60).cast("int")
+def utc_offset_minutes(instant: Column | str, zone: str = TIME_ZONE) -> Column:
+    return ((_clock_seconds(instant, zone) - F.unix_seconds(instant)) / 60).cast("int")
 
 
-def local_time_text(instant: Column | str) -> Column:
+def local_time_text(instant: Column | str, zone: str = TIME_ZONE) -> Column:
     """The instant as local ``YYYY-MM-DDTHH:MM:SS+HH:MM``, fractions of a second cut off."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    shown = F.timestamp_add("SECOND", _clock_seconds(instant), epoch).cast("string")
-    offset = utc_offset_minutes(instant)
+    shown = F.timestamp_add("SECOND", _clock_seconds(instant, zone), epoch).cast("string")
+    offset = utc_offset_minutes(instant, zone)
     hours, minutes = (F.abs(offset) / 60).cast("int"), F.abs(offset) % 60
     return F.concat(
         F.replace(shown, F.lit(" "), F.lit("T")),
@@ -84,13 +84,13 @@ def local_time_text(instant: Column | str) -> Column:
     )
 
 
-def changed_clock_hour(day: Column | str) -> Column:
+def changed_clock_hour(day: Column | str, zone: str = TIME_ZONE) -> Column:
     """The clock hour that the local day skips or repeats; null on a 24-hour day."""
-    midnight, length = local_midnight(day), day_length(day)
+    midnight, length = local_midnight(day, zone), day_length(day, zone)
     elapsed = F.sequence(F.lit(0), length - 1)
-    in_step = F.size(F.filter(elapsed, lambda hour: clock_hour(add_hours(midnight, hour)) == hour))
+    in_step = F.size(F.filter(elapsed, lambda hour: clock_hour(add_hours(midnight, hour), zone) == hour))
     return F.when(length < 24, in_step).when(length > 24, in_step - 1)
 
 
-def _clock_seconds(instant: Column | str) -> Column:
-    return F.unix_seconds(F.from_utc_timestamp(instant, TIME_ZONE))
+def _clock_seconds(instant: Column | str, zone: str) -> Column:
+    return F.unix_seconds(F.from_utc_timestamp(instant, zone))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 from gridmorrow.functions.decoding import finite
-from gridmorrow.guards import fail_on_any
+from gridmorrow.guards import Screened
 from gridmorrow.operators import load_feed, weather_feed
 from gridmorrow.operators.archive import Archive
 from gridmorrow.operators.completeness import load_coverage
@@ -25,7 +25,7 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 def merge_load(store: Store, feed: DataFrame, wanted: RowFilter) -> DataFrame:
     """Upsert the ``wanted`` ones of the newest readings and return them; set unreadable lines aside."""
-    lines = load_feed.decode(feed)
+    lines = checkpointed(_keeping_texts(load_feed.decode(feed), "observed_at IS NULL", "time_text", "load_text"))
     written, _ = side_by_side(
         store.spark,
         lambda: store.raw_load.upsert(wanted(load_feed.newest_readings(lines))),
@@ -36,7 +36,7 @@ def merge_load(store: Store, feed: DataFrame, wanted: RowFilter) -> DataFrame:
 
 def merge_weather(store: Store, responses: DataFrame, wanted: RowFilter) -> DataFrame:
     """Upsert the ``wanted`` ones of the newest forecasts and return them; set bad responses aside."""
-    judged = weather_feed.judge(responses)
+    judged = checkpointed(_keeping_texts(weather_feed.judge(responses), "verdict != 'ok'", "body"))
     written, _ = side_by_side(
         store.spark,
         lambda: store.raw_weather.upsert(wanted(weather_feed.newest_forecasts(judged))),
@@ -45,6 +45,11 @@ def merge_weather(store: Store, responses: DataFrame, wanted: RowFilter) -> Data
     return written
 
 
+def _keeping_texts(decoded: DataFrame, rejected: str, *texts: str) -> DataFrame:
+    """Rows are decoded once for both writes. Only the rejected ones need their raw texts after that."""
+    return decoded.withColumns({name: F.when(F.expr(rejected), F.col(name)) for name in texts})
+
+
 def ingest_load(store: Store, period: Period = ALL_TIME) -> DataFrame:
     """Upsert the landed readings of a period. A revision replaces the stored row, even with null."""
     return merge_load(store, asked_for(store.load_feed, period), _during(period))
@@ -140,20 +145,14 @@ def ensure_history(store: Store, forecast_date: date, strict: bool = False) -> D
     """Gate a forecast on the complete load of the seven local days before it."""
     days = [forecast_date - timedelta(days=age) for age in range(LOOKBACK_DAYS, 0, -1)]
     gate = catch_up(store, days).select("series_key", "status", "first_missing_day", "fetched_rows", "missing_days")
-    if strict:
-        fail_on_any(
-            gate.where("status = 'blocked'").select("series_key", "missing_days"), "Load history is still incomplete"
-        )
-    return gate
+    return store.admit("series_with_incomplete_history", _blocked_apart(gate), strict)
 
 
 def ensure_actuals(store: Store, day: date, strict: bool = False) -> DataFrame:
     """Gate the scoring of a finished local day on an actual for each of its hours."""
-    gate = catch_up(store, [day])
+    gate = store.admit("series_with_incomplete_actuals", _blocked_apart(catch_up(store, [day])), strict)
     hours = hourly_means(store.raw_load.read(Period.of_days(day)))
     means = hours.groupBy("series_key").agg(F.avg("actual_load_mw").alias("mean_load_mw"))
-    if strict:
-        fail_on_any(gate.where("status = 'blocked'").select("series_key"), f"The load of {day} is still incomplete")
     return gate.join(means, "series_key", "left").selectExpr(
         "series_key",
         "status",
@@ -162,3 +161,9 @@ def ensure_actuals(store: Store, day: date, strict: bool = False) -> DataFrame:
         "fetched_rows",
         "IF(status = 'blocked', NULL, mean_load_mw) AS mean_load_mw",
     )
+
+
+def _blocked_apart(gate: DataFrame) -> Screened:
+    """The whole gate, and its blocked series with the days that they still lack."""
+    gate = checkpointed(gate)
+    return Screened(gate, gate.where("status = 'blocked'").selectExpr("series_key", "missing_days AS reason"))

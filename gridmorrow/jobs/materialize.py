@@ -1,17 +1,29 @@
 """Writing the derived tables: hourly load, hourly weather and versioned features."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmorrow.guards import Screened
+from gridmorrow.functions import clock
+from gridmorrow.guards import DataQualityError, Screened
 from gridmorrow.operators import features, hourly
 from gridmorrow.operators.archive import Archive
 from gridmorrow.operators.days import DAY_KEYS, DaySelection, day_meets, days_of
-from gridmorrow.periods import ALL_TIME, Bound, Period
+from gridmorrow.periods import ALL_TIME, Bound, Period, require_zone
 from gridmorrow.session import checkpointed, side_by_side
-from gridmorrow.settings import FEATURE_KEYS, FEATURE_VERSION, LABEL, LOAD_FEATURES, LOOKBACK_DAYS, PROCESSING_VERSION
+from gridmorrow.settings import (
+    FEATURE_KEYS,
+    FEATURE_VERSION,
+    LABEL,
+    LOAD_FEATURES,
+    LOOKBACK_DAYS,
+    PROCESSING_VERSION,
+    TIME_ZONE,
+)
+from gridmorrow.sources import files
 from gridmorrow.sources.store import Store
 
 # A day's load is its own label, and enters the features of the days this much later.
@@ -20,10 +32,32 @@ AFFECTED_DAYS = (0, 1, 2, LOOKBACK_DAYS)
 SAME_WITHIN_MW = 0.000001
 
 
-def derive_features(store: Store, *periods: Period, with_weather: bool = True) -> Screened:
+@dataclass(frozen=True)
+class FeatureSet:
+    """A version of the features, and the zone that governs all that is local in it."""
+
+    version: str = FEATURE_VERSION
+    zone: str = TIME_ZONE
+
+    def __post_init__(self) -> None:
+        require_zone(self.zone)
+        if not self.version or (self.version == FEATURE_VERSION and self.zone != TIME_ZONE):
+            raise ValueError(f"Features for {self.zone} need a version name of their own.")
+
+
+CURRENT = FeatureSet()
+
+
+def derive_features(
+    store: Store,
+    *periods: Period,
+    with_weather: bool = True,
+    zone: str = TIME_ZONE,
+    skipped_days: DataFrame | None = None,
+) -> Screened:
     """Labeled features straight from the raw stores, and the series too short to have any."""
     weather = store.raw_weather.read(*periods) if with_weather else None
-    return features.labeled_features(store.raw_load.read(), store.holidays, weather, periods)
+    return features.labeled_features(store.raw_load.read(), store.holidays, weather, periods, zone, skipped_days)
 
 
 def store_hourly_load(store: Store, hours: DataFrame) -> DataFrame:
@@ -35,44 +69,70 @@ def store_hourly_weather(store: Store, weather: DataFrame) -> DataFrame:
     return store.hourly_weather.upsert(cleaned.withColumn("processing_version", F.lit(PROCESSING_VERSION)))
 
 
-def store_features(store: Store, rows: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+def store_features(
+    store: Store, rows: DataFrame, period: Period = ALL_TIME, feature_set: FeatureSet = CURRENT
+) -> DataFrame:
     """Upsert feature rows of a period. Unlabeled rows keep the label that is stored for them.
 
-    The version is part of the key, so rows of other feature versions stay as they are.
+    The version is part of the key, so rows of other feature versions stay as they are. The first write
+    of a version fixes its zone.
     """
-    versioned = rows.withColumn("feature_version", F.lit(FEATURE_VERSION))
+    note = _zone_note(store, feature_set.version)
+    if note.newest() is None:
+        with note.new() as folder:
+            files.write_text(store.spark, f"{folder}/time_zone", feature_set.zone)
+    elif (known := stored_feature_set(store, feature_set.version)) != feature_set:
+        raise ValueError(f"{known.version} is stored for {known.zone}, not {feature_set.zone}.")
+    versioned = rows.withColumn("feature_version", F.lit(feature_set.version))
     written = store.features.upsert(versioned, keep=() if LABEL in rows.columns else (LABEL,), period=period)
     return written.drop("feature_version")
 
 
-def stored_features(store: Store, period: Period = ALL_TIME) -> DataFrame:
-    return store.features.read(period).where(F.col("feature_version") == FEATURE_VERSION).drop("feature_version")
+def stored_feature_set(store: Store, version: str) -> FeatureSet:
+    """A version with the zone that it was written for. One that was never written is an error."""
+    folder = _zone_note(store, version).newest()
+    if folder is None:
+        raise DataQualityError(f"The store has no features of version {version}; materialize them first.")
+    return FeatureSet(version, files.read_text(store.spark, f"{folder}/time_zone"))
 
 
-def ensure_features(store: Store) -> None:
-    """Store the features of every eligible day, unless the store has some of this version."""
-    if stored_features(store).isEmpty():
-        store_features(store, derive_features(store).accepted)
+def stored_features(store: Store, period: Period = ALL_TIME, version: str = FEATURE_VERSION) -> DataFrame:
+    return store.features.read(period).where(F.col("feature_version") == version).drop("feature_version")
 
 
-def materialize(store: Store, archive: Archive, since: Bound | None = None) -> DataFrame:
+def ensure_features(store: Store, period: Period = ALL_TIME, feature_set: FeatureSet = CURRENT) -> None:
+    """Build and store each eligible day of the period that is not stored with all its labels.
+
+    So a day that a live forecast stored, or one whose readings came late, does not pass for done.
+    """
+    day = clock.local_date("valid_at", feature_set.zone).alias("local_date")
+    stored = stored_features(store, period, feature_set.version).groupBy("series_key", day)
+    labels = stored.agg(F.count(LABEL).alias("labels"))
+    done = labels.where(F.col("labels") == clock.day_length("local_date", feature_set.zone))
+    missing = derive_features(store, period, zone=feature_set.zone, skipped_days=done).accepted
+    store_features(store, missing, feature_set=feature_set)
+
+
+def materialize(store: Store, archive: Archive, since: Bound | None = None, version: str = FEATURE_VERSION) -> DataFrame:
     """Derive all three tables for every series' archive, or for its part from ``since`` on.
 
     Returns one row per series on what was written. The raw stores are only read.
     """
-    period = Period(since, archive.end)
+    feature_set, zone = FeatureSet(version, archive.zone), archive.zone
+    period = Period(since, archive.end, zone)
     period.require_whole_hours()
     series, weather = store.series, store.raw_weather.read(period)
-    daily_load = checkpointed(hourly.load_by_day(store.raw_load.read(period.with_history()), with_counts=True))
-    hours = hourly.load_of_days(archive.load_days(series).where(day_meets(period)), daily_load)
+    readings = store.raw_load.read(period.with_history())
+    daily_load = checkpointed(hourly.load_by_day(readings, with_counts=True, zone=zone))
+    hours = hourly.load_of_days(archive.load_days(series).where(day_meets(period, zone)), daily_load, zone)
     labeled = features.day_features(
-        archive.feature_days(series).where(day_meets(period)), daily_load, store.holidays, weather
+        archive.feature_days(series).where(day_meets(period, zone)), daily_load, store.holidays, weather, zone
     )
     load_rows, weather_rows, feature_rows = side_by_side(
         store.spark,
         lambda: store_hourly_load(store, hours.where(period.contains("observed_at"))),
         lambda: store_hourly_weather(store, archive.weather_inside(weather, series)),
-        lambda: store_features(store, labeled.where(period.contains("valid_at"))),
+        lambda: store_features(store, labeled.where(period.contains("valid_at")), feature_set=feature_set),
     )
 
     means = dict(zip(("mean_lag_1d", "mean_lag_7d", "mean_24_slots", "mean_label"), (*LOAD_FEATURES, LABEL)))
@@ -87,7 +147,7 @@ def materialize(store: Store, archive: Archive, since: Bound | None = None) -> D
         .join(weather_rows.groupBy("series_key").agg(F.count("*").alias("hourly_weather_rows")), "series_key", "left")
         .fillna(0)
         .join(feature_totals, "series_key")
-        .withColumns({"processing_version": F.lit(PROCESSING_VERSION), "feature_version": F.lit(FEATURE_VERSION)})
+        .withColumns({"processing_version": F.lit(PROCESSING_VERSION), "feature_version": F.lit(version)})
     )
 
 
@@ -119,6 +179,10 @@ def refresh_features(store: Store, revised: DataFrame) -> DataFrame:
     return changes.select(*FEATURE_KEYS, "change_kind", *compared)
 
 
+def _zone_note(store: Store, version: str) -> files.Versions:
+    return files.Versions(store.spark, f"{store.folder}/feature_versions/{quote(version, safe='')}")
+
+
 def _shifted(days: DataFrame, offsets: Sequence[int]) -> DataFrame:
     """The days that lie any of the ``offsets`` after one of the given days."""
     copies = days.withColumn("offset", F.explode(F.lit(list(offsets))))

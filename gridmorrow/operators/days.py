@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridmorrow.functions import clock
 from gridmorrow.periods import ALL_TIME, Period
 from gridmorrow.session import spread
+from gridmorrow.settings import TIME_ZONE
 
 DAY_KEYS = ["series_key", "local_date"]
 
@@ -35,16 +36,16 @@ def on_days(series: DataFrame, days: Sequence[date]) -> DataFrame:
     return series.withColumn("local_date", F.explode(listed))
 
 
-def day_meets(period: Period) -> Column:
+def day_meets(period: Period, zone: str = TIME_ZONE) -> Column:
     """Whether an hour of ``local_date`` starts in the period."""
-    last_hour = clock.add_hours(clock.next_local_midnight("local_date"), -1)
-    return period.meets(clock.local_midnight("local_date"), last_hour)
+    last_hour = clock.add_hours(clock.next_local_midnight("local_date", zone), -1)
+    return period.meets(clock.local_midnight("local_date", zone), last_hour)
 
 
-def each_hour(days: DataFrame, name: str) -> DataFrame:
+def each_hour(days: DataFrame, name: str, zone: str = TIME_ZONE) -> DataFrame:
     """Each day row once per real hour: its start as ``name``, and its index as ``elapsed``."""
-    elapsed = F.explode(F.sequence(F.lit(0), clock.day_length("local_date") - 1))
-    hours = days.withColumn("midnight", clock.local_midnight("local_date")).withColumn("elapsed", elapsed)
+    elapsed = F.explode(F.sequence(F.lit(0), clock.day_length("local_date", zone) - 1))
+    hours = days.withColumn("midnight", clock.local_midnight("local_date", zone)).withColumn("elapsed", elapsed)
     return hours.withColumn(name, clock.add_hours("midnight", F.col("elapsed"))).drop("midnight")
 
 
@@ -54,8 +55,8 @@ def place_in_day(rows: DataFrame, time_column: str) -> DataFrame:
     return dated.withColumn("elapsed", clock.hours_between(clock.local_midnight("local_date"), time_column))
 
 
-def pack_days(rows: DataFrame, **aggregates: str) -> DataFrame:
-    """One row per series and local day of ``observed_at``, with an array for each SQL aggregate.
+def pack_days(rows: DataFrame, *totals: Column, zone: str = TIME_ZONE, **aggregates: str) -> DataFrame:
+    """One row per series and local day of ``observed_at``, with its ``totals`` and an array for each SQL aggregate.
 
     Element ``n`` aggregates the rows of the hour that starts ``n`` hours after local midnight. To
     spare every row the lookup of its midnight, hours are first placed by their number since the
@@ -69,9 +70,10 @@ def pack_days(rows: DataFrame, **aggregates: str) -> DataFrame:
     def by_place(aggregate: str) -> Column:
         return F.expr(f"array({', '.join(f'{aggregate} FILTER (WHERE place = {place})' for place in range(places))})")
 
-    placed = rows.withColumns({"local_date": clock.local_date("observed_at"), "place": place_of("observed_at")})
-    packed = placed.groupBy(DAY_KEYS).agg(*(by_place(aggregate).alias(name) for name, aggregate in aggregates.items()))
-    first = place_of(clock.local_midnight("local_date")) + 1
+    day = clock.local_date("observed_at", zone)
+    placed = rows.withColumns({"local_date": day, "place": place_of("observed_at")}).groupBy(DAY_KEYS)
+    packed = placed.agg(*(by_place(aggregate).alias(name) for name, aggregate in aggregates.items()), *totals)
+    first = place_of(clock.local_midnight("local_date", zone)) + 1
     return packed.withColumns({name: F.slice(F.concat(name, name), first, places) for name in aggregates})
 
 

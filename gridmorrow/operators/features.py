@@ -19,19 +19,20 @@ from gridmorrow.guards import Screened, require_columns
 from gridmorrow.operators import hourly
 from gridmorrow.operators.days import DAY_KEYS, day_meets, each_day, each_hour, pack_days
 from gridmorrow.periods import Period, in_any
-from gridmorrow.settings import FEATURE_KEYS, LABEL, LOOKBACK_DAYS, WEATHER_FEATURES
+from gridmorrow.session import checkpointed
+from gridmorrow.settings import FEATURE_KEYS, LABEL, LOOKBACK_DAYS, TIME_ZONE, WEATHER_FEATURES
 
 SLOTS_PER_DAY = 24
 SATURDAY = 5
 
 
-def with_clock_slots(daily_load: DataFrame) -> DataFrame:
+def with_clock_slots(daily_load: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
     """Add ``slots``: the day's ``loads`` laid on exactly 24 clock hours.
 
     The repeated autumn hour averages whichever of its two loads exist. The skipped spring hour
     averages its neighbours and needs both. No other gap is filled.
     """
-    changed, length = F.col("changed_hour"), clock.day_length("local_date")
+    changed, length = F.col("changed_hour"), clock.day_length("local_date", zone)
 
     def spliced(slot: Column, resume_at: Column) -> Column:
         later = F.slice("loads", resume_at + 1, SLOTS_PER_DAY - 1 - changed)
@@ -43,7 +44,8 @@ def with_clock_slots(daily_load: DataFrame) -> DataFrame:
         .when(length < SLOTS_PER_DAY, spliced((before + at) / 2, changed))
         .otherwise(spliced(F.coalesce((at + after) / 2, at, after), changed + 2))
     )
-    return daily_load.withColumn("changed_hour", clock.changed_clock_hour("local_date")).withColumn("slots", slots)
+    marked = daily_load.withColumn("changed_hour", clock.changed_clock_hour("local_date", zone))
+    return marked.withColumn("slots", slots)
 
 
 def clock_slot_grid(readings: DataFrame) -> DataFrame:
@@ -72,10 +74,10 @@ def finite_weather(weather: DataFrame) -> DataFrame:
     return weather.withColumns({name: finite(name) for name in WEATHER_FEATURES})
 
 
-def weather_by_day(weather: DataFrame) -> DataFrame:
+def weather_by_day(weather: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
     """One row per series and local day, with an array of each value at the exact hour starts."""
     on_the_hour = finite_weather(weather).where(clock.is_whole_hour("observed_at"))
-    return pack_days(on_the_hour, **{name: f"max({name})" for name in WEATHER_FEATURES})
+    return pack_days(on_the_hour, zone=zone, **{name: f"max({name})" for name in WEATHER_FEATURES})
 
 
 def with_calendar(days: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -95,17 +97,17 @@ def with_calendar(days: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def horizon_hours(days: DataFrame) -> DataFrame:
+def horizon_hours(days: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
     """The 23, 24 or 25 real hours of each day, as ``valid_at``, with their clock ``hour``."""
-    return each_hour(days, "valid_at").withColumn("hour", clock.clock_hour("valid_at"))
+    return each_hour(days, "valid_at", zone).withColumn("hour", clock.clock_hour("valid_at", zone))
 
 
-def load_features(days: DataFrame, daily_load: DataFrame) -> DataFrame:
+def load_features(days: DataFrame, daily_load: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
     """Every hour of the given days with the three load features and the label.
 
     The window runs over a series' day rows, 365 a year, whatever the density of its readings.
     """
-    history = with_clock_slots(daily_load).select(*DAY_KEYS, "loads", "slots")
+    history = with_clock_slots(daily_load, zone).select(*DAY_KEYS, "loads", "slots")
     in_time = Window.partitionBy("series_key").orderBy("day_number")
     unknown = F.array_repeat(F.lit(None).cast("double"), SLOTS_PER_DAY)
 
@@ -124,7 +126,7 @@ def load_features(days: DataFrame, daily_load: DataFrame) -> DataFrame:
     )
     # A plain sum is null as soon as one of its slots is, which is the rule for this mean.
     sum_of_24 = F.expr("get(sums_of_8, hour + 1) + get(sums_of_8, hour + 9) + get(sums_of_8, hour + 17)")
-    return horizon_hours(with_history).withColumns(
+    return horizon_hours(with_history, zone).withColumns(
         {
             settings.LAG_1D: F.get("last_two_days", F.col("hour") + SLOTS_PER_DAY),
             settings.LAG_7D: F.get("last_week", "hour"),
@@ -135,7 +137,7 @@ def load_features(days: DataFrame, daily_load: DataFrame) -> DataFrame:
 
 
 def day_features(
-    days: DataFrame, daily_load: DataFrame, holidays: DataFrame, weather: DataFrame | None = None
+    days: DataFrame, daily_load: DataFrame, holidays: DataFrame, weather: DataFrame | None = None, zone: str = TIME_ZONE
 ) -> DataFrame:
     """All features and the label for every hour of the given days. What is unknown is null.
 
@@ -144,40 +146,44 @@ def day_features(
     days = days.select(DAY_KEYS)
     weather_values = []
     if weather is not None:
-        days = days.join(weather_by_day(weather), DAY_KEYS, "left")
+        days = days.join(weather_by_day(weather, zone), DAY_KEYS, "left")
         weather_values = [F.get(name, "elapsed").alias(name) for name in WEATHER_FEATURES]
-    hours = load_features(with_calendar(days, holidays), daily_load)
+    hours = load_features(with_calendar(days, holidays), daily_load, zone)
     return hours.select(*FEATURE_KEYS, *settings.LOAD_FEATURES, *settings.CATEGORICAL_FEATURES, *weather_values, LABEL)
 
 
-def labeled_days(spans: DataFrame) -> Screened:
+def labeled_days(spans: DataFrame, zone: str = TIME_ZONE) -> Screened:
     """The days that have a full week of history in a series' span, and the series without any.
 
     A first day that starts after midnight does not count as history; the last day counts whole.
     """
-    first_whole_day = F.date_add(clock.local_date(clock.add_hours("first_hour", -1)), 1)
-    first, last = F.date_add(first_whole_day, LOOKBACK_DAYS), clock.local_date("last_hour")
+    first_whole_day = F.date_add(clock.local_date(clock.add_hours("first_hour", -1), zone), 1)
+    first, last = F.date_add(first_whole_day, LOOKBACK_DAYS), clock.local_date("last_hour", zone)
     too_short = spans.where(first > last).withColumn("reason", F.lit("no_day_after_first_week"))
     return Screened(each_day(spans, first, last).select(DAY_KEYS), too_short)
 
 
 def labeled_features(
-    readings: DataFrame, holidays: DataFrame, weather: DataFrame | None = None, periods: Sequence[Period] = ()
+    readings: DataFrame,
+    holidays: DataFrame,
+    weather: DataFrame | None = None,
+    periods: Sequence[Period] = (),
+    zone: str = TIME_ZONE,
+    skipped_days: DataFrame | None = None,
 ) -> Screened:
     """Features and label for every eligible day of every series, and the series with none.
 
-    Given ``periods``, only their hours are built, and only for series whose readings reach all of them.
+    Given ``periods``, only their hours are built, and ``skipped_days`` never are. The readings are read
+    once, into day rows that also tell how far each series reaches.
     """
-    spans = hourly.hour_spans(readings)
-    for period in periods:
-        spans = spans.where(period.meets("first_hour", "last_hour"))
-    days, too_short = labeled_days(spans)
-    if not periods:
-        return Screened(day_features(days, hourly.load_by_day(readings), holidays, weather), too_short)
-    days = days.where(reduce(or_, map(day_meets, periods)))
-    readings = readings.where(in_any([period.with_history() for period in periods], "observed_at"))
-    rows = day_features(days, hourly.load_by_day(readings), holidays, weather)
-    return Screened(rows.where(in_any(periods, "valid_at")), too_short)
+    daily_load = checkpointed(hourly.load_by_day(readings, zone=zone))
+    days, too_short = labeled_days(hourly.spans_of_days(daily_load), zone)
+    if skipped_days is not None:
+        days = days.join(skipped_days, DAY_KEYS, "left_anti")
+    if periods:
+        days = days.where(reduce(or_, (day_meets(period, zone) for period in periods)))
+    rows = day_features(days, daily_load, holidays, weather, zone)
+    return Screened(rows.where(in_any(periods, "valid_at")) if periods else rows, too_short)
 
 
 def has_no_null(rows: DataFrame, ignoring: tuple[str, ...] = ()) -> Column:

@@ -11,24 +11,36 @@ from gridmorrow.guards import require_columns
 from gridmorrow.operators.days import DAY_KEYS, each_day, each_hour, pack_days, place_in_day
 from gridmorrow.periods import ALL_TIME, Period
 from gridmorrow.session import spread
+from gridmorrow.settings import TIME_ZONE
 
 READING_COLUMNS = ("series_key", "observed_at", "actual_load_mw")
 
 
-def load_by_day(readings: DataFrame, with_counts: bool = False) -> DataFrame:
-    """One row per series and local day with the array ``loads`` and, if asked, ``reading_counts``."""
+def load_by_day(readings: DataFrame, with_counts: bool = False, zone: str = TIME_ZONE) -> DataFrame:
+    """One row per series and local day with the array ``loads`` and, if asked, ``reading_counts``.
+
+    ``first_at`` and ``last_at`` are the day's first and last row, whatever their values.
+    """
     require_columns(readings, READING_COLUMNS, "Load readings")
     valid = readings.select("series_key", "observed_at", finite("actual_load_mw").alias("reading"))
     counts = {"reading_counts": "count(reading)"} if with_counts else {}
-    return pack_days(valid, loads="avg(reading)", **counts)
+    edges = F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at")
+    return pack_days(valid, *edges, zone=zone, loads="avg(reading)", **counts)
 
 
 def hour_spans(rows: DataFrame, time_column: str = "observed_at") -> DataFrame:
     """The ``first_hour`` and ``last_hour`` in which each series has a row, whatever its value."""
-    return rows.groupBy("series_key").agg(
-        clock.hour_start(F.min(time_column)).alias("first_hour"),
-        clock.hour_start(F.max(time_column)).alias("last_hour"),
-    )
+    return _spans(rows, time_column, time_column)
+
+
+def spans_of_days(daily_load: DataFrame) -> DataFrame:
+    """The :func:`hour_spans` of the readings behind day rows, without reading those again."""
+    return _spans(daily_load, "first_at", "last_at")
+
+
+def _spans(rows: DataFrame, first: str, last: str) -> DataFrame:
+    edges = clock.hour_start(F.min(first)).alias("first_hour"), clock.hour_start(F.max(last)).alias("last_hour")
+    return rows.groupBy("series_key").agg(*edges)
 
 
 def spanned_days(spans: DataFrame) -> DataFrame:
@@ -39,11 +51,14 @@ def in_span(time_column: str) -> Column:
     return F.col(time_column).between(F.col("first_hour"), F.col("last_hour"))
 
 
-def load_of_days(days: DataFrame, daily_load: DataFrame) -> DataFrame:
+def load_of_days(days: DataFrame, daily_load: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
     """Every hour of the given days, with its load or null, and its number of valid readings."""
-    hours = each_hour(days.join(daily_load, DAY_KEYS, "left"), "observed_at")
-    return hours.select(
-        *days.columns,
+    return _unfolded(days.join(daily_load, DAY_KEYS, "left"), days.columns, zone)
+
+
+def _unfolded(days: DataFrame, carried: Sequence[str], zone: str = TIME_ZONE) -> DataFrame:
+    return each_hour(days, "observed_at", zone).select(
+        *carried,
         "observed_at",
         F.get("loads", "elapsed").alias("actual_load_mw"),
         F.coalesce(F.get("reading_counts", "elapsed"), F.lit(0)).alias("valid_readings"),
@@ -54,16 +69,27 @@ def hourly_load(readings: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """One row per series and hour, null where an hour has no finite reading.
 
     With both bounds the hours are exactly those of ``period``. Otherwise they run from a series'
-    first row to its last.
+    first row to its last. The readings are read once: each day row also stands in for the absent days
+    after it.
     """
     period.require_whole_hours()
-    readings = readings.where(period.contains("observed_at"))
-    spans = hour_spans(readings)
-    if period.start and period.end:
-        spans = spans.withColumns(
-            {"first_hour": F.lit(period.start), "last_hour": clock.add_hours(F.lit(period.end), -1)}
-        )
-    hours = load_of_days(spanned_days(spans), load_by_day(readings, with_counts=True))
+    daily_load = load_by_day(readings.where(period.contains("observed_at")), with_counts=True)
+    bounded = period.start and period.end
+    first = F.lit(period.start) if bounded else clock.hour_start("first_at")
+    last = clock.add_hours(F.lit(period.end), -1) if bounded else clock.hour_start("last_at")
+    in_time = Window.partitionBy("series_key").orderBy("local_date")
+    midnight = clock.local_midnight("local_date")
+    stretches = spread(daily_load, "series_key").withColumns(
+        {
+            "first_hour": F.when(F.lag("local_date").over(in_time).isNull(), first).otherwise(midnight),
+            "last_hour": F.coalesce(clock.add_hours(F.lead(midnight).over(in_time), -1), last),
+        }
+    )
+    covered = F.explode(F.sequence(clock.local_date("first_hour"), clock.local_date("last_hour")))
+    days = stretches.withColumnRenamed("local_date", "own_date").withColumn("local_date", covered)
+    is_own = F.col("local_date") == F.col("own_date")
+    days = days.withColumns({name: F.when(is_own, F.col(name)) for name in ("loads", "reading_counts")})
+    hours = _unfolded(days, ["series_key", "first_hour", "last_hour"])
     return hours.where(in_span("observed_at")).select(*READING_COLUMNS, "valid_readings")
 
 

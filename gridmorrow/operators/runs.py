@@ -102,23 +102,19 @@ def audit(runs: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
-def assign_runs(series: DataFrame, stored_runs: DataFrame, day: date) -> DataFrame:
-    """The run under which each series' ``model_version`` stores its forecast of ``day``.
+def assign_runs(days: DataFrame, stored_runs: DataFrame) -> DataFrame:
+    """The run under which each series' ``model_version`` stores its forecast of ``forecast_date``.
 
     The newest stored run is reused. A new run's id is a name-based UUID of series, model and date,
     so that a retried task or job arrives at the same id.
     """
-    stored = newest_per_model_and_date(stored_runs.where(F.col("forecast_date") == day))
+    stored = newest_per_model_and_date(stored_runs)
     digest = F.md5(F.to_json(F.struct(*RERUN_KEYS)))
     new_id = F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-a$4-$5")
-    return (
-        series.withColumn("forecast_date", F.lit(day))
-        .join(stored.selectExpr(*RERUN_KEYS, "run_id AS reused_run_id"), RERUN_KEYS, "left")
-        .withColumns(
-            {
-                "run_id": F.coalesce("reused_run_id", new_id),
-                "horizon_start": clock.local_midnight("forecast_date"),
-                "horizon_end": clock.next_local_midnight("forecast_date"),
-            }
-        )
+    return days.join(stored.selectExpr(*RERUN_KEYS, "run_id AS reused_run_id"), RERUN_KEYS, "left").withColumns(
+        {
+            "run_id": F.coalesce("reused_run_id", new_id),
+            "horizon_start": clock.local_midnight("forecast_date"),
+            "horizon_end": clock.next_local_midnight("forecast_date"),
+        }
     )

@@ -14,16 +14,32 @@ from pyspark.sql import functions as F
 from gridmorrow.settings import LOOKBACK_DAYS, TIME_ZONE
 
 Bound = date | datetime | str
+HOUR = timedelta(hours=1)
 
 
-def to_instant(bound: Bound) -> datetime:
+def require_zone(zone: str) -> None:
+    """Refuse a zone whose days are not 23 to 25 whole UTC hours, or whose clocks change at midnight."""
+    new_year = datetime(datetime.now(UTC).year, 1, 1, tzinfo=ZoneInfo(zone))
+    for midnight in (new_year + timedelta(days=number) for number in range(366)):
+        around = {(midnight + side * timedelta(minutes=30)).replace(fold=side > 0).utcoffset() for side in (-1, 1)}
+        change = abs((midnight + timedelta(days=1)).utcoffset() - midnight.utcoffset())
+        if len(around) > 1 or midnight.utcoffset() % HOUR or change > HOUR:
+            raise ValueError(f"The days of {zone} cannot be laid out in whole hours.")
+
+
+def or_today(day: date | None, days_ago: int = 0) -> date:
+    """The given day or, without one, the current local date less ``days_ago``."""
+    return day or datetime.now(ZoneInfo(TIME_ZONE)).date() - timedelta(days=days_ago)
+
+
+def to_instant(bound: Bound, zone: str = TIME_ZONE) -> datetime:
     """The UTC instant of a bound. Without a zone it is local; a date means its local midnight."""
     if isinstance(bound, str):
         bound = datetime.fromisoformat(bound)
     if not isinstance(bound, datetime):
         bound = datetime.combine(bound, time.min)
     if bound.tzinfo is None:
-        bound = bound.replace(tzinfo=ZoneInfo(TIME_ZONE))
+        bound = bound.replace(tzinfo=ZoneInfo(zone))
         if bound.replace(fold=0).utcoffset() != bound.replace(fold=1).utcoffset():
             raise ValueError(f"{bound:%Y-%m-%d %H:%M} falls in a clock change; give its offset.")
     return bound.astimezone(UTC)
@@ -40,9 +56,9 @@ def to_local_day(bound: Bound) -> date:
 class Period:
     """The instants from ``start`` up to, but not including, ``end``. Either side may be open."""
 
-    def __init__(self, start: Bound | None = None, end: Bound | None = None):
-        self.start = None if start is None else to_instant(start)
-        self.end = None if end is None else to_instant(end)
+    def __init__(self, start: Bound | None = None, end: Bound | None = None, zone: str = TIME_ZONE):
+        self.start = None if start is None else to_instant(start, zone)
+        self.end = None if end is None else to_instant(end, zone)
         if self.start and self.end and self.start >= self.end:
             raise ValueError(f"The start {start} must lie before the end {end}.")
 
@@ -56,10 +72,18 @@ class Period:
         """The local days whose load the features of ``day`` are made from."""
         return cls(day - timedelta(days=LOOKBACK_DAYS), day)
 
+    def on_clocks_of(self, zone: str) -> Period:
+        """The period whose bounds read in ``zone`` as these do in the default zone."""
+        home = ZoneInfo(TIME_ZONE)
+        return Period(*(bound and bound.astimezone(home).replace(tzinfo=None) for bound in (self.start, self.end)), zone)
+
     def with_history(self) -> Period:
         """The period with enough days before it for the features of its first day."""
         return Period(self.start and self.start - timedelta(days=LOOKBACK_DAYS + 2), self.end)
 
+    def overlaps(self, other: Period) -> bool:
+        return not any(end and start and end <= start for start, end in ((self.start, other.end), (other.start, self.end)))
+
     def contains(self, column: str) -> Column:
         """A filter on the bare column, which Parquet scans can push down."""
         return self.meets(column, column)

@@ -1,9 +1,14 @@
 """How good the stored forecasts turned out to be."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridmorrow.functions import clock
 from gridmorrow.jobs.comparison import operator_forecasts
 from gridmorrow.operators import features, hourly, operator_forecast, runs, scoring, splits
+from gridmorrow.periods import Period
 from gridmorrow.settings import FEATURE_KEYS, LABEL, LOAD_FEATURES
 from gridmorrow.sources.store import Store
 
@@ -20,6 +25,17 @@ def scored_as_issued(store: Store) -> DataFrame:
     return scored(store, runs.newest_per_date(store.forecast_runs.read()))
 
 
+def scored_on_dates(store: Store, start: date, end: date = date.max) -> DataFrame:
+    """The forecasts in force for the dates from ``start`` up to ``end``.
+
+    Readings are read only for the time that their values span, which may stray beyond those dates.
+    """
+    dated = store.forecast_runs.read().where((F.col("forecast_date") >= start) & (F.col("forecast_date") < end))
+    values = runs.values_of(runs.newest_per_date(dated), store.forecast_values.read())
+    first, last = values.agg(clock.local_date(F.min("valid_at")), clock.local_date(F.max("valid_at"))).first()
+    return hourly.with_actuals(values, store.raw_load.read(Period.of_days(first or start, last)))
+
+
 def scored_by_model(store: Store) -> DataFrame:
     """Each model's last word: its newest run of each series and date."""
     return scored(store, runs.newest_per_model_and_date(store.forecast_runs.read()))

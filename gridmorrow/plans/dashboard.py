@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmorrow.operators import dashboard
-from gridmorrow.plans.defaults import TODAY
+from gridmorrow.periods import or_today
 from gridmorrow.sources.store import Store
 
 
@@ -20,17 +20,17 @@ def dashboard_daily_metrics(spark: SparkSession, inputs_dir: str, store_dir: str
 
 
 def dashboard_summary_cards(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date = TODAY
+    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """The MAPE and coverage cards for every series and preset date range."""
-    return dashboard.summary_cards(_shown_hours(Store(spark, inputs_dir, store_dir)), today)
+    return dashboard.summary_cards(_shown_hours(Store(spark, inputs_dir, store_dir)), or_today(today))
 
 
 def dashboard_chart_bounds(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date = TODAY
+    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """The axes of the load chart and the daily MAPE chart for every series and preset date range."""
-    return dashboard.chart_bounds(_shown_hours(Store(spark, inputs_dir, store_dir)), today)
+    return dashboard.chart_bounds(_shown_hours(Store(spark, inputs_dir, store_dir)), or_today(today))
 
 
 def dashboard_header(spark: SparkSession, inputs_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -12,9 +12,16 @@ from gridmorrow.jobs import ingest, materialize
 from gridmorrow.operators import features, hourly, splits
 from gridmorrow.operators.archive import Archive
 from gridmorrow.operators.days import each_day, on_days
-from gridmorrow.periods import Bound, Period, to_local_day
-from gridmorrow.plans.defaults import FORECAST_DAYS, TODAY
-from gridmorrow.settings import ARCHIVE_END, CATEGORICAL_FEATURES, FEATURE_KEYS, FEATURES, LOAD_FEATURES
+from gridmorrow.periods import Bound, Period, or_today, require_zone, to_local_day
+from gridmorrow.settings import (
+    ARCHIVE_END,
+    CATEGORICAL_FEATURES,
+    FEATURE_KEYS,
+    FEATURE_VERSION,
+    FEATURES,
+    LOAD_FEATURES,
+    TIME_ZONE,
+)
 from gridmorrow.sources.store import Store
 
 
@@ -31,28 +38,34 @@ def load_history_features(spark: SparkSession, inputs_dir: str, store_dir: str |
 
 
 def calendar_holiday_features(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date = TODAY
+    spark: SparkSession,
+    inputs_dir: str,
+    store_dir: str | None = None,
+    today: date | None = None,
+    time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """Each series' hours from its training start through today, with calendar and holiday features."""
+    require_zone(time_zone)
     store = Store(spark, inputs_dir, store_dir)
-    days = features.with_calendar(each_day(store.series, F.col("train_start"), F.lit(today)), store.holidays)
-    hours = features.horizon_hours(days.withColumn("day_hours", clock.day_length("local_date")))
+    days = features.with_calendar(each_day(store.series, F.col("train_start"), F.lit(or_today(today))), store.holidays)
+    hours = features.horizon_hours(days.withColumn("day_hours", clock.day_length("local_date", time_zone)), time_zone)
     return hours.select(*FEATURE_KEYS, "local_date", "day_hours", *CATEGORICAL_FEATURES)
 
 
 def labeled_features(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, strict: bool = False
+    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, strict: bool = False, time_zone: str = TIME_ZONE
 ) -> DataFrame:
     """Leak-free features and the label for every eligible day. Series with no such day are reported."""
+    require_zone(time_zone)
     store = Store(spark, inputs_dir, store_dir)
-    return store.admit("series_too_short", materialize.derive_features(store), strict)
+    return store.admit("series_too_short", materialize.derive_features(store, zone=time_zone), strict)
 
 
 def forecast_day_features(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, days: Sequence[Bound] = FORECAST_DAYS
+    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, days: Sequence[Bound] = ()
 ) -> DataFrame:
-    """Unlabeled serving features for whole local days, from only the seven days before each."""
-    days = sorted(map(to_local_day, days))
+    """Unlabeled serving features for whole local days, by default today, from only the seven days before each."""
+    days = sorted(map(to_local_day, days)) or [or_today(None)]
     store = Store(spark, inputs_dir, store_dir)
     readings = store.raw_load.read(*map(Period.history_of, days))
     weather = store.raw_weather.read(*map(Period.of_days, days))
@@ -67,15 +80,18 @@ def materialize_features(
     store_dir: str | None = None,
     since: Bound | None = None,
     archive_end: Bound = ARCHIVE_END,
+    feature_version: str = FEATURE_VERSION,
+    time_zone: str = TIME_ZONE,
 ) -> DataFrame:
-    """Store hourly load, hourly weather and versioned features for the training archive."""
-    return materialize.materialize(Store(spark, inputs_dir, store_dir), Archive(archive_end), since)
+    """Store hourly load, hourly weather and one version of the features for the training archive."""
+    archive = Archive(archive_end, zone=time_zone)
+    return materialize.materialize(Store(spark, inputs_dir, store_dir), archive, since, feature_version)
 
 
 def refresh_features_after_revisions(spark: SparkSession, inputs_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the landed load, update the stored features to match and return the rows that changed.
 
-    A store that has no features yet gets them first, from the readings as they were.
+    Days that the store has no features for get them first, from the readings as they were.
     """
     store = Store(spark, inputs_dir, store_dir)
     materialize.ensure_features(store)

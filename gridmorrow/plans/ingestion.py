@@ -8,8 +8,7 @@ from gridmorrow.functions.decoding import finite
 from gridmorrow.jobs import ingest
 from gridmorrow.operators.archive import Archive
 from gridmorrow.operators.features import finite_weather
-from gridmorrow.periods import Bound, Period
-from gridmorrow.plans.defaults import AUTUMN_CLOCK_CHANGE, TODAY
+from gridmorrow.periods import Bound, Period, or_today
 from gridmorrow.settings import ARCHIVE_END, LABEL, LOOKBACK_DAYS, REQUEST_DAYS, WEATHER_FEATURES
 from gridmorrow.sources.store import READING_KEYS, Store
 
@@ -78,19 +77,19 @@ def ensure_forecast_history(
     spark: SparkSession,
     inputs_dir: str,
     store_dir: str | None = None,
-    forecast_date: date = TODAY,
+    forecast_date: date | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Catch up the seven days of load before a forecast date, and tell which series are still blocked."""
-    return ingest.ensure_history(Store(spark, inputs_dir, store_dir), forecast_date, strict)
+    return ingest.ensure_history(Store(spark, inputs_dir, store_dir), or_today(forecast_date), strict)
 
 
 def ensure_actual_day(
     spark: SparkSession,
     inputs_dir: str,
     store_dir: str | None = None,
-    day: date = AUTUMN_CLOCK_CHANGE,
+    day: date | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Catch up the load of one finished day, and tell which series are still blocked."""
-    return ingest.ensure_actuals(Store(spark, inputs_dir, store_dir), day, strict)
+    """Catch up the load of one finished day, by default yesterday, and tell which series are still blocked."""
+    return ingest.ensure_actuals(Store(spark, inputs_dir, store_dir), or_today(day, days_ago=1), strict)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmorrow.operators import conformal
-from gridmorrow.plans.accuracy import scored, scored_as_issued
+from gridmorrow.plans.accuracy import scored, scored_as_issued, scored_on_dates
 from gridmorrow.plans.defaults import CALIBRATION_END, CALIBRATION_START
 from gridmorrow.settings import TARGET_COVERAGE
 from gridmorrow.sources.store import Store
@@ -21,8 +21,8 @@ def conformal_calibration(
     coverage: float = TARGET_COVERAGE,
 ) -> DataFrame:
     """Fit and save each series' interval widening, with its coverage before and after."""
-    store, day = Store(spark, inputs_dir, store_dir), F.col("forecast_date")
-    calibration = conformal.calibrate(scored_as_issued(store).where((day >= start) & (day < end)), coverage)
+    store = Store(spark, inputs_dir, store_dir)
+    calibration = conformal.calibrate(scored_on_dates(store, start, end), coverage)
     return store.report("interval_adjustments", calibration).drop("target_coverage")
 
 
@@ -35,8 +35,8 @@ def frozen_interval_test(
     coverage: float = TARGET_COVERAGE,
 ) -> DataFrame:
     """The coverage that each series' widening reaches on the forecasts after its calibration."""
-    rows, day = scored_as_issued(Store(spark, inputs_dir, store_dir)), F.col("forecast_date")
-    return conformal.frozen_coverage(rows.where(day >= start), day < end, coverage)
+    rows = scored_on_dates(Store(spark, inputs_dir, store_dir), start)
+    return conformal.frozen_coverage(rows, F.col("forecast_date") < end, coverage)
 
 
 def rolling_conformal_adjustment(

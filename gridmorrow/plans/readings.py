@@ -12,10 +12,9 @@ from gridmorrow.operators import completeness, hourly, operator_forecast
 from gridmorrow.operators.days import DAY_KEYS, each_day
 from gridmorrow.operators.ranking import number_in_time_order
 from gridmorrow.operators.splits import HISTORICAL_SPLITS
-from gridmorrow.periods import Bound, Period
-from gridmorrow.plans.defaults import TODAY
+from gridmorrow.periods import Bound, Period, or_today
 from gridmorrow.session import checkpointed
-from gridmorrow.settings import LABEL, LOOKBACK_DAYS
+from gridmorrow.settings import LABEL, LOOKBACK_DAYS, TIME_ZONE
 from gridmorrow.sources.store import READING_KEYS, Store
 
 VALIDATION = HISTORICAL_SPLITS["val"]
@@ -27,13 +26,14 @@ def export_load_window(
     store_dir: str | None = None,
     start: Bound | None = VALIDATION.start,
     end: Bound | None = VALIDATION.end,
+    time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """The stored readings of a window at source resolution, numbered and with their local times."""
-    readings = Store(spark, inputs_dir, store_dir).raw_load.read(Period(start, end))
+    readings = Store(spark, inputs_dir, store_dir).raw_load.read(Period(start, end, time_zone))
     return number_in_time_order(readings, "observed_at", "reading_no").select(
         *READING_KEYS,
         "reading_no",
-        clock.local_time_text("observed_at").alias("local_time"),
+        clock.local_time_text("observed_at", time_zone).alias("local_time"),
         finite(LABEL).alias(LABEL),
     )
 
@@ -65,10 +65,11 @@ def hourly_operator_forecast(
 
 
 def incomplete_days(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date = TODAY
+    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Every finished local day whose hourly load is incomplete, and where each catch-up must start."""
     store = Store(spark, inputs_dir, store_dir)
+    today = or_today(today)
     days = each_day(store.series, F.date_sub("train_start", LOOKBACK_DAYS), F.date_sub(F.lit(today), 1))
     return completeness.incomplete_days(days.select(DAY_KEYS), store.raw_load.read(Period(end=today)))
 
@@ -84,10 +85,10 @@ def actuals_settling_time(spark: SparkSession, inputs_dir: str, store_dir: str |
 
 
 def weather_gaps_by_day(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date = TODAY
+    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """The forecast days up to today that the stored weather cannot serve."""
     store = Store(spark, inputs_dir, store_dir)
     return completeness.weather_gaps(
-        each_day(store.series, F.col("train_start"), F.lit(today)), store.raw_weather.read()
+        each_day(store.series, F.col("train_start"), F.lit(or_today(today))), store.raw_weather.read()
     )

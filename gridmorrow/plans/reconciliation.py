@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmorrow.jobs import reconcile
 from gridmorrow.operators import runs
 from gridmorrow.operators.actuals import ACTUAL_COLUMNS, PINBALL_COLUMNS
-from gridmorrow.plans.defaults import AUTUMN_CLOCK_CHANGE, TODAY
+from gridmorrow.periods import or_today
 from gridmorrow.settings import FORECAST_COLUMNS
 from gridmorrow.sources.store import Store
 
@@ -20,11 +20,11 @@ def forecast_run_audit(spark: SparkSession, inputs_dir: str, store_dir: str | No
 
 
 def unreconciled_runs(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date = TODAY
+    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """The finished days that still wait for metrics, in the order in which they will be taken."""
     store = Store(spark, inputs_dir, store_dir)
-    return runs.waiting_list(store.forecast_runs.read(), store.reconciled_runs(), today)
+    return runs.waiting_list(store.forecast_runs.read(), store.reconciled_runs(), or_today(today))
 
 
 def merge_forecast_reruns(spark: SparkSession, inputs_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -42,13 +42,13 @@ def reconcile_oldest_run(
     spark: SparkSession,
     inputs_dir: str,
     store_dir: str | None = None,
-    today: date = TODAY,
+    today: date | None = None,
     model_version: str | None = None,
 ) -> DataFrame:
     """Catch up, score and close each series' oldest open forecast day."""
     store = Store(spark, inputs_dir, store_dir)
     scores = _for_all_series(
-        store, reconcile.reconcile_oldest(store, today, model_version), status="nothing_to_reconcile"
+        store, reconcile.reconcile_oldest(store, or_today(today), model_version), status="nothing_to_reconcile"
     )
     return scores.drop(*PINBALL_COLUMNS)
 
@@ -57,25 +57,25 @@ def reconcile_given_date(
     spark: SparkSession,
     inputs_dir: str,
     store_dir: str | None = None,
-    forecast_date: date = AUTUMN_CLOCK_CHANGE,
+    forecast_date: date | None = None,
     model_version: str | None = None,
 ) -> DataFrame:
     """Catch up and score each series' newest run of one date, even if it was scored before."""
     store = Store(spark, inputs_dir, store_dir)
-    scores = _for_all_series(store, reconcile.reconcile_date(store, forecast_date, model_version), status="no_run")
-    return scores.drop("forecast_date")
+    scores = reconcile.reconcile_date(store, or_today(forecast_date, days_ago=1), model_version)
+    return _for_all_series(store, scores, status="no_run").drop("forecast_date")
 
 
 def reconcile_until_blocked(
     spark: SparkSession,
     inputs_dir: str,
     store_dir: str | None = None,
-    today: date = TODAY,
+    today: date | None = None,
     model_version: str | None = None,
 ) -> DataFrame:
     """Reconcile each series' open days, oldest first, until it is up to date or a day fails."""
     store = Store(spark, inputs_dir, store_dir)
-    waiting = reconcile.open_runs(store, today, model_version)
+    waiting = reconcile.open_runs(store, or_today(today), model_version)
     done = F.col("status") == "reconciled"
     progress = reconcile.reconcile_in_order(store, waiting).groupBy("series_key").agg(
         F.count_if(done).alias("reconciled_days"),
@@ -94,10 +94,10 @@ def reconcile_until_blocked(
 
 
 def reconcile_backlog(
-    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date = TODAY
+    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Score all open finished days at once and store their metrics. Days that fail are reported."""
-    return reconcile.reconcile_backlog(Store(spark, inputs_dir, store_dir), today).drop("computed_at")
+    return reconcile.reconcile_backlog(Store(spark, inputs_dir, store_dir), or_today(today)).drop("computed_at")
 
 
 def _for_all_series(store: Store, outcome: DataFrame, **otherwise: object) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmorrow.jobs import registered
 from gridmorrow.operators import registry, runs
 from gridmorrow.plans.accuracy import scored
 from gridmorrow.sources.store import Store
@@ -29,3 +30,10 @@ def registered_vs_live_accuracy(spark: SparkSession, inputs_dir: str, store_dir:
     newest = runs.newest_per_model_and_date(store.forecast_runs.read())
     dated = newest.join(versions.select("model_version", "trained_at"), "model_version")
     return registry.accuracy_drift(versions, scored(store, dated))
+
+
+def evaluate_registered_bundles(
+    spark: SparkSession, inputs_dir: str, store_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load every registered bundle, tell why any cannot be served, and score the others since their training."""
+    return registered.evaluate(Store(spark, inputs_dir, store_dir), strict)

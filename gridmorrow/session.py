@@ -14,13 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-READING_DEFAULTS = {
-    # Readings compress to a few bytes each, so Spark's least split of 4 MB holds millions of rows and
-    # a modest input would be read by one core. Large inputs are split as they would be otherwise.
-    "spark.sql.files.openCostInBytes": "256k",
-    # A JSON object that repeats a name is still valid; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+# A JSON object that repeats a name is still valid; its last value counts.
+LENIENT_JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # Without a watermark, streaming state grows with the history and does not belong on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,7 +24,10 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-SESSION_DEFAULTS = {
+SESSION_DEFAULTS = LENIENT_JSON | {
+    # Readings compress to a few bytes each, so Spark's least split of 4 MB holds millions of rows and
+    # a modest input would be read by one core. Large inputs are split as they would be otherwise.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -4,12 +4,14 @@ Nothing here overwrites or removes a file. New content goes to a new ``version=N
 counts only once its success marker exists, so a write that was cut off is simply never read.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,11 +29,38 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def as_stream_source(spark: SparkSession, path: str) -> str:
+    """A file stream takes a folder or a pattern, so a single file is named by a pattern."""
+    parent, _, name = path.rpartition("/")
+    return path if is_folder(spark, path) else f"{parent}/{{{name}}}"
+
+
 def file_count(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getFileCount()
 
 
+def byte_count(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def completed_at(spark: SparkSession, version: str) -> int:
+    """When a version was marked complete, in milliseconds since the epoch."""
+    file_system, location = _locate(spark, f"{version}/{SUCCESS_MARKER}")
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The numbers or dates of the subfolders named ``column=...``; none if there is no such folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    # The listing crosses from the JVM as one text, not entry by entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return re.findall(rf"/{column}=([\d-]+)(?:,|}}$)", spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same in every working directory."""
     file_system, location = _locate(spark, path)
@@ -84,7 +113,7 @@ class Versions:
     def write(self, rows: DataFrame, *partition_columns: str, **options: object) -> str:
         """Write ``rows`` as the next version and return its path."""
         path = self._next_path()
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.option(MARK_SUCCESS, "true")
         writer.options(**options).partitionBy(*partition_columns).parquet(path)
         return path
 
@@ -95,8 +124,4 @@ class Versions:
         return f"{self.folder}/version={number}"
 
     def _numbers(self) -> list[int]:
-        file_system, location = _locate(self.spark, self.folder)
-        if not file_system.exists(location):
-            return []
-        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith("version="))
+        return sorted(map(int, partition_values(self.spark, self.folder, "version")))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gridmorrow.guards import SchemaError, require_columns
-from gridmorrow.session import READING_DEFAULTS, default_to
 from gridmorrow.sources import files, schemas
 
 # Reader options under which the three formats give the same rows. In CSV an empty field or \N is
@@ -28,7 +27,6 @@ class Inputs:
     """A folder with a file or subfolder ``<table>.parquet``, ``.json`` or ``.csv`` per table."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        default_to(spark, READING_DEFAULTS)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

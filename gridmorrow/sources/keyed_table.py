@@ -1,10 +1,10 @@
 """Upserts on plain Parquet, without rewriting what is already stored."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
-from functools import reduce
-from operator import or_
+import json
+from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, date, datetime, time
 
+from dateutil.relativedelta import relativedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +15,14 @@ from gridmorrow.operators.ranking import greatest_per_key, overlay
 from gridmorrow.periods import ALL_TIME, Period, in_any
 from gridmorrow.sources import files
 
-_SNAPSHOT_MARKER = "_SNAPSHOT"
+# A month is compacted as soon as its rows lie in more versions than this.
+MOST_LIVE_VERSIONS = 8
+# The one month of a table without a time column.
+TIMELESS = date(1970, 1, 1)
+_INDEX = "_live.json"
+
+# The versions that hold live rows, by the first day of their month.
+Live = dict[str, list[int]]
 
 
 class KeyedTable:
@@ -25,8 +32,9 @@ class KeyedTable:
     happens whole or not at all. A read lays the versions over the ``seed``, an existing table that
     is never modified, and keeps showing that state whatever is written later.
 
-    With a ``time_column``, which must be part of the key, versions are partitioned by month, and a
-    read of a period opens only the months that it touches.
+    Versions are partitioned by the month of ``time_column``, which the key must determine, and then by
+    ``partitions``. The newest version lists those that are live for each month. A read opens only the
+    months that it needs, and joins or regroups only those that have changes.
     """
 
     def __init__(
@@ -37,6 +45,7 @@ class KeyedTable:
         keys: Sequence[str],
         time_column: str | None = None,
         seed: Callable[[], DataFrame | None] = lambda: None,
+        partitions: Sequence[str] = (),
     ):
         self.spark = spark
         self.keys = list(keys)
@@ -44,27 +53,33 @@ class KeyedTable:
         self._types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
         self._versions = files.Versions(spark, folder)
         self._seed = seed
+        self._partitions = ["utc_month", *partitions]
 
     @property
     def columns(self) -> list[str]:
         return list(self._types)
 
+    def live_versions(self) -> Live:
+        newest = self._versions.newest()
+        return json.loads(files.read_text(self.spark, f"{newest}/{_INDEX}")) if newest else {}
+
     def read(self, *periods: Period) -> DataFrame:
         """The current rows or, given ``periods``, those whose time column lies in one of them."""
-        versions, has_snapshot = self._live_versions()
-        seed = None if has_snapshot else self._seed()
-        if seed is not None:
-            rows = self._conformed(self._during(seed, periods))
-        elif versions:
-            rows = self._kept(self._scan([versions.pop(0)], periods))
-        else:
-            rows = self._conformed(self.spark.range(0).select().limit(0))
-        if not versions:
-            return rows
-        changes = self._scan(versions, periods)
-        if len(versions) > 1:
-            changes = greatest_per_key(changes, self.keys, ["version"])
-        return self._kept(overlay(rows.withColumn("withdrawn", F.lit(False)), changes, self.keys))
+        live = {
+            month: numbers
+            for month, numbers in self.live_versions().items()
+            if not periods or any(map(_period_of(month).overlaps, periods))
+        }
+        seed = self._seed()
+        if seed is None:
+            return self._kept(self._changes(live, periods))
+        seeded = self._conformed(self._during(seed, periods))
+        if not live:
+            return seeded
+        is_instant = self._types.get(self.time_column) == "timestamp"
+        touched = in_any(_joined_up(live), self.time_column) if is_instant else self._month().cast("string").isin(*live)
+        exposed = seeded.where(touched).withColumn("withdrawn", F.lit(False))
+        return self._kept(overlay(exposed, self._changes(live, periods), self.keys)).union(seeded.where(~touched))
 
     def upsert(
         self, rows: DataFrame, withdraw: Column | None = None, keep: Sequence[str] = (), period: Period = ALL_TIME
@@ -77,43 +92,57 @@ class KeyedTable:
         if keep:
             rows = rows.drop(*keep).join(self.read(period).select(*self.keys, *keep), self.keys, "left")
         require_columns(rows, self.columns, f"Rows for {self._versions.folder}")
-        return self._kept(self._scan([self._write(rows, withdraw)]))
+        flagged = rows.withColumn("withdrawn", F.lit(False) if withdraw is None else withdraw)
+        written = self._write(flagged, self.live_versions())
+        self.compact(MOST_LIVE_VERSIONS)
+        return self._kept(self._scan(written))
 
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, after which reads skip all that came before.
+    def compact(self, most_versions: int = 1) -> None:
+        """Merge the versions of each month that has more than ``most_versions``. Other months are not read.
 
         The superseded versions stay for readers that are still at work; when to remove them is
         left to the retention rules of the file system.
         """
-        rows = self.read()
-        if self.time_column:
-            rows = rows.orderBy(utc_date(self.time_column), *self.keys)
-        files.write_text(self.spark, f"{self._write(rows)}/{_SNAPSHOT_MARKER}", "")
-
-    def _live_versions(self) -> tuple[list[str], bool]:
-        """The versions from the newest snapshot on, and whether there is a snapshot."""
-        versions = []
-        for path in self._versions.newest_first():
-            versions.insert(0, path)
-            if files.exists(self.spark, f"{path}/{_SNAPSHOT_MARKER}"):
-                return versions, True
-        return versions, False
-
-    def _write(self, rows: DataFrame, withdraw: Column | None = None) -> str:
-        flagged = rows.withColumn("withdrawn", F.lit(False) if withdraw is None else withdraw)
-        stored = self._conformed(flagged, "withdrawn")
-        if not self.time_column:
-            return self._versions.write(stored)
-        month = F.trunc(utc_date(self.time_column), "month")
-        return self._versions.write(stored.withColumn("utc_month", month), "utc_month")
-
-    def _scan(self, versions: list[str], periods: Sequence[Period] = ()) -> DataFrame:
-        fields = self._types | {"withdrawn": "boolean", "version": "bigint", "utc_month": "date"}
+        live = self.live_versions()
+        crowded = {month: live.pop(month) for month in list(live) if len(live[month]) > most_versions}
+        if crowded:
+            self._write(self._changes(crowded), live)
+
+    def _write(self, rows: DataFrame, earlier: Live) -> Live:
+        """Add a version on top of the ``earlier`` ones, and return where its own rows are."""
+        stored = self._conformed(rows, "withdrawn").withColumn("utc_month", self._month())
+        with self._versions.new() as path:
+            # Without the rebalance every task would write a file for every month.
+            writer = (stored.hint("rebalance", "utc_month") if self.time_column else stored).write
+            writer.option(files.MARK_SUCCESS, "false").partitionBy(self._partitions).parquet(path)
+            number = int(path.rpartition("=")[2])
+            own = {month: [number] for month in files.partition_values(self.spark, path, "utc_month")}
+            live = {month: earlier.get(month, []) + own.get(month, []) for month in earlier | own}
+            files.write_text(self.spark, f"{path}/{_INDEX}", json.dumps(live, sort_keys=True))
+        return own
+
+    def _month(self) -> Column:
+        if self.time_column is None:
+            return F.lit(TIMELESS)
+        is_date = self._types[self.time_column] == "date"
+        return F.trunc(self.time_column if is_date else utc_date(self.time_column), "month")
+
+    def _changes(self, live: Live, periods: Sequence[Period] = ()) -> DataFrame:
+        """The last write of each key in these months, withdrawals included."""
+        layered = {month: numbers for month, numbers in live.items() if len(numbers) > 1}
+        rows = self._during(self._scan({month: live[month] for month in live.keys() - layered}), periods)
+        if not layered:
+            return rows
+        return rows.unionByName(greatest_per_key(self._during(self._scan(layered), periods), self.keys, ["version"]))
+
+    def _scan(self, live: Live) -> DataFrame:
+        fields = self._types | {"withdrawn": "boolean", "version": "bigint"}
+        if not live:
+            return self.spark.range(0).selectExpr(*(f"NULL::{kind} AS {name}" for name, kind in fields.items())).limit(0)
+        folder = self._versions.folder
+        paths = [f"{folder}/version={number}/utc_month={month}" for month in sorted(live) for number in live[month]]
         reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in fields.items()))
-        rows = reader.option("basePath", self._versions.folder).parquet(*versions)
-        if periods:
-            rows = rows.where(reduce(or_, map(_in_months_of, periods)))
-        return self._during(rows, periods).drop("utc_month")
+        return reader.option("basePath", folder).parquet(*paths).selectExpr(*fields)
 
     def _during(self, rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
         return rows.where(in_any(periods, self.time_column)) if periods else rows
@@ -131,7 +160,15 @@ class KeyedTable:
         return rows.selectExpr(*casts, *extra)
 
 
-def _in_months_of(period: Period) -> Column:
-    first = period.start.date().replace(day=1) if period.start else date.min
-    last = period.end.date() if period.end else date.max
-    return F.expr(f"utc_month BETWEEN DATE '{first}' AND DATE '{last}'")
+def _period_of(month: str) -> Period:
+    start = datetime.combine(date.fromisoformat(month), time.min, UTC)
+    return Period(start, start + relativedelta(months=1))
+
+
+def _joined_up(months: Iterable[str]) -> list[Period]:
+    """The months as few periods, so that a scan can be given them as a filter."""
+    periods: list[Period] = []
+    for period in map(_period_of, sorted(months)):
+        follows = periods and periods[-1].end == period.start
+        periods.append(Period(periods.pop().start, period.end) if follows else period)
+    return periods

@@ -32,6 +32,12 @@ INPUTS = {
         model_version string NOT NULL, series_key string NOT NULL, trained_at timestamp NOT NULL,
         artifact_uri string, training_start date, training_end date,
         training_rounds string, training_metrics string""",
+    "model_bundles": "artifact_uri string NOT NULL, feature_names array<string> NOT NULL, adjustment_mw double",
+    "model_trees": """
+        artifact_uri string NOT NULL, model string NOT NULL, tree_no int NOT NULL,
+        nodes array<struct<
+            feature: string, threshold: double, categories: array<string>, yes_node: int, no_node: int, value: double
+        >> NOT NULL""",
     "forecast_runs": """
         run_id string NOT NULL, series_key string NOT NULL, model_version string NOT NULL,
         forecast_date date NOT NULL, issued_at timestamp NOT NULL,
@@ -66,3 +72,15 @@ DAILY_METRICS = """
     interval_coverage double, computed_at timestamp"""
 READY_LOAD_FEATURES = f"series_key string, valid_at timestamp, {_LOAD_FEATURES}"
 FORECAST_READINESS = "series_key string, forecast_date date, run_id string, model_version string, reason string"
+PUBLISHED_MODELS = """
+    artifact_uri string, series_key string, model string, feature_names array<string>, adjustment_mw double,
+    last_at timestamp, rounds int, constant double, category_scores string,
+    features array<int>, thresholds array<double>, leaves array<double>"""
+STREAMED_HOURLY_LOAD = """
+    series_key string, observed_at timestamp, readings bigint, valid_readings bigint, actual_load_mw double"""
+DAY_COMPLETENESS = """
+    series_key string, local_date date, expected_hours int, present_hours int, complete boolean,
+    available_at timestamp"""
+SHOWN_RUNS = """
+    series_key string, forecast_date date, run_id string, model_version string, issued_at timestamp,
+    run_count bigint, first_issued_at timestamp"""

@@ -19,6 +19,14 @@ from gridmorrow.sources.keyed_table import KeyedTable
 log = logging.getLogger(__name__)
 
 READING_KEYS = ("series_key", "observed_at")
+# The tables that streams keep: their columns, keys and time column.
+STREAM_TABLES = {
+    "streamed_hourly_load": (schemas.STREAMED_HOURLY_LOAD, READING_KEYS, "observed_at"),
+    "day_completeness": (schemas.DAY_COMPLETENESS, ("series_key", "local_date"), "local_date"),
+    "shown_runs": (schemas.SHOWN_RUNS, ("series_key", "forecast_date"), "forecast_date"),
+    "ready_load_features": (schemas.READY_LOAD_FEATURES, ("series_key", "valid_at"), "valid_at"),
+    "forecast_readiness": (schemas.FORECAST_READINESS, ("series_key", "forecast_date"), "forecast_date"),
+}
 COMPACTABLE_TABLES = (
     "raw_load",
     "raw_weather",
@@ -31,6 +39,8 @@ COMPACTABLE_TABLES = (
     "forecast_runs",
     "forecast_values",
     "daily_metrics",
+    "published_models",
+    *STREAM_TABLES,
 )
 
 
@@ -48,13 +58,19 @@ class Store:
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "store")
         self._seeded = seeded
 
-    def table(self, name: str, schema: str, keys: Sequence[str], time_column: str | None = None) -> KeyedTable:
+    def table(
+        self, name: str, schema: str, keys: Sequence[str], time_column: str | None = None, *partitions: str
+    ) -> KeyedTable:
         @cache
         def seed() -> DataFrame | None:
             wanted = self._seeded and name in schemas.INPUTS and self.inputs.has(name)
             return self.inputs.read(name) if wanted else None
 
-        return KeyedTable(self.spark, f"{self.folder}/tables/{name}", schema, keys, time_column, seed)
+        return KeyedTable(self.spark, f"{self.folder}/tables/{name}", schema, keys, time_column, seed, partitions)
+
+    def named(self, name: str) -> KeyedTable:
+        """Any of the ``COMPACTABLE_TABLES``."""
+        return self.table(name, *STREAM_TABLES[name]) if name in STREAM_TABLES else getattr(self, name)
 
     @cached_property
     def series(self) -> DataFrame:
@@ -84,11 +100,12 @@ class Store:
 
     @cached_property
     def rejected_load_lines(self) -> KeyedTable:
-        return self.table("rejected_load_lines", schemas.REJECTED_LOAD_LINES, ["line_id"])
+        return self.table("rejected_load_lines", schemas.REJECTED_LOAD_LINES, ["line_id"], "fetched_at")
 
     @cached_property
     def rejected_weather_responses(self) -> KeyedTable:
-        return self.table("rejected_weather_responses", schemas.REJECTED_WEATHER_RESPONSES, ["response_id"])
+        columns = schemas.REJECTED_WEATHER_RESPONSES
+        return self.table("rejected_weather_responses", columns, ["response_id"], "fetched_at")
 
     @cached_property
     def hourly_load(self) -> KeyedTable:
@@ -100,15 +117,29 @@ class Store:
 
     @cached_property
     def features(self) -> KeyedTable:
-        return self.table("features", schemas.FEATURES, ["feature_version", "series_key", "valid_at"], "valid_at")
+        keys = ["feature_version", "series_key", "valid_at"]
+        return self.table("features", schemas.FEATURES, keys, "valid_at", "feature_version")
 
     @cached_property
     def model_versions(self) -> KeyedTable:
         return self.table("model_versions", schemas.INPUTS["model_versions"], ["model_version"])
 
+    @cached_property
+    def model_bundles(self) -> KeyedTable:
+        return self.table("model_bundles", schemas.INPUTS["model_bundles"], ["artifact_uri"])
+
+    @cached_property
+    def model_trees(self) -> KeyedTable:
+        return self.table("model_trees", schemas.INPUTS["model_trees"], ["artifact_uri", "model", "tree_no"])
+
+    @cached_property
+    def published_models(self) -> KeyedTable:
+        keys = ["artifact_uri", "series_key", "model"]
+        return self.table("published_models", schemas.PUBLISHED_MODELS, keys, "last_at")
+
     @cached_property
     def forecast_runs(self) -> KeyedTable:
-        return self.table("forecast_runs", schemas.INPUTS["forecast_runs"], ["run_id"])
+        return self.table("forecast_runs", schemas.INPUTS["forecast_runs"], ["run_id"], "forecast_date")
 
     @cached_property
     def forecast_values(self) -> KeyedTable:
@@ -116,7 +147,7 @@ class Store:
 
     @cached_property
     def daily_metrics(self) -> KeyedTable:
-        return self.table("daily_metrics", schemas.DAILY_METRICS, ["run_id", "valid_date"])
+        return self.table("daily_metrics", schemas.DAILY_METRICS, ["run_id", "valid_date"], "valid_date")
 
     def runs_scored_elsewhere(self) -> DataFrame:
         """The ids of the runs that had been reconciled before this store was started."""
@@ -145,7 +176,7 @@ class Store:
         """Report the rejected rows and return the accepted. If ``strict``, one rejection fails."""
         rejected = self.report(name, screened.rejected)
         if strict:
-            fail_on_any(rejected, name.replace("_", " ").capitalize())
+            fail_on_any(rejected, f"{name.replace('_', ' ').capitalize()}, all listed in {self._editions(name).newest()}")
         return screened.accepted
 
     def once(self, name: str, stage: Callable[[], DataFrame]) -> DataFrame:

@@ -1,32 +1,29 @@
 """Running aggregates over streams in which every row arrives once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from gridmorrow.operators import completeness, hourly, runs
-from gridmorrow.operators.days import DAY_KEYS
-from gridmorrow.sources.store import READING_KEYS, Store
+from gridmorrow.sources.store import Store
 from gridmorrow.streaming.runner import run
 
 
 def track_hourly_load(store: Store, readings: DataFrame, every: str | None = None) -> DataFrame:
     """Keep the mean load of every hour that has a reading, by event time."""
-    return _keep_current(store, "streamed_hourly_load", hourly.hourly_means(readings), READING_KEYS, every)
+    return _keep_current(store, "streamed_hourly_load", hourly.hourly_means(readings), every)
 
 
 def track_day_completeness(store: Store, readings: DataFrame, every: str | None = None) -> DataFrame:
     """Keep, per series and local day, whether each of its hours has a finite reading."""
-    return _keep_current(store, "day_completeness", completeness.day_availability(readings), DAY_KEYS, every)
+    return _keep_current(store, "day_completeness", completeness.day_availability(readings), every)
 
 
 def track_latest_runs(store: Store, issued: DataFrame, every: str | None = None) -> DataFrame:
     """Keep the newest run of each series and date. An older run that arrives late replaces nothing."""
-    return _keep_current(store, "shown_runs", runs.newest_per_date(issued), runs.DATE_KEYS, every)
+    return _keep_current(store, "shown_runs", runs.newest_per_date(issued), every)
 
 
-def _keep_current(store: Store, name: str, aggregate: DataFrame, keys: Sequence[str], every: str | None) -> DataFrame:
+def _keep_current(store: Store, name: str, aggregate: DataFrame, every: str | None) -> DataFrame:
     """Upsert the groups that each batch changes. Their running totals are Spark's streaming state."""
-    table = store.table(name, ", ".join(f"{column} {kind}" for column, kind in aggregate.dtypes), keys)
+    table = store.named(name)
     run(store, name, aggregate, lambda changed, _: table.upsert(changed), every)
     return table.read()

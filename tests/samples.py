@@ -20,6 +20,8 @@ from gridmorrow.sources.schemas import INPUTS
 NAN, INF = float("nan"), float("inf")
 HOUR = timedelta(hours=1)
 SPRING, AUTUMN = date(2026, 3, 29), date(2026, 10, 25)
+TODAY = date(2026, 11, 1)
+FORECAST_DAYS = ("2026-01-11", "2026-03-29", "2026-03-30", "2026-04-05", "2026-10-25", "2026-10-26", "2026-11-01")
 FETCHED = to_instant("2026-11-01 06:00")
 
 _ids = count(1)

@@ -1,11 +1,18 @@
 """Every query whose result SQL can state gives exactly that result on the sample tables."""
 
 import importlib
+import inspect
 
 import pytest
 
 from gridmorrow.cli import named_queries
+from gridmorrow.streaming.runner import Pace
 from tests.comparing import assert_matches_sql
+from tests.samples import AUTUMN, FORECAST_DAYS, TODAY
+
+# The statements are written for these dates: by parameter name, and for the queries that differ.
+COMMON_OPTIONS = {"today": TODAY, "forecast_date": TODAY, "day": AUTUMN, "pace": Pace(split_into=3)}
+OWN_OPTIONS = {"reconcile_given_date": {"forecast_date": AUTUMN}, "forecast_day_features": {"days": FORECAST_DAYS}}
 
 
 def _statement_of(name: str, module: str) -> str | None:
@@ -19,9 +26,14 @@ QUERIES = named_queries()
 STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := _statement_of(name, query.__module__))}
 
 
+def options_of(name: str) -> dict:
+    parameters = inspect.signature(QUERIES[name]).parameters
+    return {key: value for key, value in COMMON_OPTIONS.items() if key in parameters} | OWN_OPTIONS.get(name, {})
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, small_inputs, name):
-    assert_matches_sql(QUERIES[name](spark, small_inputs), STATEMENTS[name], small_inputs)
+    assert_matches_sql(QUERIES[name](spark, small_inputs, **options_of(name)), STATEMENTS[name], small_inputs)
 
 
 @pytest.mark.parametrize("name", ["decode_load_feed", "export_load_window", "labeled_features", "weather_request_plan"])

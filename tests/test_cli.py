@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 
 from gridmorrow import cli
-from gridmorrow.plans.defaults import TODAY
 from tests.samples import AUTUMN, column_of, instants, line, readings
 
 
@@ -14,7 +13,8 @@ def test_parameters_become_typed_options():
     options = parse("backfill_raw_store --inputs in --archive-end 2026-05-01 --chunk-days 7".split())
     assert (options.archive_end, options.chunk_days, options.history_days) == (date(2026, 5, 1), 7, 7)
     assert parse("weather_by_lead --inputs in --leads 2 3".split()).leads == [2, 3]
-    assert parse("daily_live_cycle --inputs in --from-registry".split()).today is not TODAY
+    assert parse("daily_live_cycle --inputs in".split()).today is None
+    assert parse(["stream_reconcile", "--inputs", "in", "--pace", '{"batch_bytes": 9}']).pace.batch_bytes == 9
 
 
 def test_every_command_is_listed_with_its_purpose(capsys):

@@ -14,6 +14,7 @@ from gridmorrow.sources.store import Store
 from tests.comparing import assert_same_table
 from tests.samples import (
     AUTUMN,
+    FORECAST_DAYS,
     NAN,
     SPRING,
     area,
@@ -113,7 +114,7 @@ def test_load_of_a_day_never_reaches_its_features(labeled):
 
 def test_serving_features_equal_training_features(spark, tiny_inputs):
     columns = [*FEATURE_KEYS, *FEATURES]
-    serving = queries.forecast_day_features(spark, tiny_inputs).select(columns).toArrow()
+    serving = queries.forecast_day_features(spark, tiny_inputs, days=FORECAST_DAYS).select(columns).toArrow()
     training = queries.labeled_features(spark, tiny_inputs).select(columns).toArrow()
     shared = serving.join(training, list(FEATURE_KEYS), join_type="left semi")
     assert shared.num_rows > 100

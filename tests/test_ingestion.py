@@ -99,7 +99,7 @@ def test_history_is_caught_up_from_the_first_missing_day_only(spark, inputs, sto
     }
     revised = Store(spark, folder, store_dir).raw_load.read().where("actual_load_mw = 7")
     assert column_of(revised, "observed_at") == instants(missing, last)
-    with pytest.raises(DataQualityError, match="blocked.*2026-01-08"):
+    with pytest.raises(DataQualityError, match="(?s)reports/series_with_incomplete_history.*blocked.*2026-01-08"):
         ingestion.ensure_forecast_history(spark, folder, store_dir, today, strict=True)
 
 
@@ -107,6 +107,6 @@ def test_catching_up_a_day_can_also_empty_one_of_its_hours(spark, inputs):
     folder = inputs(
         load_series=[area()], raw_load=readings(AUTUMN)[1:], load_feed=[line(AT[0], "1"), line(AT[3], None)]
     )
-    gate = ingestion.ensure_actual_day(spark, folder)
+    gate = ingestion.ensure_actual_day(spark, folder, day=AUTUMN)
     found = lookup(gate, "status", "hours_before", "hours_after", "fetched_rows", "mean_load_mw")
     assert found == {"blocked": (24, 24, 2, None)}

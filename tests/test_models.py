@@ -13,10 +13,10 @@ from gridmorrow.models import series_models
 from gridmorrow.models.backtest import backtest_point_model
 from gridmorrow.models.bundle import Bundle
 from gridmorrow.models.training_config import VERSIONS, TrainingConfig
-from gridmorrow.operators import registry
 from gridmorrow.periods import Period
 from gridmorrow.settings import FEATURE_KEYS, FEATURES, FORECAST_COLUMNS, LABEL, MODELS, WEATHER_FEATURES
-from tests.samples import column_of, feature_frame, instants, local, lookup, rows_of, version
+from gridmorrow.sources.store import Store
+from tests.samples import column_of, feature_frame, instants, local, lookup, rows_of
 
 ROUNDS = dict(zip(MODELS, (60, 5, 6, 7)))
 WINDOWS = {"train": Period("2026-01-01", "2026-01-21"), "calibration": Period("2026-01-21", "2026-02-01")}
@@ -113,17 +113,15 @@ def test_calibration_labels_widen_the_interval_but_never_shape_a_tree(rows, late
         assert row["q90_forecast_mw"] == row["raw_q90_mw"] + row["adjustment_mw"]
 
 
-def test_a_bundle_needs_its_calibration_and_a_registration_its_location(spark, frame, early, tmp_path):
-    series_models.fit(early, ROUNDS).save(str(tmp_path))
-    uncalibrated, unlocated = (
-        registry.newest_versions(frame("model_versions", [version("m", artifact_uri=location)]))
-        for location in (str(tmp_path), "")
-    )
+def test_a_bundle_needs_its_calibration_and_is_never_empty(spark, early, tmp_path):
+    series_models.fit(early, ROUNDS).save(f"{tmp_path}/uncalibrated")
     with pytest.raises(FileNotFoundError, match="calibration"):
-        Bundle.load_registered(uncalibrated)
-    with pytest.raises(DataQualityError, match="location"):
-        Bundle.load_registered(unlocated)
-    assert Bundle.load_registered(uncalibrated, strict=False).forecast(early.drop(LABEL)).isEmpty()
+        Bundle.load(spark, f"{tmp_path}/uncalibrated")
+    store = Store(spark, tmp_path)
+    for too_few, fault in ((early.limit(0), "to fit on"), (early, "to calibrate on")):
+        with pytest.raises(DataQualityError, match=fault):
+            training.fit_production_bundle(store, too_few, TrainingConfig(ROUNDS), windows=WINDOWS)
+    assert store.model_folder("production").newest() is None
 
 
 @pytest.mark.parametrize(

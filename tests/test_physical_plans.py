@@ -2,16 +2,22 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridmorrow.jobs import ingest
 from gridmorrow.operators import days
 from gridmorrow.operators.archive import Archive
 from gridmorrow.periods import Period
-from gridmorrow.plans import accuracy, dashboard, features, frames, intervals, readings
+from gridmorrow.plans import accuracy, dashboard, features, frames, intervals, readings, reconciliation
+from gridmorrow.plans.features_sql import REFRESH_FEATURES_AFTER_REVISIONS
+from gridmorrow.plans.reconciliation_sql import RECONCILE_BACKLOG
+from gridmorrow.sources.keyed_table import KeyedTable
 from gridmorrow.sources.store import Store
 from tests import samples
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -72,19 +78,53 @@ def test_recent_runs_are_cut_before_the_shuffle(large, tiny_inputs, plan_of):
     assert "365, Partial" in plan_of(dashboard.dashboard_recent_runs(large, tiny_inputs))
 
 
-def test_a_read_of_a_period_prunes_the_months_of_written_versions(spark, frame, tmp_path, plan_of):
+def test_a_read_of_a_period_prunes_the_months_of_written_versions(spark, frame, tmp_path):
     table = Store(spark, tmp_path).raw_load
     table.upsert(
         frame("raw_load", samples.readings(date(2026, 1, 31), date(2026, 2, 2))).withColumn("line_id", F.lit(1))
     )
-    assert re.search(
-        r"PartitionFilters: .*utc_month#\d+ >= 2026-02-01", plan_of(table.read(Period.of_days(date(2026, 2, 2))))
-    )
+    (opened,) = table.read(Period.of_days(date(2026, 2, 2))).inputFiles()
+    assert "utc_month=2026-02-01" in opened
+
+
+def test_the_archive_is_cut_by_one_bound_per_series(large, tiny_inputs, plan_of):
+    store = Store(large, tiny_inputs)
+    plan = plan_of(Archive().load_inside(store.raw_load.read(), store.series))
+    assert "Generate" not in plan and re.search(r"PushedFilters: .*LessThan\(observed_at", plan)
+
+
+def test_readings_are_scanned_once(large, tiny_inputs, plan_of):
+    assert plan_of(readings.hourly_load(large, tiny_inputs)).count("raw_load.parquet") == 1
+    # The one scan of the features has already made the day rows that their plan starts from.
+    assert plan_of(features.labeled_features(large, tiny_inputs)).count("raw_load.parquet") == 0
+
+
+@pytest.mark.parametrize("query", [intervals.conformal_calibration, intervals.frozen_interval_test])
+def test_calibration_pushes_its_bounds_into_the_readings(large, tiny_inputs, plan_of, monkeypatch, query):
+    monkeypatch.setattr(Store, "report", lambda store, name, rows: rows)
+    plan = plan_of(query(large, tiny_inputs))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observed_at.*LessThan\(observed_at", plan)
 
 
-def test_unfolded_archive_days_are_never_broadcast(spark, tiny_inputs, plan_of):
-    store = Store(spark, tiny_inputs)
-    assert "Broadcast" not in plan_of(Archive().load_inside(store.raw_load.read(), store.series))
+@pytest.mark.parametrize("merge", [ingest.ingest_load, ingest.ingest_weather])
+def test_both_writes_of_an_ingest_start_from_decoded_rows(spark, tiny_inputs, monkeypatch, merge):
+    written = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows: written.append(rows))
+    merge(Store(spark, tiny_inputs))
+    assert [rows.inputFiles() for rows in written] == [[], []]
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (partial(reconciliation.reconcile_backlog, today=samples.TODAY), RECONCILE_BACKLOG),
+        (features.refresh_features_after_revisions, REFRESH_FEATURES_AFTER_REVISIONS),
+    ],
+    ids=["reconcile", "refresh"],
+)
+def test_jobs_are_right_when_their_days_are_too_many_to_broadcast(large, tiny_inputs, monkeypatch, query, statement):
+    monkeypatch.setattr(days, "BROADCAST_BYTES", 1)
+    assert_matches_sql(query(large, tiny_inputs), statement, tiny_inputs)
 
 
 def test_a_selection_of_days_is_broadcast_only_within_its_size_limit(spark, frame, monkeypatch):

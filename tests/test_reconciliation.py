@@ -8,7 +8,7 @@ from gridmorrow.guards import SchemaError
 from gridmorrow.operators import runs
 from gridmorrow.plans import dashboard, reconciliation
 from gridmorrow.sources.store import Store
-from tests.samples import FETCHED, column_of, instants, line, lookup, readings, rows_of, run, values
+from tests.samples import FETCHED, TODAY, column_of, instants, line, lookup, readings, rows_of, run, values
 
 DAYS = [date(2026, 9, day) for day in range(20, 25)]
 
@@ -38,19 +38,20 @@ def state(store: Store) -> list:
 def test_one_pass_until_blocked_equals_repeating_the_oldest_run(spark, backlog, tmp_path):
     stepwise, at_once = f"{tmp_path}/stepwise", f"{tmp_path}/at_once"
     picks = [
-        lookup(reconciliation.reconcile_oldest_run(spark, backlog, stepwise), "run_id", "status") for _ in range(3)
+        lookup(reconciliation.reconcile_oldest_run(spark, backlog, stepwise, TODAY), "run_id", "status")
+        for _ in range(3)
     ]
     assert picks == [{"r1": "reconciled"}, {"r2": "reconciled"}, {"r3": "incomplete"}]
 
     progress = ("open_before", "reconciled_days", "final_status", "blocked_date", "mean_daily_mae_mw")
     for expected in ((4, 2, "incomplete", DAYS[3], 10.0), (2, 0, "incomplete", DAYS[3], None)):
-        found = lookup(reconciliation.reconcile_until_blocked(spark, backlog, at_once), "series_key", *progress)
+        found = lookup(reconciliation.reconcile_until_blocked(spark, backlog, at_once, TODAY), "series_key", *progress)
         assert found == {"A": expected}
     assert state(Store(spark, backlog, at_once)) == state(Store(spark, backlog, stepwise))
 
 
 def test_the_model_version_is_applied_before_picking(spark, backlog):
-    found = column_of(reconciliation.reconcile_oldest_run(spark, backlog, model_version="m0"), "run_id")
+    found = column_of(reconciliation.reconcile_oldest_run(spark, backlog, today=TODAY, model_version="m0"), "run_id")
     assert found == ["older-model"]
 
 
@@ -66,10 +67,10 @@ def test_a_given_date_is_rescored_without_adding_rows(spark, backlog, store_dir)
 
 
 def test_the_backlog_skips_failed_days_and_the_dashboard_sees_the_rest(spark, backlog, store_dir):
-    assert column_of(reconciliation.reconcile_backlog(spark, backlog, store_dir), "run_id") == ["r2"]
+    assert column_of(reconciliation.reconcile_backlog(spark, backlog, store_dir, TODAY), "run_id") == ["r2"]
     left_open = Store(spark, backlog, store_dir).last_report("runs_left_open")
     assert lookup(left_open, "run_id", "reason") == dict.fromkeys(("r1", "r3", "r4"), "incomplete")
-    found = lookup(reconciliation.unreconciled_runs(spark, backlog, store_dir), "queue_position", "run_id")
+    found = lookup(reconciliation.unreconciled_runs(spark, backlog, store_dir, TODAY), "queue_position", "run_id")
     assert found == {1: "r1", 2: "r3", 3: "r4"}
     assert column_of(dashboard.dashboard_daily_metrics(spark, backlog, store_dir), "valid_date") == [DAYS[0], DAYS[2]]
 

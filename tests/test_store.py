@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridmorrow import session
 from gridmorrow.guards import SchemaError
 from gridmorrow.periods import Period, to_instant
-from gridmorrow.sources.keyed_table import KeyedTable
+from gridmorrow.sources.keyed_table import MOST_LIVE_VERSIONS, KeyedTable
 from gridmorrow.sources.store import Store
 from tests.samples import lookup
 
@@ -43,16 +43,25 @@ def test_the_last_write_wins_and_an_earlier_read_stays_as_it_was(table, rows):
 
 
 def test_withdrawn_keys_stay_gone_through_compaction_and_can_return(table, rows, tmp_path):
+    table.upsert(rows({JANUARY: 8, MARCH: 9}))
     table.upsert(rows({JANUARY: 0, MARCH: 3}), withdraw=F.col("value") == 0)
     written = set(tmp_path.rglob("*"))
     table.compact()
     assert content(table.read()) == {FEBRUARY: 2, MARCH: 3}
-    assert all("version=2" in name for name in table.read().inputFiles())
+    assert all("version=3" in name for name in table.read().inputFiles())
     assert written <= set(tmp_path.rglob("*"))
     table.upsert(rows({JANUARY: 5}))
     assert content(table.read()) == {JANUARY: 5, FEBRUARY: 2, MARCH: 3}
 
 
+def test_only_crowded_months_are_compacted(table, rows):
+    table.upsert(rows({JANUARY: 7}))
+    for value in range(MOST_LIVE_VERSIONS + 2):
+        table.upsert(rows({MARCH: value}))
+    assert table.live_versions() == {"2026-01-01": [1], "2026-03-01": [MOST_LIVE_VERSIONS + 3, MOST_LIVE_VERSIONS + 4]}
+    assert content(table.read()) == {JANUARY: 7, FEBRUARY: 2, MARCH: MOST_LIVE_VERSIONS + 1}
+
+
 def test_a_write_that_fails_leaves_no_trace(table, rows):
     failing = rows({JANUARY: 7, MARCH: 8}).withColumn("note", F.when(F.col("value") == 8, F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):
