@@ -59,7 +59,7 @@ class DigestIndex:
     def catch_up(self, batch_bytes: int = BATCH_BYTES) -> None:
         """Stream the files that are new since the last call into the state, ``batch_bytes`` at a time."""
         reader = self.spark.readStream.schema(DOCUMENT_COLUMNS).option("maxBytesPerTrigger", batch_bytes)
-        rows = _with_locators(reader.parquet(self._stream_path()))
+        rows = _with_locators(reader.parquet(files.as_stream_source(self.spark, self.source)))
         arrivals = rows.select(self.digest(or_empty("text")).alias("digest"), F.struct("doc_id", *LOCATOR).alias("row"))
         entries = arrivals.groupBy("digest").agg(F.max("row").alias("row"), F.count("*").alias("seen"))
         journal = entries.unionByName(arrivals, allowMissingColumns=True).writeStream.outputMode("update")
@@ -121,11 +121,6 @@ class DigestIndex:
         newest = checkpointed(written.groupBy("batch").agg(F.max("version").alias("version")))
         return written.join(broadcast_if_small(newest), "version", "left_semi")
 
-    def _stream_path(self) -> str:
-        """A file stream takes a folder or a pattern, so a single file is named by a pattern."""
-        parent, _, name = self.source.rpartition("/")
-        return self.source if files.is_folder(self.spark, self.source) else f"{parent}/{{{name}}}"
-
 
 def find_exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The verdicts of a new :class:`DigestIndex` over all documents at ``source``."""

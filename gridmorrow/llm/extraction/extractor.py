@@ -7,17 +7,21 @@ from itertools import batched, compress
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridmorrow.guards import require_positive
 from gridmorrow.llm.batches import over_texts
 from gridmorrow.llm.expressions import readable
 from gridmorrow.llm.extraction.blocks import block_features, leaf_blocks
 from gridmorrow.llm.extraction.crf import ChainCrf
-from gridmorrow.llm.frames import with_fields
+from gridmorrow.llm.frames import bounded_sample, with_fields
+from gridmorrow.session import checkpointed
 
 # For fitting, a long page is cut into consecutive chains of so many blocks. Decoding takes it whole.
 CHAIN_BLOCKS = 64
-CHAIN_SCHEMA = pa.schema({"features": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())})
+CHAIN_SCHEMA = pa.schema(
+    {"page": pa.int64(), "features": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())}
+)
 
 
 def fit_extractor(labelled: DataFrame, max_chains: int = 3_000) -> ChainCrf:
@@ -28,8 +32,8 @@ def fit_extractor(labelled: DataFrame, max_chains: int = 3_000) -> ChainCrf:
     """
     require_positive(max_chains, "max_chains")
     pages = labelled.select(readable("html").alias("html"), readable("main_text").alias("main_text"))
-    chains = pages.mapInArrow(_labelled_chains, "features array<array<string>>, labels array<boolean>")
-    sample = chains.orderBy(F.xxhash64("features", "labels")).limit(max_chains).toArrow()
+    chains = pages.withColumn("page", F.xxhash64("html")).mapInArrow(_labelled_chains, from_arrow_schema(CHAIN_SCHEMA))
+    sample = bounded_sample(checkpointed(chains), F.xxhash64("page", "features"), max_chains).toArrow()
     return ChainCrf.fit(sample["features"].to_pylist(), sample["labels"].to_pylist())
 
 
@@ -70,9 +74,11 @@ def align(texts: list[str], main: str) -> list[bool]:
 
 def _labelled_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        features, labels = [], []
+        chains = []
         for page in batch.to_pylist():
             blocks = leaf_blocks(page["html"])
-            features.extend(batched(map(sorted, block_features(blocks)), CHAIN_BLOCKS))
-            labels.extend(batched(align([block.text for block in blocks], page["main_text"]), CHAIN_BLOCKS))
-        yield pa.RecordBatch.from_pydict({"features": features, "labels": labels}, CHAIN_SCHEMA)
+            labelled = zip(map(sorted, block_features(blocks)), align([own.text for own in blocks], page["main_text"]))
+            for chain in batched(labelled, CHAIN_BLOCKS):
+                features, labels = zip(*chain)
+                chains.append({"page": page["page"], "features": features, "labels": labels})
+        yield pa.RecordBatch.from_pylist(chains, CHAIN_SCHEMA)

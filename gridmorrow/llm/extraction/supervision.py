@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmorrow.llm.batches import over_texts
-from gridmorrow.llm.extraction.blocks import leaf_blocks
+from gridmorrow.llm.extraction.blocks import Element, leaf_blocks
+from gridmorrow.llm.frames import bounded_sample
 
 # The parts of a page: the elements that declare each, and the class names that sites commonly give it.
 PARTS = {
@@ -43,7 +44,7 @@ def starter_labels(pages: DataFrame, marked_pages: int = 400, layouts: int = 1_2
     """Rows of ``html`` and ``main_text``: the self-labelling pages with the least hashes, and random layouts."""
     marked = pages.select("html").where(F.col("html").contains("<article") | F.col("html").contains("<main"))
     declared = over_texts("html", "string", lambda: _declared_articles)
-    sample = marked.withColumn("lot", F.xxhash64("html", F.lit(seed))).orderBy("lot").limit(marked_pages)
+    sample = bounded_sample(marked, F.xxhash64("html", F.lit(seed)), marked_pages)
     random = Random(seed)
     composed = [Layout(random).page() for _ in range(layouts)]
     return sample.select("html", declared.alias("main_text")).union(
@@ -52,7 +53,7 @@ def starter_labels(pages: DataFrame, marked_pages: int = 400, layouts: int = 1_2
 
 
 def _declared_articles(htmls: pa.Array) -> pa.Array:
-    def is_content(element) -> bool:
+    def is_content(element: Element) -> bool:
         # A headline belongs to its article even where it stands in a header.
         excused = _marks_of("header") if element.tag == "h1" else frozenset()
         return bool(element.marks & ARTICLE_TAGS) and element.marks & BOILERPLATE_MARKS <= excused

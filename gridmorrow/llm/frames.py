@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 BYTES_PER_FIELD = 16
+SAMPLE_SLACK = 100
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
@@ -40,5 +41,15 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if size <= BROADCAST_LIMIT_BYTES else keys
 
 
+def bounded_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """At most ``size`` rows: those with the least ``lot``, a 64-bit hash.
+
+    A filter on the hash comes first. A bare top-k would send ``size`` rows of every partition to one task.
+    """
+    share = min((2 * size + SAMPLE_SLACK) / max(rows.count(), 1), 1)
+    drawn = set_aside(rows, lot=lot).where(F.col("lot") <= int(share * 2**64) - 2**63 - 1)
+    return restore(drawn.orderBy("lot").limit(size), rows)
+
+
 def _neutral_name(position: int) -> str:
     return f"input_{position}"

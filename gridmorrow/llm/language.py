@@ -89,7 +89,9 @@ def fit_language_model(labelled: DataFrame, longest_gram: int = 4, max_cells: in
     if not languages:
         return LanguageModel((), {})
     shares = counts.join(F.broadcast(totals), ["lang", "order"]).withColumn("share", F.col("count") / F.col("total"))
-    ranked = shares.groupBy("order", "gram").agg(F.max("share").alias("top")).orderBy(F.desc("top"), "order", "gram")
+    ranked = shares.groupBy("order", "gram").agg(F.max("share").alias("top"))
+    # Shares add up to one, so a least share bounds the entries that reach the final ranking.
+    ranked = ranked.where(F.col("top") >= UNSEEN_FRACTION / max_cells).orderBy(F.desc("top"), "order", "gram")
     kept = shares.join(F.broadcast(ranked.limit(max_cells // len(languages))), ["order", "gram"], "left_semi")
     cells = kept.select("order", "gram", "lang", "share").toArrow().to_pandas()
     return LanguageModel(languages, {order: _table(rows, languages) for order, rows in cells.groupby("order")})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridmorrow.guards import require_positive
 from gridmorrow.llm.expressions import or_empty
+from gridmorrow.llm.frames import bounded_sample
 from gridmorrow.llm.pii.candidates import KINDS, propose
 from gridmorrow.session import checkpointed
 
@@ -61,7 +62,7 @@ def fit_pii_model(
     candidates = annotated.select("spans", F.xxhash64("text").alias("lot"), F.inline(propose(or_empty("text"))))
     is_right = F.exists("spans", lambda span: F.struct(*(span[name].alias(name) for name in PLACE)) == F.struct(*PLACE))
     labelled = candidates.withColumn("label", F.coalesce(is_right, F.lit(False)).cast("double")).drop("spans")
-    sample = checkpointed(labelled.orderBy("lot", *PLACE, "proven").limit(max_candidates))
+    sample = checkpointed(bounded_sample(checkpointed(labelled), F.xxhash64("lot", *PLACE, "proven"), max_candidates))
     held_back = F.pmod("lot", F.lit(CALIBRATION_FOLDS)) == 0
     training = sample.where(~held_back).select("label", array_to_vector("features").alias("features"))
     if training.isEmpty():

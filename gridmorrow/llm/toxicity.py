@@ -20,7 +20,7 @@ from gridmorrow.guards import require_positive
 from gridmorrow.llm.batches import LetterWords, offsets_of, over_texts, slices
 from gridmorrow.llm.descent import descend
 from gridmorrow.llm.expressions import readable
-from gridmorrow.llm.frames import with_fields
+from gridmorrow.llm.frames import bounded_sample, with_fields
 from gridmorrow.session import checkpointed
 
 SENTENCE_END = r"[.!?\n…。！？]"
@@ -145,7 +145,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
     marked = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     marked = marked.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     present = marked.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    chosen = bounded_sample(checkpointed(present), F.xxhash64("doc_id"), max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy(readable("text").alias("text")).agg(F.max("toxic").alias("toxic"))
 
