@@ -113,7 +113,9 @@ def ensure_features(store: Store, period: Period = ALL_TIME, feature_set: Featur
     store_features(store, missing, feature_set=feature_set)
 
 
-def materialize(store: Store, archive: Archive, since: Bound | None = None, version: str = FEATURE_VERSION) -> DataFrame:
+def materialize(
+    store: Store, archive: Archive, since: Bound | None = None, version: str = FEATURE_VERSION
+) -> DataFrame:
     """Derive all three tables for every series' archive, or for its part from ``since`` on.
 
     Returns one row per series on what was written. The raw stores are only read.

@@ -75,14 +75,16 @@ class Period:
     def on_clocks_of(self, zone: str) -> Period:
         """The period whose bounds read in ``zone`` as these do in the default zone."""
         home = ZoneInfo(TIME_ZONE)
-        return Period(*(bound and bound.astimezone(home).replace(tzinfo=None) for bound in (self.start, self.end)), zone)
+        start, end = (bound and bound.astimezone(home).replace(tzinfo=None) for bound in (self.start, self.end))
+        return Period(start, end, zone)
 
     def with_history(self) -> Period:
         """The period with enough days before it for the features of its first day."""
         return Period(self.start and self.start - timedelta(days=LOOKBACK_DAYS + 2), self.end)
 
     def overlaps(self, other: Period) -> bool:
-        return not any(end and start and end <= start for start, end in ((self.start, other.end), (other.start, self.end)))
+        facing = (self.start, other.end), (other.start, self.end)
+        return not any(start and end and end <= start for start, end in facing)
 
     def contains(self, column: str) -> Column:
         """A filter on the bare column, which Parquet scans can push down."""

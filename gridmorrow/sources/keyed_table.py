@@ -138,7 +138,8 @@ class KeyedTable:
     def _scan(self, live: Live) -> DataFrame:
         fields = self._types | {"withdrawn": "boolean", "version": "bigint"}
         if not live:
-            return self.spark.range(0).selectExpr(*(f"NULL::{kind} AS {name}" for name, kind in fields.items())).limit(0)
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields.items())
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         folder = self._versions.folder
         paths = [f"{folder}/version={number}/utc_month={month}" for month in sorted(live) for number in live[month]]
         reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in fields.items()))

@@ -176,7 +176,8 @@ class Store:
         """Report the rejected rows and return the accepted. If ``strict``, one rejection fails."""
         rejected = self.report(name, screened.rejected)
         if strict:
-            fail_on_any(rejected, f"{name.replace('_', ' ').capitalize()}, all listed in {self._editions(name).newest()}")
+            subject = name.replace("_", " ").capitalize()
+            fail_on_any(rejected, f"{subject}, all listed in {self._editions(name).newest()}")
         return screened.accepted
 
     def once(self, name: str, stage: Callable[[], DataFrame]) -> DataFrame:

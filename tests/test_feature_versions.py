@@ -30,7 +30,8 @@ def test_a_second_zone_has_its_own_clock_changes(spark, inputs, change, hours, s
     folder = inputs(raw_load=readings(change - timedelta(days=9), change + timedelta(days=1), squared_hour))
     built = features.labeled_features(spark, folder, time_zone=HELSINKI)
     on_the_day, day_after = (
-        rows_of(built.where(Period(change + timedelta(days=days), zone=HELSINKI).contains("valid_at"))) for days in (0, 1)
+        rows_of(built.where(Period(day, zone=HELSINKI).contains("valid_at")))
+        for day in (change, change + timedelta(days=1))
     )
     assert [row["hour"] for row in on_the_day[:5]] == hours
     assert [row[LAG_1D] for row in day_after[:5]] == [0, 1, 4, slot, 16]

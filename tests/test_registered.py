@@ -134,15 +134,18 @@ def test_the_sample_bundles_predict_what_a_walk_through_their_trees_gives(spark,
     point_trees = [tree for tree in table("model_trees") if tree["model"] == "point"]
 
     def predict(name: str, row: dict) -> float:
-        return sum(walk(own["nodes"], row) for own in point_trees if own["artifact_uri"] == versions[name]["artifact_uri"])
+        location = versions[name]["artifact_uri"]
+        return sum(walk(tree["nodes"], row) for tree in point_trees if tree["artifact_uri"] == location)
 
     rows = duckdb_over(tiny_inputs).sql(LABELED_FEATURES).to_arrow_table().drop_null().to_pylist()
     features = {(row["series_key"], row["valid_at"]): row for row in rows}
     hours = operations.serve_registered_models(spark, tiny_inputs, None, ARCHIVE_END, TODAY).where("status = 'served'")
-    known = [(hour, features[key]) for hour in rows_of(hours) if (key := (hour["series_key"], hour["valid_at"])) in features]
-    assert known and all(hour["point_forecast_mw"] == pytest.approx(predict(hour["model_version"], row)) for hour, row in known)
+    known = [(hour, row) for hour in rows_of(hours) if (row := features.get((hour["series_key"], hour["valid_at"])))]
+    walked = [predict(hour["model_version"], row) for hour, row in known]
+    assert walked and [hour["point_forecast_mw"] for hour, _ in known] == pytest.approx(walked)
 
-    scored = rows_of(registry.evaluate_registered_bundles(spark, tiny_inputs).where("evaluated_rows > 0"), "evaluated_rows")[0]
+    evaluated = registry.evaluate_registered_bundles(spark, tiny_inputs).where("evaluated_rows > 0")
+    scored = rows_of(evaluated, "evaluated_rows")[0]
     name = scored["model_version"]
     own = [row for row in rows if row["series_key"] == scored["series_key"]]
     errors = [abs(row[LABEL] - predict(name, row)) for row in own if row["valid_at"] >= versions[name]["trained_at"]]

@@ -91,13 +91,14 @@ def test_the_frozen_adjustment_comes_from_calibration_rows_stray_ones_included(s
         raw_load=[reading(row["valid_at"], load) for row, load in zip(calibrated + tested, loads)],
     )
     columns = "adjustment_mw", "test_rows", "raw_coverage", "coverage", "mean_width_mw"
-    assert lookup(intervals.frozen_interval_test(spark, folder), "series_key", *columns) == {"A": (5, 4, 0.25, 0.75, 50)}
+    found = lookup(intervals.frozen_interval_test(spark, folder), "series_key", *columns)
+    assert found == {"A": (5, 4, 0.25, 0.75, 50)}
 
 
 def test_the_revision_report_sorts_each_winner_into_one_class(spark, inputs):
     folder = inputs(
         raw_load=[reading(at, load) for at, load in zip(AT, (NAN, 1.0, 1.0, 1.0, None))],
-        load_feed=[*(line(at, load) for at, load in zip(AT, ("2", "x", "4.5", "1.0", None, "3"))), line(AT[2], "9", "A", -1)],
+        load_feed=[*map(line, AT, ("2", "x", "4.5", "1.0", None, "3")), line(AT[2], "9", minutes_later=-1)],
     )
     columns = "inserted", "filled", "erased", "revised", "unchanged", "max_revision_mw"
     assert lookup(feeds.load_revision_report(spark, folder), "local_date", *columns) == {AUTUMN: (1, 1, 1, 1, 2, 3.5)}
