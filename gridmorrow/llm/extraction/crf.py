@@ -36,7 +36,8 @@ class ChainCrf:
         counts = Counter(chain.from_iterable(blocks))
         names = sorted(counts, key=lambda name: (-counts[name], name))[:max_features]
         number = {name: at for at, name in enumerate(names)}
-        block, feature = np.array([(at, number[name]) for at, own in enumerate(blocks) for name in own if name in number]).T
+        occurrences = [(at, number[name]) for at, own in enumerate(blocks) for name in own if name in number]
+        block, feature = np.array(occurrences).T
 
         lengths = np.array([len(own) for own in chains])
         present = np.arange(lengths.max()) < lengths[:, None]

@@ -140,7 +140,8 @@ class Layout:
             tag = self._random.choice(tags)
             return f"<{tag}>{inner}</{tag}>"
         tag = "section" if self._chance(0.15) else "div"
-        return f'<{tag} class="{self._random.choice(WRAPPER_NAMES if self._style == "bare" else names)}">{inner}</{tag}>'
+        name = self._random.choice(WRAPPER_NAMES if self._style == "bare" else names)
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _links(self) -> str:
         links = [f'<a href="/">{self._words(1, self._random.choice([1, 2, 9]))}</a>' for _ in range(4)]

@@ -29,7 +29,9 @@ TILE_SIDE = 512
 VALUE_BITS = 32
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE
+) -> DataFrame:
     """A row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and the text's ``digest``.
 
     ``component_id`` is the smallest id that links lead to, and the rows that bear it are kept. A pair

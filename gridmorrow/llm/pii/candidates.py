@@ -84,7 +84,9 @@ GENERATORS = (
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     # Cards in one piece or in their usual groups, also next to other numbers.
     Generator("card", r"(?<![0-9])[0-9]{13,19}+(?![0-9])"),
-    Generator("card", r"(?<![0-9-])[0-9]{4}([\h./_-]{1,3})(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
+    Generator(
+        "card", r"(?<![0-9-])[0-9]{4}([\h./_-]{1,3})(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"
+    ),
     # North American numbers, and any groups of digits after a trunk or country prefix.
     Generator("phone", r"(?<![0-9])(?:\+?1[\h.-]?)?(?:\([0-9]{3}\)|[0-9]{3})[\h.-]?[0-9]{3}[\h.-]?[0-9]{4}(?![0-9])"),
     Generator("phone", r"(?<![0-9])(?:\+|\(?0)[0-9]{1,14}+(?:[\h()./-]{1,2}[0-9]{1,8}+(?![0-9])){0,6}"),

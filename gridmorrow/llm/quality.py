@@ -121,7 +121,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return array_sum(F.transform(starts, lambda own, at: F.least(F.get(starts, at + 1) - own, F.lit(REPEAT_WINDOW))))
+        to_next = F.transform(starts, lambda own, at: F.least(F.get(starts, at + 1) - own, F.lit(REPEAT_WINDOW)))
+        return array_sum(to_next)
 
     return let(let(F.sort_array(F.transform(first_words, window)), repeated_starts), covered)
 

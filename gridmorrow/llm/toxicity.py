@@ -71,7 +71,8 @@ class Sentences:
     def spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the chosen sentences lie in their texts: from the first word up to the closing sign."""
         origin = self._words.text_starts[self.text[chosen]]
-        return self._words.starts[self._first_word[chosen]] - origin, self._stops[self._opening_stop[chosen] + 1] - origin
+        start, end = self._words.starts[self._first_word[chosen]], self._stops[self._opening_stop[chosen] + 1]
+        return start - origin, end - origin
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,8 @@ class ToxicityModel:
         bounds = [bound.astype(np.int32) for bound in sentences.spans(blamed)]
         spans = pa.StructArray.from_arrays([*bounds, sentence_score[blamed]], ["start", "end", "score"])
         by_text = pa.ListArray.from_arrays(offsets_of(np.bincount(sentences.text[blamed], minlength=len(texts))), spans)
-        return pa.StructArray.from_arrays([score, is_toxic.astype(np.int32), by_text], ["score", "predicted", "sentences"])
+        predicted = is_toxic.astype(np.int32)
+        return pa.StructArray.from_arrays([score, predicted, by_text], ["score", "predicted", "sentences"])
 
 
 def fit_toxicity_model(
@@ -117,7 +119,8 @@ def fit_toxicity_model(
     if cues.empty:
         return ToxicityModel(cues, np.zeros(0), LEAST_LEAK)
     bag = over_texts("text", BAG_COLUMNS, lambda: lambda texts: _bags(texts, cues))
-    weights, leak = _fit_noisy_or(sample.select("toxic", bag.alias("bag")).select("toxic", "bag.*").toArrow(), len(cues))
+    bags = sample.select("toxic", bag.alias("bag")).select("toxic", "bag.*")
+    weights, leak = _fit_noisy_or(bags.toArrow(), len(cues))
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 

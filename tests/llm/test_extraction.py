@@ -50,7 +50,8 @@ def test_viterbi_and_forward_backward_equal_an_enumeration():
         crf = ChainCrf({str(at): weight for at, weight in enumerate(emissions.tolist())}, transitions.tolist())
         assert crf.decode([[str(at)] for at in range(length)]) == paths[chances.argmax()].tolist()
 
-        content, counts = expectations(np.pad(emissions, (0, 2))[None], transitions, np.arange(length + 2)[None] < length)
+        padded, present = np.pad(emissions, (0, 2)), np.arange(length + 2) < length
+        content, counts = expectations(padded[None], transitions, present[None])
         assert content[0, :length] == pytest.approx(chances @ paths / chances.sum())
         assert counts.ravel() == pytest.approx(chances @ steps / chances.sum())
 

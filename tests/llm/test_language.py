@@ -20,7 +20,8 @@ TRAINING = {
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(1, text, lang) for lang, text in TRAINING.items()]
-    return fit_language_model(documents(spark, [*rows, (None, "unlabelled words", None), (3, None, "fr"), (4, "1", "es")]))
+    odd = [(None, "unlabelled words", None), (3, None, "fr"), (4, "1", "es")]
+    return fit_language_model(documents(spark, rows + odd))
 
 
 def grams(word: str, order: int) -> list[str]:

@@ -54,7 +54,7 @@ def test_the_mix_spends_each_budget_in_permuted_epochs(spark, corpus):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a b", None, None), (None, "a b", None, None), (1, "a b c d", None, "s"), (2, None), (3, " ", None, "t")]
+    rows = [(None, "a b"), (None, "a b"), (1, "a b c d", None, "s"), (2, None), (3, " ", None, "t")]
     mixed = listed(mix_sources(with_clashing_columns(documents(spark, rows))), "doc_id")
     assert [(row["doc_id"], row["source"], row["weight"]) for row in mixed] == [*[(None, None, 0.5)] * 2, (1, "s", 0.5)]
     assert untouched(mixed[0]) == set(CLASHING) - {"position"}

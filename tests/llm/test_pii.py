@@ -36,7 +36,8 @@ STRICT_PATTERNS = {
 def is_valid(kind: str, value: str) -> bool:
     digits = [int(sign) for sign in reversed(value) if sign.isdigit()]
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and checksum % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     return kind == "email" or 10 <= len(digits) <= 15
@@ -74,7 +75,8 @@ def test_the_trees_add_what_the_strict_patterns_miss_and_spare_look_alikes(spark
         "login from 2001:db8::1 failed": "login from [IP] failed",
         "paid by 4111.1111.1111.1111 then": "paid by [CARD] then",
     }
-    harmless = ["order 415-555-0199 shipped", "on 03.04.2021 at 10:30:15", "licence 4.0, version 3.", "look at this.Then"]
+    harmless = ["order 415-555-0199 shipped", "on 03.04.2021 at 10:30:15"]
+    harmless += ["licence 4.0, version 3.", "look at this.Then"]
     rows = listed(redact_pii(documents(spark, [*redactions, *harmless]), model), "doc_id")
     assert [row["redacted"] for row in rows] == [*redactions.values(), *harmless]
 

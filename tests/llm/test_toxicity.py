@@ -40,7 +40,8 @@ def test_document_labels_teach_which_sentences_offend(spark, model):
 
 def test_length_neither_condemns_nor_hides(spark, model):
     long_text = ". ".join(sentence(Random(at)) for at in range(20_000))
-    rows = listed(score_toxicity(documents(spark, [None, "", "?!", long_text, long_text + " zorblat"]), model), "doc_id")
+    texts = [None, "", "?!", long_text, long_text + " zorblat"]
+    rows = listed(score_toxicity(documents(spark, texts), model), "doc_id")
     assert [row["predicted"] for row in rows] == [0, 0, 0, 0, 1]
     assert len({row["score"] for row in rows[:4]}) == 1 and 0 < rows[0]["score"] < 0.05
 

@@ -66,7 +66,7 @@ def test_the_estimated_prior_beats_the_raw_rates(spark):
 
 
 def test_registered_domains(spark):
-    domains = {"a.b.co.uk": "b.co.uk", "a.b.c.de": "c.de", "me.pages.dev": "me.pages.dev", "10.0.0.1": "10.0.0.1", "x": "x"}
+    domains = {"a.b.co.uk": "b.co.uk", "a.b.c.de": "c.de"} | {host: host for host in ("me.pages.dev", "10.0.0.1", "x")}
     rated = host_reputation(outcomes(spark, dict.fromkeys(domains, (0, 1))), ReputationPolicy(suffixes=("pages.dev",)))
     assert {row["site"]: row["domain"] for row in listed(rated)} == domains
 
