@@ -42,7 +42,7 @@ class FrequencyTable:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, the one with the most training words first, and a table for each order."""
+    """The languages, the one with the most training letters first, and a table for each order."""
 
     languages: tuple[str, ...]
     tables: dict[int, FrequencyTable]
@@ -82,7 +82,7 @@ def fit_language_model(labelled: DataFrame, longest_gram: int = 4, max_cells: in
     require_positive(max_cells, "max_cells")
     counts = checkpointed(_count_grams(labelled.where(F.col("lang").isNotNull()), longest_gram))
     totals = checkpointed(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
-    by_size = totals.where(F.col("order") == WHOLE_WORD).orderBy(F.desc("total"), "lang")
+    by_size = totals.where(F.col("order") == 1).orderBy(F.desc("total"), "lang")
     languages = tuple(row.lang for row in by_size.take(MOST_LANGUAGES + 1))
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"The lang column has more than {MOST_LANGUAGES} values.")
@@ -102,7 +102,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the whole ``text`` is read, and nothing is shuffled. A null text, one without a letter, and
     every text under a model that learned nothing get ``und`` and 0. A tie goes to the language with
-    the most training words, then to the first by name.
+    the most training letters, then to the first by name.
     """
     return with_fields(docs, over_texts("text", "lang_pred string, score double", lambda: model.predict))
 

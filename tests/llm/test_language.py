@@ -54,7 +54,7 @@ def test_scores_equal_the_backoff_done_by_hand(model):
 
 def test_unseen_words_odd_texts_and_ties(spark, model):
     long_text = "the " * 1_000 + "und " * 300_000
-    expected = {"Heizung": "de", "anything": "en", "天空": "zh", long_text: "de", "жук": "en", "12 ?!": "und", "": "und"}
+    expected = {"Heizung": "de", "anything": "en", "天空": "zh", long_text: "de", "жук": "zh", "12 ?!": "und", "": "und"}
     rows = listed(identify_language(documents(spark, [*expected, None]), model), "doc_id")
     assert [row["lang_pred"] for row in rows] == [*expected.values(), "und"]
     assert [row["score"] for row in rows[4:]] == pytest.approx([1 / 3, 0, 0, 0])
