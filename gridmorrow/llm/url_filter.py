@@ -12,9 +12,10 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from statistics import NormalDist
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ COMMON_SUFFIX = r"(?:^|\.)((?:(?:ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2})|
 LEVELS = ("site", "domain", "suffix", "everything")
 # A prior is worth so many pages: within these bounds, or the default where siblings cannot tell.
 LEAST_STRENGTH, DEFAULT_STRENGTH, MOST_STRENGTH = 2.0, 10.0, 200.0
+# Steps around the mode of a posterior: fine near it, and wide in the tails.
+GRID = np.sinh(np.linspace(-7, 7, 200))
+LEAST_SHAPE = 1e-9
 
 
 class UrlRule(NamedTuple):
@@ -118,16 +122,24 @@ def url_path(url: str) -> Column:
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The rate that a beta variable exceeds with this probability, by Paulson's cube-root approximation.
+    """The rate that a beta variable exceeds with this probability."""
 
-    The approximation needs shapes of a half or more, so smaller ones are raised to that.
-    """
-    z = NormalDist().inv_cdf(confidence)
-    alpha, beta = F.greatest(alpha, F.lit(0.5)), F.greatest(beta, F.lit(0.5))
-    u, v = 1 / (9 * alpha), 1 / (9 * beta)
-    spread = F.sqrt(F.greatest((1 - u) ** 2 * v + (1 - v) ** 2 * u - z * z * u * v, F.lit(0.0)))
-    root = F.greatest(((1 - u) ** 2 - z * z * u) / ((1 - u) * (1 - v) + z * spread), F.lit(0.0))
-    return 1 - beta / (beta + alpha * root**3)
+    @F.arrow_udf("double")
+    def quantiles(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        shapes = zip(alphas.to_pylist(), betas.to_pylist())
+        return pa.array([_beta_quantile(*shape, 1 - confidence) for shape in shapes], pa.float64())
+
+    return quantiles(alpha, beta)
+
+
+def _beta_quantile(alpha: float, beta: float, level: float) -> float:
+    """By integration over the log odds, where the density is smooth for shapes of any size."""
+    alpha, beta = max(alpha, LEAST_SHAPE), max(beta, LEAST_SHAPE)
+    edges = np.log(alpha / beta) + min(np.sqrt(1 / alpha + 1 / beta), 1) * GRID
+    odds = (edges[1:] + edges[:-1]) / 2
+    log_density = -alpha * np.logaddexp(0, -odds) - beta * np.logaddexp(0, odds)
+    below = np.cumsum(np.exp(log_density - log_density.max()) * np.diff(edges))
+    return (1 + np.tanh(np.interp(level * below[-1], below, edges[1:]) / 2)) / 2
 
 
 def _site(host: Column) -> Column:
@@ -150,21 +162,30 @@ def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 
 
 def _prior_strength(children: DataFrame, parent: str) -> float:
-    """The beta-binomial concentration of a level, from the analysis of variance among siblings."""
-    pages, bad = F.col("pages"), F.col("bad")
+    """The beta-binomial concentration of a level, from how much siblings differ beyond chance (Kleinman, 1973).
+
+    A child's weight levels off with its size, so that one huge host does not decide for all.
+    """
+    pages, rate = F.col("pages"), F.col("bad") / F.col("pages")
+    weight = pages / (pages + DEFAULT_STRENGTH)
+
+    def around_the_mean(variance: Column) -> Column:
+        return F.sum(weight * variance) - F.sum(weight**2 * variance) / F.sum(weight)
+
     families = children.where(pages > 0).groupBy(parent)
     families = families.agg(
-        (F.count("*") - 1).alias("between_freedom"),
-        F.sum(pages - 1).alias("within_freedom"),
-        (F.sum(bad * bad / pages) - F.sum(bad) ** 2 / F.sum(pages)).alias("between"),
-        F.sum(bad - bad * bad / pages).alias("within"),
-        (F.sum(pages) - F.sum(pages * pages) / F.sum(pages)).alias("size"),
+        (F.count("*") - 1).alias("siblings"),
+        (F.sum(weight * rate**2) - F.sum(weight * rate) ** 2 / F.sum(weight)).alias("scatter"),
+        around_the_mean(F.lit(1)).alias("per_signal"),
+        around_the_mean(1 / pages).alias("per_noise"),
+        F.sum(weight * rate * (1 - rate)).alias("within"),
+        F.sum(weight * (1 - 1 / pages)).alias("within_freedom"),
     )
     sums = families.agg(*(F.sum(name).alias(name) for name in families.columns[1:])).first()
-    if not sums.between_freedom or sums.within_freedom < 1:
+    if not sums.siblings or sums.within_freedom < 1:
         return DEFAULT_STRENGTH
     noise = sums.within / sums.within_freedom
-    signal = (sums.between - sums.between_freedom * noise) / sums.size
+    signal = (sums.scatter - sums.per_noise * noise) / sums.per_signal
     return min(max(noise / signal, LEAST_STRENGTH), MOST_STRENGTH) if signal > 0 else MOST_STRENGTH
 
 

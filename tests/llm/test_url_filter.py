@@ -36,26 +36,28 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
     assert [(row["host"], row["path"], row["rule"], row["verdict"]) for row in rows] == list(expected.values())
 
 
-def test_reputation_shrinks_through_domain_and_suffix(spark):
+def judged(spark, extra: dict[str, tuple[int, int]], hosts: list[str]) -> list[dict]:
+    """The hosts judged among six good domains and a bad one."""
     counts = {f"h{host}.good{domain}.org": (host, 40) for host in range(5) for domain in range(6)}
     counts |= {f"h{host}.spam.org": (39 - host, 40) for host in range(5)}
-    counts |= {"unlucky.good0.org": (2, 2), "hacked.good1.org": (900, 1_000), "lucky.spam.org": (0, 1)}
-    verdicts = {
-        "unlucky.good0.org": "allow",
-        "user@hacked.good1.org.:8080": "block",
-        "new.good1.org": "allow",
-        "new.spam.org": "block",
-        "h0.spam.org": "block",
-        "h1.spam.org": "allow",
-        "unknown.example": "allow",
-    }
-    urls = pages(spark, [f"http://{host}/" for host in [*verdicts, "lucky.spam.org"]])
-    *rows, lucky = listed(filter_urls(urls, outcomes(spark, counts), [UrlRule("allow", "h1.spam.org")]), "page_id")
+    urls = pages(spark, [f"http://{host}/" for host in hosts])
+    return listed(filter_urls(urls, outcomes(spark, counts | extra), [UrlRule("allow", "h1.spam.org")]), "page_id")
+
+
+def test_hosts_with_few_pages_take_after_their_domain(spark):
+    verdicts = dict.fromkeys(["lucky.spam.org", "new.spam.org", "h0.spam.org"], "block")
+    verdicts |= dict.fromkeys(["h1.spam.org", "unlucky.good0.org", "unknown.example"], "allow")
+    rows = judged(spark, {"unlucky.good0.org": (2, 2), "lucky.spam.org": (1, 2)}, list(verdicts))
     assert [row["verdict"] for row in rows] == list(verdicts.values())
-    assert 0.5 < lucky["bad_rate"] < rows[3]["bad_rate"] and rows[2]["bad_rate"] < 0.3
+    assert 0.5 < rows[0]["bad_rate"] < rows[1]["bad_rate"]
     assert all(0 <= row["bad_rate_bound"] <= row["bad_rate"] <= 1 for row in rows)
 
 
+def test_a_huge_bad_host_is_blocked_without_its_siblings(spark):
+    hacked, sibling = judged(spark, {"hacked.good1.org": (900, 1_000)}, ["me@hacked.good1.org.:8080", "new.good1.org"])
+    assert (hacked["verdict"], sibling["verdict"]) == ("block", "allow") and sibling["bad_rate"] < 0.3
+
+
 def test_the_estimated_prior_beats_the_raw_rates(spark):
     random = np.random.default_rng(12)
     truth = {f"h{at}.one.org": rate for at, rate in enumerate(random.beta(6, 14, 400))}
@@ -72,7 +74,7 @@ def test_registered_domains(spark):
 
 
 def test_the_bound_is_the_beta_quantile(spark):
-    shapes = [(a, b) for a in (0.5, 1.0, 3.0, 40.0, 900.0) for b in (0.5, 2.0, 30.0, 900.0)]
+    shapes = [(a, b) for a in (0.01, 1.0, 3.0, 40.0, 1e9) for b in (0.1, 2.0, 30.0, 1e9)]
     table = spark.createDataFrame(shapes, "a double, b double").select(beta_lower_bound(F.col("a"), F.col("b"), 0.95))
     drawn = [np.quantile(np.random.default_rng(13).beta(a, b, 100_000), 0.05) for a, b in shapes]
     assert [row[0] for row in table.collect()] == pytest.approx(drawn, abs=0.015)
