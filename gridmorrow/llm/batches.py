@@ -6,13 +6,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gridmorrow.llm.expressions import readable
+from gridmorrow.session import default_to
 
 # Working arrays take tens of bytes per character, so a batch is handled in slices of about this size.
 SLICE_BYTES = 1 << 19
+# Spark would send up to 64 MB of text at once. Its buffers lie outside the heap and are kept for reuse on
+# both sides, so large batches cost every executor hundreds of MB for good.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # An odd number with well mixed bits: 2**64 divided by the golden ratio.
 HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -22,14 +26,17 @@ BatchFunction = Callable[[pa.Array], pa.Array]
 def over_texts(column: str, result_type: str, prepare: Callable[[], BatchFunction]) -> Column:
     """Map whole texts, slice by slice, with the function that ``prepare`` returns once per task.
 
-    The function never sees a null: it gets the empty text instead.
+    The function never sees a null: it gets the empty text instead. A session that has not chosen a size
+    for Arrow batches is left with a small one, because Spark reads it only when the plan runs.
     """
+    default_to(SparkSession.active(), SMALL_BATCHES)
 
     @F.arrow_udf(result_type)
     def map_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
             yield pa.concat_arrays([function(part) for part in slices(texts)])
+        pa.default_memory_pool().release_unused()
 
     return map_texts(readable(column))
 

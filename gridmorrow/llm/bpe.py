@@ -9,8 +9,8 @@ The time is linear in the length of the piece, and nothing is shuffled.
 
 import json
 import re
+from array import array
 from dataclasses import dataclass
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -58,11 +58,11 @@ class Encoder:
     """The automaton and memos of one task."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._specials = {name.encode(): [number] for name, number in vocabulary.specials.items()}
+        self._specials = {name.encode(): _packed([number]) for name, number in vocabulary.specials.items()}
         self._size = len(vocabulary.tokens)
         self._rank_of_pair: dict[int, int] = {}
         self._pair_memo: dict[int, bool] = {}
-        self._piece_memo: dict[bytes, tuple[int, ...]] = {}
+        self._piece_memo: dict[bytes, bytes] = {}
         # The rank and parts of each token that merging can produce. No other may be matched.
         self._origin = {number: (UNMERGED, 0, 0) for number, token in enumerate(vocabulary.tokens) if len(token) == 1}
         for rank, (left, right, result) in enumerate(vocabulary.merges):
@@ -93,7 +93,8 @@ class Encoder:
                 undone, right = right_rank + 1, right_edge
         return False
 
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+    def encode_piece(self, piece: bytes) -> list[int]:
+        """Find the ``last`` token of every prefix, longest candidate first, and follow them back from the end."""
         last, settled, pairs, size = [], -1, self._pair_memo, self._size
         for end, (token, length) in self._automaton.iter(piece.decode("latin-1")):
             if end == settled:
@@ -111,7 +112,7 @@ class Encoder:
         while settled >= 0:
             ids.append(last[settled])
             settled -= self._lengths[last[settled]]
-        return tuple(reversed(ids))
+        return ids[::-1]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every distinct piece of the batch is looked up or encoded once."""
@@ -121,13 +122,13 @@ class Encoder:
         pieces, first_piece = split_pieces(texts, [name.decode() for name in self._specials])
         coded, known = pieces.dictionary_encode(), self._piece_memo.get
         distinct = [known(piece) or self._learn(piece) for piece in coded.dictionary.to_numpy(zero_copy_only=False)]
-        offsets = offsets_of(np.fromiter(map(len, distinct), np.int64))
-        by_piece = pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(distinct), np.int32))
+        ids = np.frombuffer(b"".join(distinct), np.int32)
+        by_piece = pa.ListArray.from_arrays(offsets_of(np.fromiter(map(len, distinct), np.int64) // ids.itemsize), ids)
         in_order = by_piece.take(coded.indices)
         return pa.ListArray.from_arrays(in_order.offsets.take(first_piece), in_order.values)
 
-    def _learn(self, piece: bytes) -> tuple[int, ...]:
-        ids = self._specials.get(piece) or self.encode_piece(piece)
+    def _learn(self, piece: bytes) -> bytes:
+        ids = self._specials.get(piece) or _packed(self.encode_piece(piece))
         if len(piece) <= MEMO_PIECE_BYTES:
             self._piece_memo[piece] = ids
         return ids
@@ -148,7 +149,7 @@ class Decoder:
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
-    """Add the ``ids`` of the whole ``text`` and ``n_tokens``; with ``decode_again`` also the text ``decoded`` from them.
+    """Add the ``ids`` of the whole ``text``, ``n_tokens`` and, with ``decode_again``, their ``decoded`` text.
 
     A null or empty text has no tokens. Special tokens that stand in a text get their own ids; none are
     added, and nothing is truncated or padded.
@@ -197,6 +198,10 @@ def split_pieces(texts: pa.Array, specials: list[str]) -> tuple[pa.BinaryArray,
     return pa.Array.from_buffers(pa.binary(), len(positions) - 1, buffers), np.searchsorted(positions, text_starts)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 def _piece_starts(text: str, walls: np.ndarray) -> np.ndarray:
     """For each position and the end of ``text``, whether a piece starts there. No rule looks across a wall."""
     padded = CodePoints(text + " " * max(map(len, CONTRACTIONS)))
