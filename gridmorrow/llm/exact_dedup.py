@@ -10,12 +10,13 @@ combined inside each task before they reach the state, so a huge group weighs no
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmorrow.llm.expressions import or_empty
-from gridmorrow.llm.frames import broadcast_if_small
+from gridmorrow.llm.frames import broadcast_if_small, restore, set_aside
 from gridmorrow.session import (
     PARTITIONS_SETTING,
     STATE_ON_DISK,
@@ -109,7 +110,8 @@ class DigestIndex:
 
     def _record(self, batch: DataFrame, number: int) -> None:
         """Journal a micro-batch. Spark repeats one that was cut off, and then its newest version counts."""
-        files.Versions(self.spark, f"{self.folder}/journal").write(batch.withColumn("batch", F.lit(number).cast("long")))
+        numbered = batch.withColumn("batch", F.lit(number).cast("long"))
+        files.Versions(self.spark, f"{self.folder}/journal").write(numbered)
 
     def _journal(self) -> DataFrame:
         folder = f"{self.folder}/journal"
@@ -132,19 +134,38 @@ def find_exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The one kept row of each text, by the rules of :meth:`DigestIndex.verdicts`, with all its columns.
 
-    A stream needs files, so the rows are first landed in the shared folder.
+    A stream needs files. A Parquet folder that was merely read is streamed where it lies, and any other
+    table is first landed in the shared folder.
     """
-    spark = docs.sparkSession
-    landing = scratch_folder(spark, "landed")
-    names = [name if name in ("doc_id", "text") else f"other_{at}" for at, name in enumerate(docs.columns)]
-    docs.toDF(*names).write.parquet(landing)
-    dropped = find_exact_duplicates(spark, landing).where(~F.col("kept")).select(LOCATOR)
-    kept = _with_locators(spark.read.parquet(landing)).join(broadcast_if_small(dropped), LOCATOR, "left_anti")
-    return kept.select(names).toDF(*docs.columns)
-
-
-def _with_locators(rows: DataFrame) -> DataFrame:
-    return rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position"))
+    spark, source = docs.sparkSession, _folder_behind(docs)
+    if source is None:
+        source = scratch_folder(spark, "landed")
+        docs.write.parquet(source)
+    dropped = checkpointed(find_exact_duplicates(spark, source).where(~F.col("kept")).select(LOCATOR))
+    stored = spark.read.parquet(source)
+    return restore(set_aside(stored, **_locator(stored)).join(broadcast_if_small(dropped), LOCATOR, "left_anti"), docs)
+
+
+def _folder_behind(docs: DataFrame) -> str | None:
+    """The folder of Parquet files of which ``docs`` is the whole and unchanged content, if there is one."""
+    paths = set(docs.inputFiles())
+    is_bare_scan = docs._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    folders = {unquote(path.rpartition("/")[0]) for path in paths}
+    if not is_bare_scan or len(folders) != 1 or not all(path.endswith(".parquet") for path in paths):
+        return None
+    (folder,) = folders
+    listed = docs.sparkSession.read.schema(docs.schema).option("recursiveFileLookup", "true").parquet(folder)
+    is_whole = set(listed.inputFiles()) == paths
+    return folder if is_whole and docs.sparkSession.read.parquet(folder).dtypes == docs.dtypes else None
+
+
+def _locator(scan: DataFrame) -> dict[str, Column]:
+    origin = scan.metadataColumn("_metadata")
+    return dict(zip(LOCATOR, (origin["file_path"], origin["row_index"])))
+
+
+def _with_locators(scan: DataFrame) -> DataFrame:
+    return scan.withColumns(_locator(scan))
 
 
 def _regroup(claims: DataFrame, strangers: DataFrame) -> DataFrame:

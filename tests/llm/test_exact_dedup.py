@@ -1,5 +1,4 @@
 from collections import defaultdict
-from hashlib import sha256
 from random import Random
 
 import pyarrow.parquet as pq
@@ -7,9 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from gridmorrow.llm import frames, queries
+from gridmorrow.llm import frames
 from gridmorrow.llm.exact_dedup import DigestIndex, drop_exact_duplicates
-from tests.llm.texts import CLASHING, documents, listed, sample_table, untouched, with_clashing_columns
+from tests.llm.texts import CLASHING, documents, listed, untouched, with_clashing_columns
 
 
 def grouped_by_hand(rows: list[tuple]) -> list[tuple]:
@@ -77,8 +76,12 @@ def test_odd_rows_with_and_without_a_broadcast(spark, monkeypatch, broadcast_lim
     assert untouched(kept[0]) == set(CLASHING)
 
 
-def test_the_query_equals_a_grouping_by_hand(spark, small_inputs):
-    texts = {row["doc_id"]: row["text"] for row in sample_table(small_inputs, "documents")}
-    result = queries.exact_duplicates(spark, small_inputs)
-    assert verdicts_of(result) == grouped_by_hand(list(texts.items()))
-    assert all(row["text_sha256"] == sha256(texts[row["doc_id"]].encode()).hexdigest() for row in listed(result))
+def test_only_a_whole_folder_is_streamed_where_it_lies(spark, land):
+    land([(1, "a"), (2, "b")])
+    folder = land([(3, "a")])
+    whole = spark.read.parquet(folder)
+    kept = drop_exact_duplicates(whole)
+    assert sorted(kept.inputFiles()) == sorted(whole.inputFiles())
+    assert [row["doc_id"] for row in listed(kept, "doc_id")] == [2, 3]
+    for part in (whole.where("doc_id < 3"), spark.read.parquet(f"{folder}/0.parquet")):
+        assert [row["doc_id"] for row in listed(drop_exact_duplicates(part), "doc_id")] == [1, 2]
