@@ -1,3 +1,3 @@
 """Day-ahead electricity load forecasting for many grid areas, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

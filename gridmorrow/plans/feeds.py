@@ -21,7 +21,7 @@ def clean_load_readings(
 ) -> DataFrame:
     """One reading per response and instant; unreadable and conflicting lines are set aside."""
     store = Store(spark, inputs_dir, store_dir)
-    lines = load_feed.decode(store.load_feed)
+    lines = checkpointed(load_feed.decode(store.load_feed))
     instants = checkpointed(load_feed.response_instants(lines))
     return store.admit("unusable_load_lines", load_feed.clean_readings(lines, instants), strict)
 

@@ -37,6 +37,8 @@ SESSION_DEFAULTS = LENIENT_JSON | {
     # A streaming job repeats more plans in every batch than the default of 100 would keep compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression takes several calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
