@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridmorrow.guards import require_positive
 from gridmorrow.llm.expressions import or_empty
 from gridmorrow.llm.frames import bounded_sample
-from gridmorrow.llm.pii.candidates import KINDS, propose
+from gridmorrow.llm.pii.candidates import propose
 from gridmorrow.session import checkpointed
 
 PLACE = ("kind", "start", "end")
