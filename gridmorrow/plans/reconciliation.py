@@ -60,7 +60,7 @@ def reconcile_given_date(
     forecast_date: date | None = None,
     model_version: str | None = None,
 ) -> DataFrame:
-    """Catch up and score each series' newest run of one date, even if it was scored before."""
+    """Catch up and score each series' newest run of one date, by default yesterday, even if it was scored before."""
     store = Store(spark, inputs_dir, store_dir)
     scores = reconcile.reconcile_date(store, or_today(forecast_date, days_ago=1), model_version)
     return _for_all_series(store, scores, status="no_run").drop("forecast_date")
