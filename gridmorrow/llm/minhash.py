@@ -68,37 +68,35 @@ class Similarity:
         return pa.array(verdicts, pa.bool_())
 
     def merge_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The candidate pairs in tiles of posting lists. A row holds a ``coordinate`` and its ``entries``."""
+        """The candidate pairs in tiles of merged posting lists. A row holds the ``entries`` of one tile."""
         least_matches = self.least_matches
         for batch in batches:
-            for coordinate, entries in zip(batch["coordinate"].to_pylist(), batch["entries"]):
-                if pairs := list(self._merge(coordinate, entries.values, least_matches)):
+            for entries in batch["entries"]:
+                if pairs := list(self._merge(entries.values, least_matches)):
                     yield pa.record_batch([pa.array(side, pa.int64()) for side in zip(*pairs)], ["node", "partner"])
 
-    def _merge(self, coordinate: int, entries: pa.StructArray, least_matches: int) -> Iterator[tuple[int, int]]:
-        """Count each probe's collisions with the members of other components, and keep the likely pairs.
+    def _merge(self, entries: pa.StructArray, least_matches: int) -> Iterator[tuple[int, int]]:
+        """Count each probe's collisions with the members of other components, skipping those provably too far.
 
-        A pair that meets in several lists is reported by the first of them only.
+        A pair that meets in several lists is reported only by the circle that has the first of them.
         """
-        node, component, size, mask, is_probe, is_outsider = (
+        node, component, size, mask, led, is_probe, is_outsider = (
             entries.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "component", "n_shingles", "mask", "is_probe", "is_outsider")
+            for name in ("node", "component", "n_shingles", "mask", "led", "is_probe", "is_outsider")
         )
         signatures = entries.field("signature").flatten().to_numpy().reshape(-1, COORDINATES)
-        parities = entries.field("parity").to_pylist()
-        posted_earlier = (mask[:, None] >> np.arange(coordinate) & 1).astype(bool)
+        parities = Parities(entries.field("parity").to_pylist())
         for probe in np.flatnonzero(is_probe):
             # Two outsiders probe each other, so one direction is enough.
             apart = ~is_probe & (component != component[probe]) & (~is_outsider | (node < node[probe]))
-            sizes_allow = 100 * np.minimum(size, size[probe]) >= self.percent * np.maximum(size, size[probe])
-            members = np.flatnonzero(apart & sizes_allow)
-            equal = signatures[members] == signatures[probe]
-            met_earlier = (equal[:, :coordinate] & posted_earlier[members] & posted_earlier[probe]).any(axis=1)
-            members = members[~met_earlier & (np.count_nonzero(equal, axis=1) >= least_matches)]
-            allowed = (size[members] + size[probe]) * (100 - self.percent) // (100 + self.percent)
-            for member, differences in zip(members.tolist(), allowed.tolist()):
-                if least_difference(parities[probe], parities[member]) <= differences:
-                    yield node[probe], node[member]
+            allowed = (size + size[probe]) * (100 - self.percent) // (100 + self.percent)
+            members = np.flatnonzero(apart & (np.abs(size - size[probe]) <= allowed))
+            members = members[parities.least_differences(probe, members) <= allowed[members]]
+            equal = np.packbits(signatures[members] == signatures[probe], bitorder="little").view("<u8")
+            meetings = equal.view(np.int64) & mask[members] & mask[probe]
+            meet_here_first = (meetings & -meetings & led[probe]) != 0
+            for partner in node[members[meet_here_first & (np.bitwise_count(equal) >= least_matches)]].tolist():
+                yield node[probe], partner
 
     def _shingle_hashes(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text, a 64-bit hash of each of its shingles. Each distinct word of the batch is hashed once."""
@@ -118,17 +116,25 @@ class Similarity:
         return np.split(hashes, offsets_of(shingles)[1:-1])
 
 
-def least_difference(parity: bytes, other: bytes) -> int:
-    """A lower bound on the number of shingles that only one of two texts has (Sandes et al., 2017).
+class Parities:
+    """The parity bitmaps of some texts (Sandes et al., 2017). Unlike widths are folded to the narrower."""
 
-    Shared shingles flip the same bit in both bitmaps, so each differing bit needs an unshared one.
-    """
-    bits = int.from_bytes(parity, "little") ^ int.from_bytes(other, "little")
-    narrow, wide = sorted((8 * len(parity), 8 * len(other)))
-    while wide > narrow:
-        wide //= 2
-        bits = (bits >> wide) ^ (bits & ((1 << wide) - 1))
-    return bits.bit_count()
+    def __init__(self, bitmaps: list[bytes]):
+        self._bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
+        self._widths = np.array([len(bitmap) for bitmap in self._bitmaps])
+        self._folded: dict[int, np.ndarray] = {}
+
+    def least_differences(self, one: int, others: np.ndarray) -> np.ndarray:
+        """For each of the others, a lower bound on the shingles that only it or the one has.
+
+        Shared shingles flip the same bit in both bitmaps, so each differing bit needs an unshared one.
+        """
+        width = self._widths[others].min(initial=self._widths[one])
+        if width not in self._folded:
+            foldable = (bitmap.reshape(-1, width) for bitmap in self._bitmaps if len(bitmap) >= width)
+            self._folded[width] = np.array([np.bitwise_xor.reduce(parts) for parts in foldable])
+        folded, row = self._folded[width], np.cumsum(self._widths >= width) - 1
+        return np.bitwise_count(folded[row[others]] ^ folded[row[one]]).sum(axis=1)
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:

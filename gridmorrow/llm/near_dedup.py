@@ -3,14 +3,14 @@
 1. Equal texts become one node. Each node is posted under every (coordinate, value) of its signature.
 2. A pair needs T collisions. So a node skips its T - 1 longest lists and is merged only in the rest,
    its prefix: two nodes with T collisions always meet there. Skipped lists count from the signatures.
-3. Every node is first compared with just the leaders of its lists. That joins a group of near
-   copies of any size with linear work.
-4. The members that a list then still has outside its leader's component probe the whole list, in
+3. Lists with the same leader are merged into its circle, and every node is first compared with just its
+   leaders. That joins a group of near copies of any size with linear work.
+4. The members that a circle then still has outside its leader's component probe the whole circle, in
    tiles of bounded size. Pairs inside a component are skipped, as they cannot change the result.
 5. Pairs that reach T are confirmed on their full shingle sets, and the links form components.
 
-No list or partner is capped, and nothing is collected. Only step 4 can take more than linear work: its
-outsiders times the length of their lists.
+No list or partner is capped, and nothing is collected. Only step 4 can take more than linear work: the
+outsiders of a circle times its size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from gridmorrow.llm.frames import broadcast_if_small, restore, set_aside
 from gridmorrow.llm.minhash import SKETCH_COLUMNS, Similarity
 from gridmorrow.session import checkpointed
 
-TILE_SIDE = 512
+TILE_SIDE = 1024
 # A list is keyed by its coordinate in the high half of a long, and its value in the low half.
 VALUE_BITS = 32
 
@@ -45,15 +45,15 @@ def find_near_duplicates(
     sketched = checkpointed(rows.select("doc_id", "digest", sketch))
     nodes = _distinct_texts(sketched)
 
-    postings = _prefix_postings(nodes, similarity.least_matches)
-    posted = checkpointed(nodes.join(postings.select("node").distinct(), "node"))
+    circles = _circles(_prefix_postings(nodes, similarity.least_matches))
+    posted = checkpointed(nodes.join(circles.select("node").distinct(), "node"))
     wanted = broadcast_if_small(posted.select("digest", "node"))
     texts = checkpointed(rows.join(wanted, "digest").groupBy("node").agg(F.first(readable("text")).alias("text")))
 
-    with_leaders = postings.where(F.col("node") != F.col("leader")).select("node", F.col("leader").alias("partner"))
-    likely = _with_enough_collisions(with_leaders.distinct(), posted, similarity.least_matches)
+    with_leaders = circles.where(F.col("node") != F.col("leader")).select("node", F.col("leader").alias("partner"))
+    likely = _with_enough_collisions(with_leaders, posted, similarity.least_matches)
     components = connected_components(_confirmed(likely, texts, similarity))
-    tiles = _open_tiles(postings, components, posted, tile_side)
+    tiles = _open_tiles(circles, components, posted, tile_side)
     late_links = _confirmed(tiles.mapInArrow(similarity.merge_tiles, "node long, partner long"), texts, similarity)
     if not late_links.isEmpty():
         components = connected_components(components.union(late_links))
@@ -81,10 +81,9 @@ def _distinct_texts(sketched: DataFrame) -> DataFrame:
 
 
 def _prefix_postings(nodes: DataFrame, least_matches: int) -> DataFrame:
-    """Rows of ``list``, ``node``, the ``mask`` of the node's prefix coordinates, and the list's ``leader``.
+    """Rows of ``list`` and ``node``, with the ``mask`` of the node's prefix coordinates and its total ``collisions``.
 
-    Lists of one node cannot make a collision and are left out, and with them most nodes. The leader is
-    the member with the most collisions overall, which is the one nearest to the centre of a group.
+    Lists of one node cannot make a collision and are left out, and with them most nodes.
     """
     coordinate, value = F.col("coordinate").cast("long"), F.col("value").cast("long")
     key = F.shiftleft(coordinate, VALUE_BITS).bitwiseOR(value.bitwiseAND((1 << VALUE_BITS) - 1)).alias("list")
@@ -97,18 +96,22 @@ def _prefix_postings(nodes: DataFrame, least_matches: int) -> DataFrame:
     prefixes = shared.where(F.size("lists") >= least_matches).select("node", "collisions", prefix)
     mask = F.aggregate("prefix", F.lit(0).cast("long"), lambda bits, key: bits.bitwiseOR(_coordinate_bit(key)))
     masked = prefixes.withColumn("mask", mask)
-    kept = checkpointed(masked.select(F.explode("prefix").alias("list"), "node", "mask", "collisions"))
-    leaders = kept.groupBy("list").agg(F.max_by("node", "collisions").alias("leader"), F.count("*").alias("members"))
-    leaders = checkpointed(leaders.where(F.col("members") > 1))
-    return checkpointed(kept.join(leaders, "list").select("list", "node", "mask", "leader"))
+    return checkpointed(masked.select(F.explode("prefix").alias("list"), "node", "mask", "collisions"))
 
 
-def _coordinate(key: Column) -> Column:
-    return F.shiftright(key, VALUE_BITS).cast("int")
+def _circles(postings: DataFrame) -> DataFrame:
+    """Rows of ``leader``, ``node`` and ``mask``, with the coordinates at which the node is ``led`` by that leader.
+
+    A list's leader is its member with the most collisions, which is the one nearest to the centre of a group.
+    """
+    leader = F.max_by("node", F.struct("collisions", "node")).alias("leader")
+    leaders = postings.groupBy("list").agg(leader, F.count("*").alias("members")).where(F.col("members") > 1)
+    followers = postings.join(checkpointed(leaders), "list").groupBy("leader", "node", "mask")
+    return checkpointed(followers.agg(F.bit_or(_coordinate_bit(F.col("list"))).alias("led")))
 
 
 def _coordinate_bit(key: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), _coordinate(key))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, VALUE_BITS).cast("int"))
 
 
 def _both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -127,11 +130,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return checkpointed(_both_sides(pairs, texts, "text").where(reaches_threshold).select("node", "partner"))
 
 
-def _open_tiles(postings: DataFrame, components: DataFrame, posted: DataFrame, side: int) -> DataFrame:
-    """The lists that span several components, cut into tiles of about ``side`` outsiders by ``side`` members."""
-    members = with_component(postings, components).join(components.toDF("leader", "core"), "leader", "left")
+def _open_tiles(circles: DataFrame, components: DataFrame, posted: DataFrame, side: int) -> DataFrame:
+    """The circles that span several components, cut into tiles of about ``side`` outsiders by ``side`` members."""
+    members = with_component(circles, components).join(components.toDF("leader", "core"), "leader", "left")
     members = checkpointed(members.withColumn("is_outsider", F.col("component") != F.coalesce("core", "leader")))
-    grids = members.groupBy("list").agg(
+    grids = members.groupBy("leader").agg(
         F.ceil(F.count_if("is_outsider") / side).alias("height"), F.ceil(F.count("*") / side).alias("width")
     )
 
@@ -147,10 +150,9 @@ def _open_tiles(postings: DataFrame, components: DataFrame, posted: DataFrame, s
     as_member = F.transform(along("height"), lambda row: place(row, own("width"), False))
     as_probe = F.transform(along("width"), lambda column: place(own("height"), column, True))
     places = F.when(F.col("is_outsider"), F.concat(as_member, as_probe)).otherwise(as_member)
-    entries = members.join(checkpointed(grids.where(F.col("height") > 0)), "list").join(posted, "node")
-    entry = F.struct("node", "component", "n_shingles", "signature", "parity", "mask", "is_probe", "is_outsider")
-    tiles = entries.select("*", F.inline(places)).groupBy("list", "tile").agg(F.collect_list(entry).alias("entries"))
-    return tiles.select(_coordinate(F.col("list")).alias("coordinate"), "entries")
+    entries = members.join(checkpointed(grids.where(F.col("height") > 0)), "leader").join(posted, "node")
+    entry = F.struct("node", "component", "n_shingles", "signature", "parity", "mask", "led", "is_probe", "is_outsider")
+    return entries.select("*", F.inline(places)).groupBy("leader", "tile").agg(F.collect_list(entry).alias("entries"))
 
 
 def _verdicts(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
