@@ -22,9 +22,10 @@ from gridmorrow.llm.components import connected_components, with_component
 from gridmorrow.llm.expressions import or_empty, readable
 from gridmorrow.llm.frames import broadcast_if_small, restore, set_aside
 from gridmorrow.llm.minhash import SKETCH_COLUMNS, Similarity
-from gridmorrow.session import checkpointed
+from gridmorrow.session import checkpointed, task_count
 
-TILE_SIDE = 1024
+# Longer sides copy each member to fewer tiles, and take more memory in a task.
+LEAST_TILE_SIDE, TILE_SIDE = 64, 1024
 # A list is keyed by its coordinate in the high half of a long, and its value in the low half.
 VALUE_BITS = 32
 
@@ -130,13 +131,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return checkpointed(_both_sides(pairs, texts, "text").where(reaches_threshold).select("node", "partner"))
 
 
-def _open_tiles(circles: DataFrame, components: DataFrame, posted: DataFrame, side: int) -> DataFrame:
-    """The circles that span several components, cut into tiles of about ``side`` outsiders by ``side`` members."""
+def _open_tiles(circles: DataFrame, components: DataFrame, posted: DataFrame, longest_side: int) -> DataFrame:
+    """The circles that span several components, cut into square tiles of outsiders by members.
+
+    A large circle gets a tile for every task of the cluster, and more if their sides would be too long.
+    """
     members = with_component(circles, components).join(components.toDF("leader", "core"), "leader", "left")
     members = checkpointed(members.withColumn("is_outsider", F.col("component") != F.coalesce("core", "leader")))
-    grids = members.groupBy("leader").agg(
-        F.ceil(F.count_if("is_outsider") / side).alias("height"), F.ceil(F.count("*") / side).alias("width")
-    )
+    outsiders, size = F.count_if("is_outsider"), F.count("*")
+    even_share = F.sqrt(outsiders / task_count(circles.sparkSession) * size)
+    side = F.least(F.greatest(even_share, F.lit(LEAST_TILE_SIDE)), F.lit(longest_side))
+    grids = members.groupBy("leader").agg(F.ceil(outsiders / side).alias("height"), F.ceil(size / side).alias("width"))
 
     def own(extent: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(extent))
