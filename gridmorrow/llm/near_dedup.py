@@ -25,7 +25,7 @@ from gridmorrow.llm.minhash import SKETCH_COLUMNS, Similarity
 from gridmorrow.session import checkpointed, task_count
 
 # Longer sides copy each member to fewer tiles, and take more memory in a task.
-LEAST_TILE_SIDE, TILE_SIDE = 64, 1024
+LEAST_TILE_SIDE, TILE_SIDE = 128, 1024
 # A list is keyed by its coordinate in the high half of a long, and its value in the low half.
 VALUE_BITS = 32
 
