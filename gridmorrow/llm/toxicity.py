@@ -28,14 +28,15 @@ STEM_LENGTHS = (4, 5, 6, 7)
 RESULT_COLUMNS = "score double, predicted int, sentences array<struct<start: int, end: int, score: double>>"
 BAG_COLUMNS = "sentence array<int>, cue array<int>"
 
-SENTENCE_BIAS = -1.0
+# The log odds that a sentence's cues must overcome, so that one weak cue says little and several say much.
+SENTENCE_BIAS = -3.0
 # A cue must occur in so many toxic documents, and so many times as often in them as in the others.
 LEAST_SUPPORT = 2
 LEAST_LIFT = 4.0
 # The cost of a weight and of half its square, in nats. The first keeps chance cues at zero, and the second
 # shares the weight among cues that occur together, any of which may come alone in a new text.
 SPARSITY = 0.3
-RIDGE = 0.1
+RIDGE = 0.3
 LEAST_LEAK = 1e-4
 
 
