@@ -120,8 +120,10 @@ def fit_toxicity_model(
     if cues.empty:
         return ToxicityModel(cues, np.zeros(0), LEAST_LEAK)
     bag = over_texts("text", BAG_COLUMNS, lambda: lambda texts: _bags(texts, cues))
-    bags = sample.select("toxic", bag.alias("bag")).select("toxic", "bag.*")
-    weights, leak = _fit_noisy_or(bags.toArrow(), len(cues))
+    bags = checkpointed(sample.select("toxic", F.xxhash64("text").alias("lot"), bag.alias("bag")))
+    # One id may stand for any number of texts, so the bound on ids does not yet bound what is collected.
+    fitted_on = bounded_sample(bags, F.col("lot"), max_documents).select("toxic", "bag.*")
+    weights, leak = _fit_noisy_or(fitted_on.toArrow(), len(cues))
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 

@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from gridmorrow.llm import queries
+from gridmorrow.llm import queries, toxicity
 from gridmorrow.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.texts import CLASHING, documents, listed, random_words, sample_table, untouched, with_clashing_columns
 
@@ -55,6 +55,20 @@ def test_odd_tables(spark, model):
     assert drop_toxic(docs, untaught).count() == 3
 
 
+def test_the_sample_stays_bounded_when_one_id_has_many_texts(spark, monkeypatch):
+    random, fit, collected = Random(3), toxicity._fit_noisy_or, []
+
+    def counting_fit(bags, cue_count):
+        collected.append(len(bags))
+        return fit(bags, cue_count)
+
+    monkeypatch.setattr(toxicity, "_fit_noisy_or", counting_fit)
+    rows = [(at % 2, sentence(random, *INSULTS[: at % 2])) for at in range(200)]
+    labels = spark.createDataFrame([(0, 0), (1, 1)], LABEL_SCHEMA)
+    fit_toxicity_model(documents(spark, rows), labels, max_documents=30)
+    assert collected == [30]
+
+
 def test_held_out_accuracy(spark, small_inputs):
     truth = {row["doc_id"]: row["toxic"] for row in sample_table(small_inputs, "labels")}
     rows = [row for row in listed(queries.toxicity_scores(spark, small_inputs)) if row["held_out"]]
