@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmorrow.llm.frames import written
 from gridmorrow.session import checkpointed
 
 
@@ -16,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     takes logarithmically many rounds. Parents come from a partial aggregate, so a hub costs no task more
     than its share.
     """
-    edges = checkpointed(_downward(links.toDF("one", "other")))
+    edges = written(_downward(links.toDF("one", "other")), "edges")
     while True:
         parents = checkpointed(edges.groupBy("high").agg(F.min("low").alias("parent")))
         ends = edges.join(parents, "high").join(parents.toDF("low", "grandparent"), "low", "left")
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.when(is_hook, F.col("high")).otherwise(F.col("parent")).alias("one"),
             F.coalesce("grandparent", "low").alias("other"),
             (~is_hook | F.col("grandparent").isNotNull()).alias("changed"),
-        ).transform(checkpointed)
+        ).transform(written, "edges")
         if not moved.where("changed").count():
             return parents.toDF("node", "component")
         edges = _downward(moved)

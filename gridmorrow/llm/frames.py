@@ -7,6 +7,8 @@ aggregate on that key: only then can adaptive execution split the hot partition.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmorrow.session import scratch_folder
+
 BROADCAST_LIMIT_BYTES = 32 << 20
 BYTES_PER_FIELD = 16
 SAMPLE_SLACK = 100
@@ -51,5 +53,16 @@ def bounded_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
     return restore(drawn.orderBy("lot").limit(size), rows)
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows as read back from a new table in the shared folder, for loops that join a result with itself.
+
+    A checkpoint inherits the size estimate of its plan, which is the product of the joined sides. In a loop
+    that number gains digits exponentially until planning stalls, whereas a table has its measured size.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _neutral_name(position: int) -> str:
     return f"input_{position}"
