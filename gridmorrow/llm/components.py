@@ -32,6 +32,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _downward(moved)
 
 
+def with_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links are added."""
+    return components if links.isEmpty() else connected_components(components.union(links))
+
+
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``."""
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

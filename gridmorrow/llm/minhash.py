@@ -15,6 +15,7 @@ from gridmorrow.llm.batches import HASH_BASE, expand_ranges, offsets_of
 # The coordinates of a signature. Which of them a text is posted under fits into one 64-bit mask.
 COORDINATES = 64
 SKETCH_COLUMNS = "n_shingles bigint, signature array<int>, parity binary"
+PROBE_COLUMNS = "leader bigint, node bigint, partners array<bigint>, candidates bigint, distance double"
 PARITY_BITS_PER_SHINGLE = 4
 
 
@@ -67,15 +68,23 @@ class Similarity:
             verdicts.append(shared > 0 and 100 * shared >= self.percent * (len(one) + len(two) - shared))
         return pa.array(verdicts, pa.bool_())
 
-    def merge_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The candidate pairs in tiles of merged posting lists. A row holds the ``entries`` of one tile."""
-        least_matches = self.least_matches
-        for batch in batches:
-            for entries in batch["entries"]:
-                if pairs := list(self._merge(entries.values, least_matches)):
-                    yield pa.record_batch([pa.array(side, pa.int64()) for side in zip(*pairs)], ["node", "partner"])
+    def merge_tiles(self, batches: Iterator[pa.RecordBatch], nearest_only: bool) -> Iterator[pa.RecordBatch]:
+        """Merge tiles of posting lists, each a row of its ``leader`` and ``entries``.
 
-    def _merge(self, entries: pa.StructArray, least_matches: int) -> Iterator[tuple[int, int]]:
+        Every probe with ``candidates`` gets a row of their number, the least ``distance`` among them, and
+        as its ``partners`` either all of them or the nearest.
+        """
+        least_matches, names = self.least_matches, ["leader", "node", "partners", "candidates", "distance"]
+        for batch in batches:
+            for leader, entries in zip(batch["leader"].to_pylist(), batch["entries"]):
+                probes = [
+                    (leader, node, partners[:1] if nearest_only else partners, len(partners), distance)
+                    for node, partners, distance in self._merge(entries.values, least_matches)
+                ]
+                if probes:
+                    yield pa.record_batch([pa.array(column) for column in zip(*probes)], names)
+
+    def _merge(self, entries: pa.StructArray, least_matches: int) -> Iterator[tuple[int, np.ndarray, float]]:
         """Count each probe's collisions with the members of other components, skipping those provably too far.
 
         A pair that meets in several lists is reported only by the circle that has the first of them.
@@ -91,12 +100,16 @@ class Similarity:
             apart = ~is_probe & (component != component[probe]) & (~is_outsider | (node < node[probe]))
             allowed = (size + size[probe]) * (100 - self.percent) // (100 + self.percent)
             members = np.flatnonzero(apart & (np.abs(size - size[probe]) <= allowed))
-            members = members[parities.least_differences(probe, members) <= allowed[members]]
+            differences = parities.least_differences(probe, members)
+            in_reach = differences <= allowed[members]
+            members, differences = members[in_reach], differences[in_reach]
             equal = np.packbits(signatures[members] == signatures[probe], bitorder="little").view("<u8")
             meetings = equal.view(np.int64) & mask[members] & mask[probe]
             meet_here_first = (meetings & -meetings & led[probe]) != 0
-            for partner in node[members[meet_here_first & (np.bitwise_count(equal) >= least_matches)]].tolist():
-                yield node[probe], partner
+            found = meet_here_first & (np.bitwise_count(equal) >= least_matches)
+            if found.any():
+                distances = differences[found] / (size[members[found]] + size[probe])
+                yield node[probe], node[members[found]][np.argsort(distances, kind="stable")], distances.min()
 
     def _shingle_hashes(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text, a 64-bit hash of each of its shingles. Each distinct word of the batch is hashed once."""

@@ -6,22 +6,26 @@
 3. Lists with the same leader are merged into its circle, and every node is first compared with just its
    leaders. That joins a group of near copies of any size with linear work.
 4. The members that a circle then still has outside its leader's component probe the whole circle, in
-   tiles of bounded size. Pairs inside a component are skipped, as they cannot change the result.
+   tiles of bounded size. One link is enough to join a component, so each tries its nearest candidate
+   first. Circles with untried candidates are probed once more, in full. Pairs inside a component are
+   skipped, as they cannot change the result.
 5. Pairs that reach T are confirmed on their full shingle sets, and the links form components.
 
 No list or partner is capped, and nothing is collected. Only step 4 can take more than linear work: the
 outsiders of a circle times its size.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmorrow.guards import require_positive
 from gridmorrow.llm.batches import over_texts
-from gridmorrow.llm.components import connected_components, with_component
+from gridmorrow.llm.components import connected_components, with_component, with_links
 from gridmorrow.llm.expressions import or_empty, readable
 from gridmorrow.llm.frames import broadcast_if_small, restore, set_aside
-from gridmorrow.llm.minhash import SKETCH_COLUMNS, Similarity
+from gridmorrow.llm.minhash import PROBE_COLUMNS, SKETCH_COLUMNS, Similarity
 from gridmorrow.session import checkpointed, task_count
 
 # Longer sides copy each member to fewer tiles, and take more memory in a task.
@@ -54,10 +58,13 @@ def find_near_duplicates(
     with_leaders = circles.where(F.col("node") != F.col("leader")).select("node", F.col("leader").alias("partner"))
     likely = _with_enough_collisions(with_leaders, posted, similarity.least_matches)
     components = connected_components(_confirmed(likely, texts, similarity))
-    tiles = _open_tiles(circles, components, posted, tile_side)
-    late_links = _confirmed(tiles.mapInArrow(similarity.merge_tiles, "node long, partner long"), texts, similarity)
-    if not late_links.isEmpty():
-        components = connected_components(components.union(late_links))
+
+    nearest = _nearest_candidates(_open_tiles(circles, components, posted, tile_side), similarity)
+    components = with_links(components, _confirmed(nearest, texts, similarity))
+    unsettled = checkpointed(nearest.where(F.col("candidates") > 1).select("leader").distinct())
+    if not unsettled.isEmpty():
+        tiles = _open_tiles(circles.join(unsettled, "leader"), components, posted, tile_side)
+        components = with_links(components, _confirmed(_all_candidates(tiles, similarity), texts, similarity))
     return _verdicts(sketched, with_component(nodes.select("node", "digest", "doc_id"), components))
 
 
@@ -160,6 +167,18 @@ def _open_tiles(circles: DataFrame, components: DataFrame, posted: DataFrame, lo
     return entries.select("*", F.inline(places)).groupBy("leader", "tile").agg(F.collect_list(entry).alias("entries"))
 
 
+def _nearest_candidates(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``leader`` and outsider ``node`` that has any, its number of ``candidates`` and the nearest ``partner``."""
+    probes = tiles.mapInArrow(partial(similarity.merge_tiles, nearest_only=True), PROBE_COLUMNS)
+    partner = F.min_by(F.col("partners")[0], "distance").alias("partner")
+    return checkpointed(probes.groupBy("leader", "node").agg(partner, F.sum("candidates").alias("candidates")))
+
+
+def _all_candidates(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    probes = tiles.mapInArrow(partial(similarity.merge_tiles, nearest_only=False), PROBE_COLUMNS)
+    return probes.select("node", F.explode("partners").alias("partner"))
+
+
 def _verdicts(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
     least_ids = checkpointed(nodes.groupBy("component").agg(F.min("doc_id").alias("least_id")))
     by_text = nodes.join(least_ids, "component").select("digest", "least_id")
