@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from gridmorrow.jobs import materialize
+from gridmorrow.models import series_models
 from gridmorrow.sources.store import Store
 from tests import samples
 
@@ -56,3 +57,18 @@ def test_a_feature_version_is_read_without_merging_it_with_another(large, inputs
     assert (sorted(unrevised), moved) == (sorted(rows.collect()), 0)
     labels = samples.column_of(materialize.stored_features(store), "actual_load_mw")
     assert (len(labels), labels.count(-1.0)) == (HOURS - 7 * 24, 28 * 24)
+
+
+@pytest.fixture
+def labeled(large, inputs, store_dir):
+    folder = inputs(raw_load=samples.readings(FIRST, LAST), raw_weather=samples.weather(FIRST, LAST))
+    return materialize.derive_features(Store(large, folder, store_dir)).accepted.checkpoint()
+
+
+def test_fitting_four_models_for_selected_rounds_shuffles_the_rows_once(large, labeled, shuffling):
+    rounds = {"point": 2, "q10": 3, "q50": 4}
+    selected = large.createDataFrame([("A", *pair) for pair in rounds.items()], ["series_key", "model", "best_round"])
+    models = series_models.fit(labeled, dict.fromkeys([*rounds, "q90"], 5), series_rounds=selected)
+    fitted, moved = shuffling(models.table.collect)
+    assert {row.model: row.rounds for row in fitted} == rounds | {"q90": 5}
+    assert moved < HOURS
