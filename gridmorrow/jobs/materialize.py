@@ -167,11 +167,13 @@ def refresh_features(store: Store, revised: DataFrame) -> DataFrame:
     stale = checkpointed(eligible.join(up_to_date, DAY_KEYS, "left_anti"))
 
     needed = DaySelection(_shifted(stale, [-offset for offset in AFFECTED_DAYS]))
-    readings, weather = (needed.narrow(table.read(needed.period)) for table in (store.raw_load, store.raw_weather))
+    rebuilt = DaySelection(stale)
+    readings = needed.narrow(store.raw_load.read(needed.period))
+    weather = rebuilt.narrow(store.raw_weather.read(rebuilt.period))
     fresh = features.day_features(stale, hourly.load_by_day(readings), store.holidays, weather)
 
     compared = (*LOAD_FEATURES, LABEL)
-    stored = needed.narrow(stored_features(store, needed.period), "valid_at")
+    stored = rebuilt.narrow(stored_features(store, rebuilt.period), "valid_at")
     old = stored.select(*FEATURE_KEYS, F.struct(*compared).alias("old"))
     differs = " OR ".join(
         f"isnull({name}) != isnull(old.{name}) OR abs({name} - old.{name}) > {SAME_WITHIN_MW}" for name in compared

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
+from gridmorrow.operators.sieve import SIEVE_BYTES, Sieve
 from gridmorrow.periods import ALL_TIME, Period
 from gridmorrow.session import spread
 from gridmorrow.settings import TIME_ZONE
@@ -107,8 +108,13 @@ class DaySelection:
     def narrow(self, readings: DataFrame, time_column: str = "observed_at") -> DataFrame:
         """At least the readings of these days.
 
-        A small selection is broadcast and drops all other readings during the scan. A large one
-        drops nothing: shuffling raw readings to filter them would cost more than aggregating them
-        first and joining the days afterwards, which every caller does anyway.
+        A small selection is broadcast and drops all other readings during the scan. Of a large one only
+        a sieve is broadcast, which lets some others through: shuffling raw readings to filter them would
+        cost more than aggregating them first and joining the days afterwards, which every caller does anyway.
         """
-        return within_days(readings, F.broadcast(self.days), time_column) if self._fits_broadcast else readings
+        if self._fits_broadcast:
+            return within_days(readings, F.broadcast(self.days), time_column)
+        if SIEVE_BYTES > BROADCAST_BYTES:
+            return readings
+        dated = readings.withColumn("local_date", clock.local_date(time_column))
+        return Sieve(self.days, *DAY_KEYS).possible(dated).drop("local_date")

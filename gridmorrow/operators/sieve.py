@@ -1,0 +1,31 @@
+"""Sorting out rows during their scan, by a set of keys that is too large to broadcast."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SIEVE_BYTES = 32 * 2**20
+# What 64 bits weigh as a row of a broadcast table.
+BYTES_PER_WORD = 64
+
+
+class Sieve:
+    """One bit for the hash of each key of ``listed``, in a table that never outgrows ``SIEVE_BYTES``.
+
+    A listed key always matches. Another one matches if it shares a bit, which gets likelier as the table
+    fills, so an exact join must follow. The keys must have the same types on both sides.
+    """
+
+    def __init__(self, listed: DataFrame, *keys: Column | str):
+        digest = F.xxhash64(*keys)
+        word, bit = F.pmod(F.shiftright(digest, 6), SIEVE_BYTES // BYTES_PER_WORD), F.pmod(digest, 64).cast("int")
+        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        self._words = F.broadcast(listed.groupBy(word.alias("sieve_word")).agg(bits.alias("sieve_bits")))
+        self._matches = (word == F.col("sieve_word")) & (F.getbit("sieve_bits", bit) == 1)
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """At least the rows whose key is listed."""
+        return rows.join(self._words, self._matches, "left_semi")
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """All rows that are not :meth:`possible`."""
+        return rows.join(self._words, self._matches, "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from gridmorrow.functions.clock import utc_date
 from gridmorrow.guards import require_columns
 from gridmorrow.operators.ranking import greatest_per_key, overlay
+from gridmorrow.operators.sieve import Sieve
 from gridmorrow.periods import ALL_TIME, Period, in_any
 from gridmorrow.sources import files
 
@@ -93,8 +94,14 @@ class KeyedTable:
             return seeded
         is_instant = self._types.get(self.time_column) == "timestamp"
         touched = in_any(_joined_up(live), self.time_column) if is_instant else self._month().cast("string").isin(*live)
-        exposed = seeded.where(touched).withColumn("withdrawn", F.lit(False))
-        return self._kept(overlay(exposed, self._changes(live, periods), self.keys)).union(seeded.where(~touched))
+        exposed, spared = seeded.where(touched), seeded.where(~touched)
+        if is_instant and self.time_column in self.keys:
+            # Changes come in runs of hours, so their days tell which seeded rows can skip the join.
+            owners = (key for key in self.keys if key != self.time_column)
+            changed_days = Sieve(self._during(self._scan(live), periods), *owners, utc_date(self.time_column))
+            exposed, spared = changed_days.possible(exposed), spared.union(changed_days.ruled_out(exposed))
+        merged = overlay(exposed.withColumn("withdrawn", F.lit(False)), self._changes(live, periods), self.keys)
+        return self._kept(merged).union(spared)
 
     def upsert(
         self,

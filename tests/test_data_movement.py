@@ -3,9 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridmorrow.jobs import materialize
 from gridmorrow.models import series_models
+from gridmorrow.operators import days, sieve
 from gridmorrow.sources.store import Store
 from tests import samples
 
@@ -72,3 +74,27 @@ def test_fitting_four_models_for_selected_rounds_shuffles_the_rows_once(large, l
     fitted, moved = shuffling(models.table.collect)
     assert {row.model: row.rounds for row in fitted} == rounds | {"q90": 5}
     assert moved < HOURS
+
+
+def test_a_revision_does_not_shuffle_the_other_days_of_its_month(large, inputs, store_dir, shuffling):
+    table = Store(large, inputs(raw_load=samples.readings(FIRST, LAST)), store_dir).raw_load
+    revised = [samples.reading(f"2026-0{month}-15 12:00", -1.0) for month in (1, 2)]
+    table.upsert(large.createDataFrame(samples.as_arrow("raw_load", revised)).withColumn("line_id", F.lit(1)))
+    rows, moved = shuffling(table.read().collect)
+    assert (len(rows), sum(row.actual_load_mw == -1 for row in rows)) == (HOURS, 2)
+    assert moved < 3 * 24
+
+
+def test_days_too_many_to_broadcast_still_narrow_a_scan(spark, frame, monkeypatch):
+    monkeypatch.setattr(days, "BYTES_PER_DAY", days.BROADCAST_BYTES)
+    chosen = spark.createDataFrame([("A", date(2026, 1, 2))], "series_key string, local_date date")
+    assert days.DaySelection(chosen).narrow(frame("raw_load", samples.readings(FIRST, LAST))).count() == 24
+
+
+def test_a_crowded_sieve_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_BYTES", 2 * sieve.BYTES_PER_WORD)
+    rows = spark.range(1000).selectExpr("id", "nullif(id, 0) AS key")
+    crowded = sieve.Sieve(rows.where("id < 100"), "key")
+    possible, others = (samples.column_of(part(rows), "id") for part in (crowded.possible, crowded.ruled_out))
+    assert set(range(100)) < set(possible) and others
+    assert sorted(possible + others) == list(range(1000))
