@@ -1,17 +1,18 @@
 """How many rows the jobs shuffle when none of their tables is small enough to broadcast."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridmorrow.jobs import materialize
+from gridmorrow.jobs import materialize, reconcile
 from gridmorrow.models import series_models
 from gridmorrow.operators import days, sieve
 from gridmorrow.sources.store import Store
 from tests import samples
 
 FIRST, LAST = date(2026, 1, 1), date(2026, 2, 28)
+DAYS = [FIRST + timedelta(days=number) for number in range((LAST - FIRST).days + 1)]
 HOURS = len(samples.instants(FIRST, LAST))
 
 
@@ -98,3 +99,18 @@ def test_a_crowded_sieve_loses_no_row(spark, monkeypatch):
     possible, others = (samples.column_of(part(rows), "id") for part in (crowded.possible, crowded.ruled_out))
     assert set(range(100)) < set(possible) and others
     assert sorted(possible + others) == list(range(1000))
+
+
+def daily_runs() -> dict[str, list[dict]]:
+    return {
+        "forecast_runs": [samples.run(str(day), day) for day in DAYS],
+        "forecast_values": [row for day in DAYS for row in samples.values(str(day), day)],
+    }
+
+
+def test_rescoring_does_not_shuffle_the_values_of_other_runs(large, inputs, store_dir, shuffling):
+    store = Store(large, inputs(raw_load=samples.readings(FIRST, LAST), **daily_runs()), store_dir)
+    chosen = store.forecast_runs.read().where(F.col("forecast_date").isin(FIRST, LAST))
+    _, moved = shuffling(lambda: reconcile.rescore(store, chosen))
+    assert samples.lookup(store.daily_metrics.read(), "run_id", "evaluated_rows") == {str(FIRST): 24, str(LAST): 24}
+    assert moved < HOURS / 4
