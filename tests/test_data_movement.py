@@ -114,3 +114,10 @@ def test_rescoring_does_not_shuffle_the_values_of_other_runs(large, inputs, stor
     _, moved = shuffling(lambda: reconcile.rescore(store, chosen))
     assert samples.lookup(store.daily_metrics.read(), "run_id", "evaluated_rows") == {str(FIRST): 24, str(LAST): 24}
     assert moved < HOURS / 4
+
+
+def test_selecting_rounds_for_four_models_shuffles_the_rows_once(labeled, shuffling):
+    selection = series_models.select_rounds(labeled.where("month = 1"), labeled.where("month = 2"), round_limit=3)
+    selected, moved = shuffling(selection.collect)
+    assert [(row.train_rows, row.val_rows, row.rounds_run) for row in selected] == [(24 * 24, 28 * 24, 3)] * 4
+    assert moved < HOURS
