@@ -11,9 +11,10 @@ from gridmorrow.jobs import forecast, materialize
 from gridmorrow.models.bundle import widen
 from gridmorrow.models.registered import OK, RegisteredBundles
 from gridmorrow.operators import features, hourly, registry, runs
-from gridmorrow.operators.days import DAY_KEYS, each_day, filled_hours
+from gridmorrow.operators.days import DAY_KEYS, each_day, each_hour, filled_hours
+from gridmorrow.operators.sieve import Sieve
 from gridmorrow.periods import Period
-from gridmorrow.session import checkpointed, side_by_side
+from gridmorrow.session import checkpointed, side_by_side, spread
 from gridmorrow.settings import (
     FEATURE_KEYS,
     FEATURES,
@@ -78,16 +79,20 @@ def reissue(store: Store, first: date, last: date, strict: bool = False) -> Data
     unserved = planned.where(~is_served).selectExpr(*runs.DATE_KEYS, "status AS reason")
     served = store.admit("unserved_days", Screened(planned.where(is_served), unserved), strict)
 
-    inputs = hours.join(served, runs.DATE_KEYS, "left_semi").select(*FEATURE_KEYS, *FEATURES)
-    forecasts = widen(bundles.predict(inputs)).select(*FEATURE_KEYS, *FORECAST_COLUMNS)
-    run_ids = (F.when(is_served, F.col(name)).alias(name) for name in ("reused_run_id", "run_id"))
-    result = checkpointed(
-        hours.join(planned, runs.DATE_KEYS)
-        .join(forecasts, list(FEATURE_KEYS), "left")
-        .select(*FEATURE_KEYS, "forecast_date", "model_version", "status", *run_ids, *FORECAST_COLUMNS)
+    # With a series' days in one row, all joins up to the prediction are by series and the features move once.
+    calendars = served.groupBy("series_key").agg(F.collect_set("forecast_date").alias("served_dates"))
+    inputs = spread(Sieve(served, *runs.DATE_KEYS).possible(hours), "series_key").join(calendars, "series_key")
+    inputs = inputs.where(F.array_contains("served_dates", F.col("forecast_date")))
+    forecasts = widen(bundles.predict(inputs.select(*FEATURE_KEYS, *FEATURES)))
+    header = (*FEATURE_KEYS, "forecast_date", "model_version", "status")
+    issued = checkpointed(
+        forecasts.withColumns({"forecast_date": clock.local_date("valid_at"), "status": F.lit(SERVED)})
+        .join(served.select(*runs.DATE_KEYS, "reused_run_id", "run_id"), runs.DATE_KEYS)
+        .select(*header, "reused_run_id", "run_id", *FORECAST_COLUMNS)
     )
-    forecast.store_runs(store, served, result.where(is_served), Period.of_days(first, last))
-    return result
+    forecast.store_runs(store, served, issued, Period.of_days(first, last))
+    blank = each_hour(planned.where(~is_served).withColumn("local_date", F.col("forecast_date")), "valid_at")
+    return issued.unionByName(blank.select(*header), allowMissingColumns=True)
 
 
 def _model_inputs(store: Store, first: date, last: date) -> tuple[DataFrame, DataFrame]:

@@ -5,11 +5,12 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gridmorrow.jobs import materialize, reconcile
+from gridmorrow.jobs import materialize, reconcile, registered
 from gridmorrow.models import series_models
 from gridmorrow.operators import days, sieve
 from gridmorrow.sources.store import Store
 from tests import samples
+from tests.test_registered import bundle, trees
 
 FIRST, LAST = date(2026, 1, 1), date(2026, 2, 28)
 DAYS = [FIRST + timedelta(days=number) for number in range((LAST - FIRST).days + 1)]
@@ -121,3 +122,19 @@ def test_selecting_rounds_for_four_models_shuffles_the_rows_once(labeled, shuffl
     selected, moved = shuffling(selection.collect)
     assert [(row.train_rows, row.val_rows, row.rounds_run) for row in selected] == [(24 * 24, 28 * 24, 3)] * 4
     assert moved < HOURS
+
+
+def test_reissuing_shuffles_served_hours_a_few_times_and_no_others(large, inputs, store_dir, shuffling):
+    names = "A", "B", "C"
+    folder = inputs(
+        load_series=list(map(samples.area, names)),
+        raw_load=samples.readings(FIRST, LAST),
+        raw_weather=samples.weather(FIRST, LAST),
+        model_versions=[samples.version("a")],
+        model_bundles=[bundle("a")],
+        model_trees=trees("a"),
+    )
+    rows, moved = shuffling(lambda: registered.reissue(Store(large, folder, store_dir), FIRST, LAST).collect())
+    assert len(rows) == len(names) * HOURS
+    assert sum(row.point_forecast_mw is not None for row in rows) == HOURS - 7 * 24
+    assert moved < 6 * HOURS
