@@ -138,3 +138,15 @@ def test_reissuing_shuffles_served_hours_a_few_times_and_no_others(large, inputs
     assert len(rows) == len(names) * HOURS
     assert sum(row.point_forecast_mw is not None for row in rows) == HOURS - 7 * 24
     assert moved < 6 * HOURS
+
+
+def test_merging_reruns_shuffles_the_values_once(large, inputs, store_dir, shuffling):
+    inputs(**daily_runs())
+    rerun = samples.run("again", LAST, minutes_later=5)
+    folder = inputs(forecast_runs=[rerun], forecast_values=samples.values("again", LAST, 70.0)[:20])
+    store = Store(large, folder, store_dir)
+    rows, moved = shuffling(lambda: reconcile.merge_reruns(store).collect())
+    assert len(rows) == HOURS
+    assert sorted(row.source_run_id for row in rows if row.run_id == "again") == [str(LAST)] * 4 + ["again"] * 20
+    assert store.forecast_values.read().where("run_id = 'again'").count() == 24
+    assert moved < 2 * HOURS
