@@ -13,7 +13,7 @@ from gridmorrow.operators import features, hourly
 from gridmorrow.operators.archive import Archive
 from gridmorrow.operators.days import DAY_KEYS, DaySelection, day_meets, days_of
 from gridmorrow.periods import ALL_TIME, Bound, Period, require_zone
-from gridmorrow.session import checkpointed, side_by_side
+from gridmorrow.session import checkpointed, side_by_side, spread
 from gridmorrow.settings import (
     FEATURE_KEYS,
     FEATURE_VERSION,
@@ -61,13 +61,14 @@ def derive_features(
     return features.labeled_features(readings, store.holidays, weather, periods, zone, skipped_days, for_writing)
 
 
-def store_hourly_load(store: Store, hours: DataFrame) -> DataFrame:
-    return store.hourly_load.upsert(hours.withColumn("processing_version", F.lit(PROCESSING_VERSION)))
+def store_hourly_load(store: Store, hours: DataFrame, rebalance: bool = True) -> DataFrame:
+    versioned = hours.withColumn("processing_version", F.lit(PROCESSING_VERSION))
+    return store.hourly_load.upsert(versioned, rebalance=rebalance)
 
 
-def store_hourly_weather(store: Store, weather: DataFrame) -> DataFrame:
-    cleaned = features.finite_weather(weather)
-    return store.hourly_weather.upsert(cleaned.withColumn("processing_version", F.lit(PROCESSING_VERSION)))
+def store_hourly_weather(store: Store, weather: DataFrame, rebalance: bool = True) -> DataFrame:
+    versioned = features.finite_weather(weather).withColumn("processing_version", F.lit(PROCESSING_VERSION))
+    return store.hourly_weather.upsert(versioned, rebalance=rebalance)
 
 
 def store_features(
@@ -129,13 +130,14 @@ def materialize(
     series, weather = store.series, store.raw_weather.read(period)
     readings = store.raw_load.read(period.with_history())
     daily_load = checkpointed(hourly.load_by_day(readings, with_counts=True, zone=zone))
-    hours = hourly.load_of_days(archive.load_days(series).where(day_meets(period, zone)), daily_load, zone)
+    load_days = spread(archive.load_days(series).where(day_meets(period, zone)), *DAY_KEYS)
+    hours = hourly.load_of_days(load_days, daily_load, zone)
     feature_days = archive.feature_days(series).where(day_meets(period, zone))
     labeled = features.day_features(feature_days, daily_load, store.holidays, weather, zone, for_writing=True)
     load_rows, weather_rows, feature_rows = side_by_side(
         store.spark,
-        lambda: store_hourly_load(store, hours.where(period.contains("observed_at"))),
-        lambda: store_hourly_weather(store, archive.weather_inside(weather, series)),
+        lambda: store_hourly_load(store, hours.where(period.contains("observed_at")), rebalance=False),
+        lambda: store_hourly_weather(store, archive.weather_inside(weather, series), rebalance=False),
         lambda: store_features(store, labeled.where(period.contains("valid_at")), feature_set=feature_set),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridmorrow.jobs import materialize, reconcile, registered
 from gridmorrow.models import series_models
 from gridmorrow.operators import days, sieve
+from gridmorrow.operators.archive import Archive
 from gridmorrow.sources.store import Store
 from tests import samples
 from tests.test_registered import bundle, trees
@@ -150,3 +151,15 @@ def test_merging_reruns_shuffles_the_values_once(large, inputs, store_dir, shuff
     assert sorted(row.source_run_id for row in rows if row.run_id == "again") == [str(LAST)] * 4 + ["again"] * 20
     assert store.forecast_values.read().where("run_id = 'again'").count() == 24
     assert moved < 2 * HOURS
+
+
+def test_the_hourly_tables_of_an_archive_are_written_without_another_shuffle(large, inputs, store_dir, shuffling):
+    folder = inputs(
+        load_series=[samples.area(train_start=DAYS[7])],
+        raw_load=samples.readings(FIRST, LAST),
+        raw_weather=samples.weather(FIRST, LAST),
+    )
+    archive = Archive(LAST + timedelta(days=1))
+    (row,), moved = shuffling(lambda: materialize.materialize(Store(large, folder, store_dir), archive).collect())
+    assert (row.hourly_load_rows, row.hourly_weather_rows, row.complete_rows) == (HOURS, *[HOURS - 7 * 24] * 2)
+    assert moved < 1.5 * HOURS
