@@ -5,11 +5,12 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from gridmorrow.guards import DataQualityError, SchemaError
 from gridmorrow.jobs import training
-from gridmorrow.models import series_models
+from gridmorrow.models import pooled, series_models
 from gridmorrow.models.backtest import backtest_point_model
 from gridmorrow.models.bundle import Bundle
 from gridmorrow.models.training_config import VERSIONS, TrainingConfig
@@ -144,3 +145,18 @@ def test_a_backtest_fold_equals_a_fit_on_the_rows_before_its_origin(rows, early,
     direct = series_models.fit(early, {"point": 20}, ("point",)).predict_labeled(late).groupBy("series_key")
     expected = lookup(direct.agg(F.expr(f"avg(abs({LABEL} - point_forecast_mw)) AS mae")), "series_key", "mae")
     assert lookup(folds.where("fit_rows = 480"), "series_key", "mae_mw") == pytest.approx(expected)
+
+
+def test_pooled_trees_are_fitted_on_what_their_stages_give_without_running_them(rows, monkeypatch, capsys):
+    given, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda trees, assembled: given.append(assembled) or fit(trees, assembled))
+    indexer, assembler, _ = pooled.fit(rows.localCheckpoint(), rounds=1).stages
+    staged = assembler.transform(indexer.transform(given[0].drop("features", *indexer.getOutputCols())))
+    direct, staged = (vectors.select(*FEATURE_KEYS, "features") for vectors in (given[0], staged))
+    assert direct.schema["features"].metadata == staged.schema["features"].metadata
+    assert [list(row.features.toArray()) for row in direct.collect()] == [
+        list(row.features.toArray()) for row in staged.collect()
+    ]
+    direct.explain()
+    # Spark plans its own array_to_vector as one user-defined function.
+    assert capsys.readouterr().out.count("UDF(") == 1
