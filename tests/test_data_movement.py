@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmorrow.jobs import materialize, reconcile, registered
 from gridmorrow.models import series_models
+from gridmorrow.models.backtest import backtest_point_model
 from gridmorrow.operators import days, sieve
 from gridmorrow.operators.archive import Archive
 from gridmorrow.sources.store import Store
@@ -163,3 +164,10 @@ def test_the_hourly_tables_of_an_archive_are_written_without_another_shuffle(lar
     (row,), moved = shuffling(lambda: materialize.materialize(Store(large, folder, store_dir), archive).collect())
     assert (row.hourly_load_rows, row.hourly_weather_rows, row.complete_rows) == (HOURS, *[HOURS - 7 * 24] * 2)
     assert moved < 1.5 * HOURS
+
+
+def test_a_backtest_shuffles_the_rows_once_for_all_its_origins(labeled, shuffling):
+    origins = [date(2026, 2, 1), "2026-02-11", date(2026, 2, 21), date(2026, 3, 1)]
+    folds, moved = shuffling(lambda: backtest_point_model(labeled, origins, 1, 2).collect())
+    assert sorted((row.fit_rows / 24, row.test_rows / 24) for row in folds) == [(24, 28), (34, 18), (44, 8)]
+    assert moved < HOURS
