@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridmorrow.jobs import materialize, reconcile, registered
 from gridmorrow.models import series_models
 from gridmorrow.models.backtest import backtest_point_model
+from gridmorrow.models.bundle import Bundle
 from gridmorrow.operators import days, sieve
 from gridmorrow.operators.archive import Archive
 from gridmorrow.sources.store import Store
@@ -171,3 +172,14 @@ def test_a_backtest_shuffles_the_rows_once_for_all_its_origins(labeled, shufflin
     folds, moved = shuffling(lambda: backtest_point_model(labeled, origins, 1, 2).collect())
     assert sorted((row.fit_rows / 24, row.test_rows / 24) for row in folds) == [(24, 28), (34, 18), (44, 8)]
     assert moved < HOURS
+
+
+def test_forecasting_one_series_does_not_shuffle_the_models_of_the_others(large, labeled, tmp_path, shuffling):
+    names = [f"S{number}" for number in range(30)]
+    rows = labeled.limit(2).withColumn("series_key", F.explode(F.lit(names))).checkpoint()
+    models = series_models.fit(rows, dict.fromkeys(series_models.MODELS, 1)).save(str(tmp_path / "bundle"))
+    calibration = large.createDataFrame([("S7", 1.0)], "series_key string, adjustment_mw double")
+    wanted = rows.where("series_key = 'S7'").drop("actual_load_mw")
+    hours, moved = shuffling(Bundle(models, calibration).forecast(wanted).collect)
+    assert [(row.series_key, row.point_forecast_mw, row.q90_forecast_mw) for row in hours] == [("S7", 100, 101)] * 2
+    assert moved < len(names)
