@@ -1,7 +1,7 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
@@ -133,3 +133,13 @@ def test_a_selection_of_days_is_broadcast_only_within_its_size_limit(spark, fram
     assert days.DaySelection(chosen).narrow(stored).count() == 24
     monkeypatch.setattr(days, "BROADCAST_BYTES", 1)
     assert days.DaySelection(chosen).narrow(stored) is stored
+
+
+@pytest.mark.parametrize("start, end, days, scans", [(10, 20, 10, 2), (10, 40, 30, 3), (10, None, 49, 3)])
+def test_a_read_within_revised_months_does_not_scan_for_others(spark, inputs, frame, plan_of, start, end, days, scans):
+    first = date(2026, 1, 1)
+    table = Store(spark, inputs(raw_load=samples.readings(first, date(2026, 2, 28)))).raw_load
+    table.upsert(frame("raw_load", [samples.reading("2026-01-15 12:00", -1.0)]).selectExpr("*", "1 AS line_id"))
+    rows = table.read(Period(*(bound and first + timedelta(days=bound) for bound in (start, end))))
+    assert len(re.findall(r"Location: .*raw_load\.parquet", plan_of(rows))) == scans
+    assert sorted(samples.column_of(rows, "actual_load_mw")) == [-1.0] + [100.0] * (24 * days - 1)
