@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmorrow.guards import DataQualityError, SchemaError
 from gridmorrow.jobs import training
-from gridmorrow.models import pooled, series_models
+from gridmorrow.models import boosting, pooled, series_models, series_tasks
 from gridmorrow.models.backtest import backtest_point_model
 from gridmorrow.models.bundle import Bundle
 from gridmorrow.models.training_config import VERSIONS, TrainingConfig
@@ -160,3 +160,14 @@ def test_pooled_trees_are_fitted_on_what_their_stages_give_without_running_them(
     direct.explain()
     # Spark plans its own array_to_vector as one user-defined function.
     assert capsys.readouterr().out.count("UDF(") == 1
+
+
+def test_the_models_of_a_series_share_its_bins(rows, monkeypatch):
+    binned, cut_points = [], boosting._cut_points
+    monkeypatch.setattr(boosting, "_cut_points", lambda values: binned.append(values) or cut_points(values))
+    plan = {"held_out": WINDOWS["calibration"].contains("valid_at")} | {f"{name}_rounds": F.lit(3) for name in MODELS}
+    hours = rows.where("series_key = '10'").withColumns(plan).toArrow()
+    series_tasks.select_series_rounds(hours, FEATURES, dict.fromkeys(MODELS, 3))
+    together = series_tasks.fit_series(hours, FEATURES, MODELS).to_pylist()
+    assert len(binned) == 2 * len(FEATURES)
+    assert together == [series_tasks.fit_series(hours, FEATURES, [name]).to_pylist()[0] for name in MODELS]
