@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gridmorrow.jobs import materialize, reconcile, registered
+from gridmorrow.jobs import materialize, reconcile, registered, training
 from gridmorrow.models import series_models
 from gridmorrow.models.backtest import backtest_point_model
 from gridmorrow.models.bundle import Bundle
@@ -183,3 +183,17 @@ def test_forecasting_one_series_does_not_shuffle_the_models_of_the_others(large,
     hours, moved = shuffling(Bundle(models, calibration).forecast(wanted).collect)
     assert [(row.series_key, row.point_forecast_mw, row.q90_forecast_mw) for row in hours] == [("S7", 100, 101)] * 2
     assert moved < len(names)
+
+
+def test_training_rows_are_kept_as_days_not_hours(large, inputs, store_dir, monkeypatch):
+    first, last = samples.SPRING - timedelta(days=10), samples.SPRING + timedelta(days=9)
+    folder = inputs(
+        raw_load=samples.readings(first, last, lambda at: float(at.day * at.hour)),
+        raw_weather=samples.weather(first, last),
+    )
+    store, kept, frames = Store(large, folder, store_dir), [], type(large.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    usable = training.usable_rows(store)
+    assert [rows.count() for rows in kept] == [20, 13]
+    assert samples.rows_of(usable) == samples.rows_of(materialize.derive_features(store).accepted)
