@@ -44,10 +44,11 @@ def day_meets(period: Period, zone: str = TIME_ZONE) -> Column:
 
 
 def each_hour(days: DataFrame, name: str, zone: str = TIME_ZONE) -> DataFrame:
-    """Each day row once per real hour: its start as ``name``, and its index as ``elapsed``."""
-    elapsed = F.explode(F.sequence(F.lit(0), clock.day_length("local_date", zone) - 1))
-    hours = days.withColumn("midnight", clock.local_midnight("local_date", zone)).withColumn("elapsed", elapsed)
-    return hours.withColumn(name, clock.add_hours("midnight", F.col("elapsed"))).drop("midnight")
+    """Each day row once per real hour: its start as ``name``, and its index in ``hour_starts`` as ``elapsed``."""
+    first, end = (F.unix_micros(edge("local_date", zone)) for edge in (clock.local_midnight, clock.next_local_midnight))
+    listed = days.withColumn("hour_starts", F.sequence(first, end - clock.HOUR_MICROS, F.lit(clock.HOUR_MICROS)))
+    hours = listed.select("*", F.posexplode("hour_starts").alias("elapsed", name))
+    return hours.withColumn(name, F.timestamp_micros(name))
 
 
 def place_in_day(rows: DataFrame, time_column: str) -> DataFrame:

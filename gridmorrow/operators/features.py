@@ -98,8 +98,13 @@ def with_calendar(days: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def horizon_hours(days: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
-    """The 23, 24 or 25 real hours of each day, as ``valid_at``, with their clock ``hour``."""
-    return each_hour(days, "valid_at", zone).withColumn("hour", clock.clock_hour("valid_at", zone))
+    """The 23, 24 or 25 real hours of each day, as ``valid_at``, with their clock ``hour``.
+
+    Spark repeats this expression in every filter on a feature, so only days with a clock change consult the zone.
+    """
+    ordinary = F.size("hour_starts") == SLOTS_PER_DAY
+    hour = F.when(ordinary, F.col("elapsed")).otherwise(clock.clock_hour("valid_at", zone))
+    return each_hour(days, "valid_at", zone).withColumn("hour", hour).drop("hour_starts")
 
 
 def load_features(

@@ -7,9 +7,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from gridmorrow.functions import clock
 from gridmorrow.jobs import ingest
 from gridmorrow.operators import days
 from gridmorrow.operators.archive import Archive
+from gridmorrow.operators.features import horizon_hours
 from gridmorrow.periods import Period
 from gridmorrow.plans import accuracy, dashboard, features, frames, intervals, readings, reconciliation
 from gridmorrow.plans.features_sql import REFRESH_FEATURES_AFTER_REVISIONS
@@ -143,3 +145,12 @@ def test_a_read_within_revised_months_does_not_scan_for_others(spark, inputs, fr
     rows = table.read(Period(*(bound and first + timedelta(days=bound) for bound in (start, end))))
     assert len(re.findall(r"Location: .*raw_load\.parquet", plan_of(rows))) == scans
     assert sorted(samples.column_of(rows, "actual_load_mw")) == [-1.0] + [100.0] * (24 * days - 1)
+
+
+def test_only_days_with_a_clock_change_look_up_the_clock_hour(spark, monkeypatch):
+    def hours_of(day: date) -> list[int]:
+        return samples.column_of(horizon_hours(spark.createDataFrame([(day,)], "local_date date")), "hour", "valid_at")
+
+    assert (hours_of(samples.SPRING), hours_of(samples.AUTUMN)) == ([0, 1, *range(3, 24)], [0, 1, 2, *range(2, 24)])
+    monkeypatch.setattr(clock, "clock_hour", lambda *_: F.lit(-1))
+    assert hours_of(samples.TODAY) == list(range(24))
