@@ -115,12 +115,13 @@ def predict_series(rows: pa.Table, fitted: pa.Table, features: Sequence[str], mo
     rows = rows.set_column(rows.column_names.index("valid_at"), "valid_at", rows["valid_at"].cast(INSTANT))
     if not (rows.num_rows and fitted.num_rows):
         return pa.schema([*rows.schema, *(pa.field(name, pa.float64()) for name in names)]).empty_table()
-    frame, saved = rows.select(features).to_pandas(), {row.model: row for row in fitted.to_pandas().itertuples()}
-    matrix, start = _matrix(frame, features, json.loads(saved[models[0]].category_scores)), _recent_load(frame)
-    for name, model in zip(names, map(saved.get, models)):
-        parts = (values.reshape(model.rounds, -1) for values in (model.features, model.thresholds, model.leaves))
-        correction = predict_sum(*parts, matrix)
-        rows = rows.append_column(name, pa.array(start + model.constant + correction))
+    places = {model: place for place, model in enumerate(fitted["model"].to_pylist())}
+    scores = json.loads(fitted["category_scores"][places[models[0]]].as_py())
+    matrix, start = _matrix(rows, features, scores), _recent_load(rows)
+    for name, place in zip(names, map(places.get, models)):
+        rounds, constant = (fitted[field][place].as_py() for field in ("rounds", "constant"))
+        parts = (fitted[field][place].values.to_numpy().reshape(rounds, -1) for field in Tree._fields)
+        rows = rows.append_column(name, pa.array(start + constant + predict_sum(*parts, matrix)))
     return rows
 
 
@@ -137,8 +138,8 @@ def predict_series_folds(rows: pa.Table, features: Sequence[str], folds: Mapping
     return pa.concat_tables(results)
 
 
-def _recent_load(frame: pd.DataFrame) -> np.ndarray:
-    return frame[list(LOAD_FEATURES)].to_numpy(float).mean(axis=1)
+def _recent_load(frame: pd.DataFrame | pa.Table) -> np.ndarray:
+    return np.mean([np.asarray(frame[name], float) for name in LOAD_FEATURES], axis=0)
 
 
 def _residual(frame: pd.DataFrame) -> np.ndarray:
@@ -155,7 +156,7 @@ def _category_scores(frame: pd.DataFrame) -> dict[str, list]:
     return {name: list(scores.items()) for name, scores in means.items()}
 
 
-def _matrix(frame: pd.DataFrame, features: Sequence[str], scores: dict[str, list]) -> np.ndarray:
+def _matrix(frame: pd.DataFrame | pa.Table, features: Sequence[str], scores: dict[str, list]) -> np.ndarray:
     """The features as numbers. A category that fitting never saw gets the neutral score 0."""
     columns = []
     for name in features:
@@ -163,7 +164,7 @@ def _matrix(frame: pd.DataFrame, features: Sequence[str], scores: dict[str, list
             known, (codes, categories) = dict(scores[name]), pd.factorize(frame[name].to_numpy())
             columns.append(np.array([*(known.get(category, 0.0) for category in categories), np.nan])[codes])
         else:
-            columns.append(frame[name].to_numpy(float))
+            columns.append(np.asarray(frame[name], float))
     return _require_finite(np.stack(columns))
 
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyarrow import pandas_compat
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -171,3 +172,11 @@ def test_the_models_of_a_series_share_its_bins(rows, monkeypatch):
     together = series_tasks.fit_series(hours, FEATURES, MODELS).to_pylist()
     assert len(binned) == 2 * len(FEATURES)
     assert together == [series_tasks.fit_series(hours, FEATURES, [name]).to_pylist()[0] for name in MODELS]
+
+
+def test_predicting_a_series_builds_no_data_frame(early, late, monkeypatch):
+    fitting, hours = (part.where("series_key = '10'") for part in (early, late))
+    fitted, hours = series_models.fit(fitting, ROUNDS).table.orderBy(F.desc("model")).toArrow(), hours.toArrow()
+    monkeypatch.delattr(pandas_compat, "table_to_dataframe")
+    predicted = series_tasks.predict_series(hours, fitted, FEATURES, MODELS)
+    assert np.abs(np.subtract(predicted[LABEL], predicted["point_forecast_mw"])).mean() < 8
