@@ -6,6 +6,7 @@ and a table of leaf values. Feature matrices have one row per feature and one co
 """
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -181,11 +182,13 @@ def _best_question(cells: np.ndarray, residual: np.ndarray, level: float | None,
 
 def _leaf_constants(leaf: np.ndarray, rows: np.ndarray, residual: np.ndarray, level: float | None) -> np.ndarray:
     """Each leaf's mean residual, or its quantile at ``level``; 0 for a leaf with too few ``rows``."""
-    rows = rows.astype(int)
     if level is None:
-        constants = np.bincount(leaf, residual, LEAVES) / np.maximum(rows, 1)
-    else:
-        by_size = residual.argsort()
-        by_leaf = by_size[leaf[by_size].astype(np.uint8).argsort(kind="stable")]
-        constants = residual[by_leaf[rows.cumsum() - rows + np.ceil(level * rows).astype(int) - 1]]
-    return np.where(rows >= LEAST_LEAF_ROWS, constants, 0.0)
+        return np.where(rows >= LEAST_LEAF_ROWS, np.bincount(leaf, residual, LEAVES) / np.maximum(rows, 1), 0.0)
+    by_leaf, constants, start = residual.take(leaf.argsort(kind="stable")), np.zeros(LEAVES), 0
+    for number, count in enumerate(rows.astype(int).tolist()):
+        if count >= LEAST_LEAF_ROWS:
+            own, rank = by_leaf[start : start + count], ceil(level * count) - 1
+            own.partition(rank)
+            constants[number] = own[rank]
+        start += count
+    return constants
